@@ -9,9 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loopstat.operators import directory, rollup, travel, volume
+from loopstat.operators import directory, edits, quality, rollup, travel, volume
 from loopstat.sources.tables import Inputs
 
+# Instant up to which milepost edits count in the as-of station table.
+AS_OF_DEFAULT = "2026-10-15T00:00:00+00:00"
+
 
 def _buckets(t: Inputs) -> DataFrame:
     return rollup.bucket_rollup(t.readings, t.detectors)
@@ -151,3 +154,72 @@ def corridor_daily_vmt(spark: SparkSession, base_dir: str) -> DataFrame:
 def volume_conservation_check(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Inputs(spark, base_dir)
     return volume.volume_conservation_check(t.readings, _buckets(t))
+
+
+def milepost_text_parse(spark: SparkSession, base_dir: str) -> DataFrame:
+    return edits.milepost_text_parse(Inputs(spark, base_dir).edits)
+
+
+def apply_milepost_edits(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Inputs(spark, base_dir)
+    return edits.apply_milepost_edits(t.stations, t.edits)
+
+
+def milepost_change_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Inputs(spark, base_dir)
+    return edits.milepost_change_log(t.stations, t.edits)
+
+
+def stations_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Inputs(spark, base_dir)
+    return edits.stations_as_of(t.stations, t.edits, AS_OF_DEFAULT)
+
+
+def edit_activity_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Inputs(spark, base_dir)
+    return edits.edit_activity_report(t.stations, t.edits)
+
+
+def reading_validation(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Inputs(spark, base_dir)
+    return quality.reading_validation(t.readings, t.detectors)
+
+
+def duplicate_readings_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.duplicate_readings_report(Inputs(spark, base_dir).readings)
+
+
+def latest_reading_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.latest_reading_dedup(Inputs(spark, base_dir).readings)
+
+
+def late_arrival_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.late_arrival_report(Inputs(spark, base_dir).readings)
+
+
+def unknown_detector_readings(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Inputs(spark, base_dir)
+    return quality.unknown_detector_readings(t.readings, t.detectors)
+
+
+def detector_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Inputs(spark, base_dir)
+    return quality.detector_completeness(t.readings, t.detectors)
+
+
+def reporting_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Inputs(spark, base_dir)
+    return quality.reporting_gaps(t.readings, t.detectors)
+
+
+def stuck_detectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.stuck_detectors(quality.latest_reading_dedup(Inputs(spark, base_dir).readings))
+
+
+def detector_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.detector_sessions(Inputs(spark, base_dir).readings)
+
+
+def network_orphans(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Inputs(spark, base_dir)
+    return quality.network_orphans(t.readings, t.detectors, t.stations, t.highways)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from loopstat.operators import directory_sql, rollup_sql, travel_sql, volume_sql
+from loopstat.operators import directory_sql, edits_sql, quality_sql, rollup_sql, travel_sql, volume_sql
 from loopstat.plans import jobs
 from tests.compare import assert_same_rows, duckdb_result
 
@@ -37,6 +37,21 @@ CASES = {
     "travel_time_reliability": (jobs.travel_time_reliability, travel_sql.TRAVEL_TIME_RELIABILITY_SQL),
     "corridor_bucket_travel_times": (jobs.corridor_bucket_travel_times, travel_sql.CORRIDOR_BUCKET_TRAVEL_TIMES_SQL),
     "weekday_speed_profile": (jobs.weekday_speed_profile, travel_sql.WEEKDAY_SPEED_PROFILE_SQL),
+    "milepost_text_parse": (jobs.milepost_text_parse, edits_sql.MILEPOST_TEXT_PARSE_SQL),
+    "apply_milepost_edits": (jobs.apply_milepost_edits, edits_sql.APPLY_MILEPOST_EDITS_SQL),
+    "stations_as_of": (jobs.stations_as_of, edits_sql.STATIONS_AS_OF_SQL),
+    "milepost_change_log": (jobs.milepost_change_log, edits_sql.MILEPOST_CHANGE_LOG_SQL),
+    "edit_activity_report": (jobs.edit_activity_report, edits_sql.EDIT_ACTIVITY_REPORT_SQL),
+    "reading_validation": (jobs.reading_validation, quality_sql.READING_VALIDATION_SQL),
+    "duplicate_readings_report": (jobs.duplicate_readings_report, quality_sql.DUPLICATE_READINGS_REPORT_SQL),
+    "latest_reading_dedup": (jobs.latest_reading_dedup, quality_sql.LATEST_READING_DEDUP_SQL),
+    "late_arrival_report": (jobs.late_arrival_report, quality_sql.LATE_ARRIVAL_REPORT_SQL),
+    "unknown_detector_readings": (jobs.unknown_detector_readings, quality_sql.UNKNOWN_DETECTOR_READINGS_SQL),
+    "detector_completeness": (jobs.detector_completeness, quality_sql.DETECTOR_COMPLETENESS_SQL),
+    "reporting_gaps": (jobs.reporting_gaps, quality_sql.REPORTING_GAPS_SQL),
+    "stuck_detectors": (jobs.stuck_detectors, quality_sql.STUCK_DETECTORS_SQL),
+    "detector_sessions": (jobs.detector_sessions, quality_sql.DETECTOR_SESSIONS_SQL),
+    "network_orphans": (jobs.network_orphans, quality_sql.NETWORK_ORPHANS_SQL),
 }
 
 ORDERED = {"station_travel_times"}
