@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loopstat.operators import directory, edits, quality, rollup, travel, volume
+from loopstat.operators import directory, edits, graph, quality, rollup, travel, volume
 from loopstat.sources.tables import Inputs
 
 # Instant up to which milepost edits count in the as-of station table.
@@ -223,3 +223,34 @@ def detector_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
 def network_orphans(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Inputs(spark, base_dir)
     return quality.network_orphans(t.readings, t.detectors, t.stations, t.highways)
+
+
+def station_route(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Inputs(spark, base_dir)
+    return graph.station_route(t.requests, t.stations)
+
+
+def route_request_validation(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Inputs(spark, base_dir)
+    return graph.route_request_validation(t.requests, t.stations)
+
+
+def route_travel_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Inputs(spark, base_dir)
+    return graph.route_travel_time(t.requests, t.stations, _buckets(t))
+
+
+def chain_order(spark: SparkSession, base_dir: str) -> DataFrame:
+    return graph.chain_order(Inputs(spark, base_dir).stations)
+
+
+def chain_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    return graph.chain_components(Inputs(spark, base_dir).stations)
+
+
+def station_reachability(spark: SparkSession, base_dir: str) -> DataFrame:
+    return graph.station_reachability(Inputs(spark, base_dir).stations)
+
+
+def link_consistency_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    return graph.link_consistency_check(Inputs(spark, base_dir).stations)

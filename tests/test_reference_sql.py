@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from loopstat.operators import directory_sql, edits_sql, quality_sql, rollup_sql, travel_sql, volume_sql
+from loopstat.operators import directory_sql, edits_sql, graph_sql, quality_sql, rollup_sql, travel_sql, volume_sql
 from loopstat.plans import jobs
 from tests.compare import assert_same_rows, duckdb_result
 
@@ -52,6 +52,13 @@ CASES = {
     "stuck_detectors": (jobs.stuck_detectors, quality_sql.STUCK_DETECTORS_SQL),
     "detector_sessions": (jobs.detector_sessions, quality_sql.DETECTOR_SESSIONS_SQL),
     "network_orphans": (jobs.network_orphans, quality_sql.NETWORK_ORPHANS_SQL),
+    "station_reachability": (jobs.station_reachability, graph_sql.STATION_REACHABILITY_SQL),
+    "chain_order": (jobs.chain_order, graph_sql.CHAIN_ORDER_SQL),
+    "chain_components": (jobs.chain_components, graph_sql.CHAIN_COMPONENTS_SQL),
+    "station_route": (jobs.station_route, graph_sql.STATION_ROUTE_SQL),
+    "route_request_validation": (jobs.route_request_validation, graph_sql.ROUTE_REQUEST_VALIDATION_SQL),
+    "route_travel_time": (jobs.route_travel_time, graph_sql.ROUTE_TRAVEL_TIME_SQL),
+    "link_consistency_check": (jobs.link_consistency_check, graph_sql.LINK_CONSISTENCY_CHECK_SQL),
 }
 
 ORDERED = {"station_travel_times"}
