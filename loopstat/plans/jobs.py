@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loopstat.operators import directory, edits, graph, quality, rollup, travel, volume
+from loopstat.operators import approx, directory, edits, forecast, graph, quality, rollup, series, travel, volume
 from loopstat.sources.tables import Inputs
 
 # Instant up to which milepost edits count in the as-of station table.
@@ -254,3 +254,56 @@ def station_reachability(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def link_consistency_check(spark: SparkSession, base_dir: str) -> DataFrame:
     return graph.link_consistency_check(Inputs(spark, base_dir).stations)
+
+
+def moving_average_speed(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Inputs(spark, base_dir)
+    return series.moving_average_speed(_buckets(t), t.stations)
+
+
+def speed_drop_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Inputs(spark, base_dir)
+    return series.speed_drop_alerts(_buckets(t), t.stations)
+
+
+def congestion_episodes(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Inputs(spark, base_dir)
+    return series.congestion_episodes(_buckets(t), t.stations)
+
+
+def bucket_gap_fill(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Inputs(spark, base_dir)
+    return series.bucket_gap_fill(_buckets(t), t.stations)
+
+
+def approx_speed_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Inputs(spark, base_dir)
+    return approx.approx_speed_quantiles(t.readings, t.detectors, t.stations)
+
+
+def free_flow_speed(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Inputs(spark, base_dir)
+    return approx.free_flow_speed(t.readings, t.detectors, t.stations)
+
+
+def approx_distinct_detectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_distinct_detectors(Inputs(spark, base_dir).readings)
+
+
+def sampled_volume_estimate(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Inputs(spark, base_dir)
+    return approx.sampled_volume_estimate(t.readings, t.detectors)
+
+
+def heavy_hitter_detectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.heavy_hitter_detectors(Inputs(spark, base_dir).readings)
+
+
+def travel_time_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Inputs(spark, base_dir)
+    return forecast.travel_time_forecast(_buckets(t), t.stations)
+
+
+def detector_anomaly_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Inputs(spark, base_dir)
+    return forecast.detector_anomaly_scores(t.readings, t.detectors)

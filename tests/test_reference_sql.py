@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from loopstat.operators import directory_sql, edits_sql, graph_sql, quality_sql, rollup_sql, travel_sql, volume_sql
+from loopstat.operators import approx_sql, directory_sql, edits_sql, graph_sql, quality_sql, rollup_sql, series_sql, travel_sql, volume_sql
 from loopstat.plans import jobs
 from tests.compare import assert_same_rows, duckdb_result
 
@@ -59,6 +59,12 @@ CASES = {
     "route_request_validation": (jobs.route_request_validation, graph_sql.ROUTE_REQUEST_VALIDATION_SQL),
     "route_travel_time": (jobs.route_travel_time, graph_sql.ROUTE_TRAVEL_TIME_SQL),
     "link_consistency_check": (jobs.link_consistency_check, graph_sql.LINK_CONSISTENCY_CHECK_SQL),
+    "moving_average_speed": (jobs.moving_average_speed, series_sql.MOVING_AVERAGE_SPEED_SQL),
+    "speed_drop_alerts": (jobs.speed_drop_alerts, series_sql.SPEED_DROP_ALERTS_SQL),
+    "congestion_episodes": (jobs.congestion_episodes, series_sql.CONGESTION_EPISODES_SQL),
+    "bucket_gap_fill": (jobs.bucket_gap_fill, series_sql.BUCKET_GAP_FILL_SQL),
+    "approx_speed_quantiles": (jobs.approx_speed_quantiles, approx_sql.APPROX_SPEED_QUANTILES_SQL),
+    "free_flow_speed": (jobs.free_flow_speed, approx_sql.FREE_FLOW_SPEED_SQL),
 }
 
 ORDERED = {"station_travel_times"}
