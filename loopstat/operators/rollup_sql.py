@@ -55,3 +55,8 @@ SELECT coalesce(r.detectorid, d.detectorid) AS detectorid,
        coalesce(r.speed, 0.0) AS speed
 FROM loop_readings r FULL OUTER JOIN loop_detectors d ON r.detectorid = d.detectorid
 """
+
+STORED_BUCKET_RANGE_SQL = BUCKETS_WITH + f"""
+SELECT * FROM buckets
+WHERE startdate >= {local_instant_sql("'2026-09-17 00:00:00'")} AND enddate < {local_instant_sql("'2026-09-18 00:00:00'")}
+"""

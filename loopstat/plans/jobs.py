@@ -10,11 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loopstat.operators import approx, directory, edits, forecast, graph, quality, rollup, series, travel, volume
+from loopstat import schemas
+from loopstat.functions.timecols import day_bounds
+from loopstat.plans import menu, refresh
+from loopstat.session import scratch_path
+from loopstat.sources import files
 from loopstat.sources.tables import Inputs
 
 # Instant up to which milepost edits count in the as-of station table.
 AS_OF_DEFAULT = "2026-10-15T00:00:00+00:00"
 
+# Arrival cutoffs (received_at) that split the readings into merge batches.
+MERGE_CUTOFFS = ["2026-10-01T00:00:00+00:00", "2026-10-20T00:00:00+00:00", "2026-11-05T00:00:00+00:00"]
+
 
 def _buckets(t: Inputs) -> DataFrame:
     return rollup.bucket_rollup(t.readings, t.detectors)
@@ -307,3 +315,35 @@ def travel_time_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
 def detector_anomaly_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Inputs(spark, base_dir)
     return forecast.detector_anomaly_scores(t.readings, t.detectors)
+
+
+# Jobs below write tables; their outputs go to new folders under the session's
+# checkpoint folder, which is shared by the cluster.
+
+def bucket_csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Inputs(spark, base_dir)
+    path = scratch_path(spark, "bucket-csv")
+    files.export_csv(_buckets(t), path)
+    return files.read_exported_csv(spark, path, schemas.BUCKETS)
+
+
+def stored_bucket_range(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Inputs(spark, base_dir)
+    root = scratch_path(spark, "buckets")
+    files.publish_buckets(_buckets(t), root)
+    lo, hi = day_bounds("2026-09-17")
+    return files.read_bucket_range(spark, root, lo, hi)
+
+
+def incremental_bucket_merge(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Inputs(spark, base_dir)
+    root = scratch_path(spark, "merged-buckets")
+    return files.incremental_bucket_merge(t.readings, t.detectors, root, MERGE_CUTOFFS)
+
+
+def nightly_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    return refresh.nightly_refresh(spark, base_dir, scratch_path(spark, "refresh"), "2026-11-16")
+
+
+def reference_menu_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return menu.reference_menu_report(spark, base_dir, scratch_path(spark, "menu"))

@@ -47,7 +47,7 @@ def commits(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publish(df: DataFrame, root: str, partition_by: list[str] | None = None, run_id: str | None = None,
-            fmt: str = "parquet") -> str:
+            fmt: str = "parquet", options: dict | None = None) -> str:
     """Write ``df`` as a new version of the table at ``root`` and commit it.
 
     Returns the version's folder. The data is written first into a fresh
@@ -56,11 +56,11 @@ def publish(df: DataFrame, root: str, partition_by: list[str] | None = None, run
     spark = df.sparkSession
     version = new_version_id()
     path = f"{root.rstrip('/')}/versions/{version}"
-    writer = df.write.mode("errorifexists").format(fmt)
+    writer = df.write.mode("errorifexists").format(fmt).options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
-    rows = spark.read.format(fmt).load(path).count()
+    rows = spark.read.format(fmt).options(**(options or {})).load(path).count()
     record = spark.createDataFrame(
         [(version, path, run_id, rows, dt.datetime.now(dt.timezone.utc))], COMMIT_SCHEMA)
     record.coalesce(1).write.mode("append").parquet(_commits_path(root))
