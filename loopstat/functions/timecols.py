@@ -75,6 +75,15 @@ def seconds_between(later, earlier) -> Column:
     return (F.unix_micros(_col(later)) - F.unix_micros(_col(earlier))) / F.lit(float(MICROS_PER_SECOND))
 
 
+def zone(tz: str) -> dt.tzinfo:
+    """A zone name such as ``America/Los_Angeles`` or a fixed offset such as ``-07:53``."""
+    if tz and tz[0] in "+-" and ":" in tz:
+        sign = -1 if tz[0] == "-" else 1
+        hours, minutes = tz[1:].split(":")
+        return dt.timezone(sign * dt.timedelta(hours=int(hours), minutes=int(minutes)))
+    return ZoneInfo(tz)
+
+
 def to_instant(value, tz: str = LOCAL_TZ) -> dt.datetime:
     """Turn a parameter into an aware instant.
 
@@ -86,7 +95,7 @@ def to_instant(value, tz: str = LOCAL_TZ) -> dt.datetime:
     if isinstance(value, dt.date) and not isinstance(value, dt.datetime):
         value = dt.datetime(value.year, value.month, value.day)
     if value.tzinfo is None:
-        value = value.replace(tzinfo=ZoneInfo(tz))
+        value = value.replace(tzinfo=zone(tz))
     return value.astimezone(dt.timezone.utc)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from loopstat.operators import approx_sql, directory_sql, edits_sql, graph_sql, quality_sql, rollup_sql, series_sql, travel_sql, volume_sql
@@ -74,3 +76,10 @@ ORDERED = {"station_travel_times"}
 def test_matches_reference_sql(spark, sf001, name):
     job, sql = CASES[name]
     assert_same_rows(job(spark, sf001), duckdb_result(sf001, sql), ordered=name in ORDERED)
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql_on_odd_rows(spark, name):
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    job, sql = CASES[name]
+    assert_same_rows(job(spark, odd), duckdb_result(odd, sql), ordered=name in ORDERED)
