@@ -35,21 +35,31 @@ def _materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def link_edges(stations: DataFrame, link: str = "downstream") -> DataFrame:
-    """``src, dst, miles``: one hop along ``link`` to an existing station; miles = length of ``dst``."""
-    if link not in LINKS:
-        raise ValueError(f"link must be one of {LINKS}")
-    src = stations.select(F.col("stationid").alias("src"), F.col(link).alias("dst")).where(F.col("dst") != 0)
+def link_edges(stations: DataFrame, links=LINKS) -> DataFrame:
+    """``link, src, dst, miles``: one hop along each link column to an existing station.
+
+    ``miles`` is the length of ``dst``.
+    """
+    parts = []
+    for link in links:
+        if link not in LINKS:
+            raise ValueError(f"link must be one of {LINKS}")
+        parts.append(stations.select(F.lit(link).alias("link"), F.col("stationid").alias("src"),
+                                     F.col(link).alias("dst")).where(F.col("dst") != 0))
+    src = parts[0]
+    for p in parts[1:]:
+        src = src.unionByName(p)
     dst = stations.select(F.col("stationid").alias("dst"), F.coalesce("length", F.lit(0.0)).alias("miles"))
-    return src.join(dst, "dst", "inner").select("src", "dst", "miles")
+    return src.join(dst, "dst", "inner").select("link", "src", "dst", "miles")
 
 
-def walk_pairs(stations: DataFrame, link: str = "downstream") -> DataFrame:
-    """Every (src, dst) with dst reached from src along ``link`` before any station repeats.
+def walks(stations: DataFrame, links=LINKS) -> DataFrame:
+    """Every (link, src, dst) with dst reached from src along ``link`` before any station repeats.
 
-    Columns ``src, dst, hops, miles``; ``miles`` sums the lengths of the
-    stations after ``src`` up to and including ``dst``. A row with
-    ``src == dst`` means the walk from ``src`` returns to it (a cycle).
+    Columns ``link, src, dst, hops, miles``; ``miles`` sums the lengths of
+    the stations after ``src`` up to and including ``dst``. A row with
+    ``src == dst`` means the walk from ``src`` returns to it (a cycle). All
+    link columns are walked in the same rounds.
 
     Round k extends each walk from its station at exactly 2^k hops by
     everything known within 2^k hops of that station. A walk that has
@@ -58,18 +68,11 @@ def walk_pairs(stations: DataFrame, link: str = "downstream") -> DataFrame:
     stations on consecutive hops until its first repeat, a round without new
     pairs means no walk has any left.
     """
-    reach = _materialize(link_edges(stations, link).select("src", "dst", F.lit(1).alias("hops"), "miles"))
+    reach = _materialize(link_edges(stations, links).select("link", "src", "dst", F.lit(1).alias("hops"), "miles"))
     known = reach.count()
     span = 1
     while known:
-        j = reach.where(F.col("hops") == span).alias("j")
-        r = reach.alias("r")
-        ext = j.join(r, F.col("j.dst") == F.col("r.src")).select(
-            F.col("j.src").alias("src"), F.col("r.dst").alias("dst"),
-            (F.col("j.hops") + F.col("r.hops")).alias("hops"), (F.col("j.miles") + F.col("r.miles")).alias("miles"))
-        first = reach.unionByName(ext).groupBy("src", "dst").agg(F.min(F.struct("hops", "miles")).alias("m"))
-        reach = _materialize(first.select("src", "dst", F.col("m.hops").alias("hops"),
-                                          F.col("m.miles").alias("miles")))
+        reach = _materialize(_double(reach, span))
         total = reach.count()
         if total == known:
             break
@@ -77,6 +80,22 @@ def walk_pairs(stations: DataFrame, link: str = "downstream") -> DataFrame:
     return reach
 
 
+def _double(reach: DataFrame, span: int) -> DataFrame:
+    """Extend walks from their station at exactly ``span`` hops; keep each pair's first arrival."""
+    j = reach.where(F.col("hops") == span).alias("j")
+    r = reach.alias("r")
+    ext = j.join(r, (F.col("j.link") == F.col("r.link")) & (F.col("j.dst") == F.col("r.src"))).select(
+        F.col("j.link").alias("link"), F.col("j.src").alias("src"), F.col("r.dst").alias("dst"),
+        (F.col("j.hops") + F.col("r.hops")).alias("hops"), (F.col("j.miles") + F.col("r.miles")).alias("miles"))
+    return reach.unionByName(ext).groupBy("link", "src", "dst").agg(
+        F.min("hops").alias("hops"), F.min_by("miles", "hops").alias("miles"))
+
+
+def walk_pairs(stations: DataFrame, link: str = "downstream") -> DataFrame:
+    """``src, dst, hops, miles`` of the walks along one link column (see ``walks``)."""
+    return walks(stations, (link,)).drop("link")
+
+
 def station_reachability(stations: DataFrame) -> DataFrame:
     """Every ordered pair where the second station is reachable by downstream links."""
     p = walk_pairs(stations, "downstream").where(F.col("src") != F.col("dst"))
@@ -109,26 +128,21 @@ def _route_rows(keys: DataFrame, stations: DataFrame) -> DataFrame:
     """Rows of the routes of distinct keys ``link, origin_id, destination_id``."""
     lengths = stations.select(F.col("stationid").alias("origin_id"),
                               F.coalesce("length", F.lit(0.0)).alias("origin_length"))
-    parts = []
-    for link in LINKS:
-        k = keys.where(F.col("link") == link)
-        pairs = walk_pairs(stations, link).where(F.col("src") != F.col("dst"))
-        ends = pairs.select(F.col("src").alias("origin_id"), F.col("dst").alias("destination_id"),
-                            F.col("hops").alias("route_hops"))
-        found = k.join(ends, ["origin_id", "destination_id"], "inner").join(lengths, "origin_id", "left")
-        steps = found.join(pairs, F.col("origin_id") == F.col("src")).where(F.col("hops") <= F.col("route_hops")).select(
-            "link", "origin_id", "destination_id", F.col("hops").cast("int").alias("hop"),
-            F.col("dst").alias("stationid"), (F.col("origin_length") + F.col("miles")).alias("cumulative_length"))
-        first = found.select("link", "origin_id", "destination_id", F.lit(0).alias("hop"),
-                             F.col("origin_id").alias("stationid"), F.col("origin_length").alias("cumulative_length"))
-        parts += [first, steps]
+    pairs = walks(stations, LINKS).where(F.col("src") != F.col("dst"))
+    ends = pairs.select("link", F.col("src").alias("origin_id"), F.col("dst").alias("destination_id"),
+                        F.col("hops").alias("route_hops"))
+    found = keys.join(ends, ["link", "origin_id", "destination_id"], "inner").join(lengths, "origin_id", "left")
+    steps = found.join(pairs.withColumnRenamed("link", "_link"),
+                       (F.col("link") == F.col("_link")) & (F.col("origin_id") == F.col("src"))).where(
+        F.col("hops") <= F.col("route_hops")).select(
+        "link", "origin_id", "destination_id", F.col("hops").cast("int").alias("hop"),
+        F.col("dst").alias("stationid"), (F.col("origin_length") + F.col("miles")).alias("cumulative_length"))
+    first = found.select("link", "origin_id", "destination_id", F.lit(0).alias("hop"),
+                         F.col("origin_id").alias("stationid"), F.col("origin_length").alias("cumulative_length"))
     same = keys.where(F.col("origin_id") == F.col("destination_id")).join(lengths, "origin_id", "left").select(
         "link", "origin_id", "destination_id", F.lit(0).alias("hop"), F.col("origin_id").alias("stationid"),
         F.col("origin_length").alias("cumulative_length"))
-    out = same
-    for p in parts:
-        out = out.unionByName(p)
-    return out
+    return same.unionByName(first).unionByName(steps)
 
 
 def station_route(requests: DataFrame, stations: DataFrame) -> DataFrame:
