@@ -243,7 +243,8 @@ def network_orphans(readings: DataFrame, detectors: DataFrame, stations: DataFra
     st_ids = stations.select("stationid")
     no_station = detectors.join(st_ids, "stationid", "left_anti").select(
         F.lit("detector_no_station").alias("kind"), F.col("detectorid").alias("id"))
-    silent = detectors.join(readings.select("detectorid"), "detectorid", "left_anti").select(
+    reporting = readings.select("detectorid").distinct()
+    silent = detectors.join(reporting, "detectorid", "left_anti").select(
         F.lit("detector_silent").alias("kind"), F.col("detectorid").alias("id"))
     used = detectors.where(F.col("stationid").isNotNull()).select("stationid")
     no_det = stations.join(used, "stationid", "left_anti").select(

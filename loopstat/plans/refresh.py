@@ -12,9 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loopstat import schemas
 from loopstat.operators import directory, edits, quality, rollup, volume
-from loopstat.sources import store
+from loopstat.sources import files, partitions, store
 from loopstat.sources.tables import Inputs
 
 TABLES = ["quarantined_readings", "clean_readings", "buckets", "station_directory", "station_directory_csv",
@@ -38,8 +37,8 @@ def nightly_refresh(spark: SparkSession, inputs_dir: str, out_root: str, run_dat
     roots = {name: f"{out_root.rstrip('/')}/{name}" for name in TABLES}
     _step(spark, roots["quarantined_readings"], run, lambda: quality.reading_validation(t.readings, t.detectors))
     _step(spark, roots["clean_readings"], run, lambda: quality.clean_readings(t.readings, t.detectors))
-    _step(spark, roots["buckets"], run,
-          lambda: rollup.with_bucket_date(rollup.bucket_rollup(t.readings, t.detectors)), ["bucket_date"])
+    if run not in partitions.applied_runs(spark, roots["buckets"]):
+        files.publish_buckets(rollup.bucket_rollup(t.readings, t.detectors), roots["buckets"], run_id=run)
     _step(spark, roots["station_directory"], run, lambda: directory.station_directory(t.highways, t.stations))
     _step(spark, roots["station_directory_csv"], run, lambda: store.read_latest(spark, roots["station_directory"]),
           fmt="csv", options={"header": True})
@@ -47,12 +46,12 @@ def nightly_refresh(spark: SparkSession, inputs_dir: str, out_root: str, run_dat
     _step(spark, roots["stations"], run, lambda: edits.apply_milepost_edits(t.stations, t.edits))
     _step(spark, roots["rejected_edits"], run, lambda: edits.rejected_edits(t.stations, t.edits))
 
-    published = store.read_latest(spark, roots["buckets"]).select(*schemas.BUCKET_COLUMNS)
+    published = files.read_buckets(spark, roots["buckets"])
     bad = volume.volume_conservation_check(t.readings, published).where(F.col("difference") != 0).limit(1)
     if not bad.isEmpty():
         raise ConservationError(f"bucket volumes differ from raw readings: {bad.first().asDict()}")
 
-    rows = []
-    for name in ("quarantined_readings", "buckets", "station_directory", "stations", "rejected_edits"):
+    rows = [("buckets", published.count())]
+    for name in ("quarantined_readings", "station_directory", "stations", "rejected_edits"):
         rows.append((name, int(store.committed_run(spark, roots[name], run)["rows"])))
     return spark.createDataFrame(rows, "table_name string, rows bigint")

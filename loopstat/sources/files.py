@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from loopstat import schemas
 from loopstat.functions.timecols import to_instant, utc_date
 from loopstat.operators.rollup import aggregate_buckets, with_bucket_date
-from loopstat.sources import store
+from loopstat.sources import partitions
 
 OFFSET_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ssx"
 EXPORT_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -30,7 +30,7 @@ def _typed(col: str, dtype: T.DataType, timestamp_format: str | None):
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType, timestamp_format: str | None = None,
-                   quarantine_path: str | None = None) -> DataFrame:
+                   quarantine_path: str | None = None, multi_line: bool = False) -> DataFrame:
     """Read header CSV files into ``schema``, binding columns by header name.
 
     Empty fields become null. A line with a non-empty field that does not
@@ -42,7 +42,8 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType, timesta
     if missing:
         raise ValueError(f"CSV header lacks columns {missing}")
     text = T.StructType([T.StructField(c, T.StringType()) for c in header])
-    raw = spark.read.schema(text).option("header", True).option("mode", "PERMISSIVE").csv(path)
+    raw = (spark.read.schema(text).option("header", True).option("mode", "PERMISSIVE")
+           .option("multiLine", multi_line).csv(path))
     typed = {f.name: _typed(f.name, f.dataType, timestamp_format) for f in schema.fields}
     failed = [F.when(F.col(f"`{n}`").isNotNull() & (F.trim(F.col(f"`{n}`")) != "") & expr.isNull(), F.lit(n))
               for n, expr in typed.items()]
@@ -76,35 +77,46 @@ def read_highways_csv(spark: SparkSession, path: str, quarantine_path: str | Non
     return read_csv_table(spark, path, schemas.HIGHWAYS, None, quarantine_path)
 
 
+# Text is written exactly: Spark's CSV writer trims white space unless told not to.
+EXPORT_OPTIONS = {"header": True, "timestampFormat": EXPORT_TIMESTAMP_FORMAT, "ignoreLeadingWhiteSpace": False,
+                  "ignoreTrailingWhiteSpace": False}
+
+
 def export_csv(df: DataFrame, path: str) -> None:
     """Write CSV part files with a header into a new folder; fails if the folder exists."""
-    (df.write.mode("errorifexists").option("header", True)
-     .option("timestampFormat", EXPORT_TIMESTAMP_FORMAT).csv(path))
+    df.write.mode("errorifexists").options(**EXPORT_OPTIONS).csv(path)
 
 
 def read_exported_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a folder written by ``export_csv`` back into ``schema``."""
-    return read_csv_table(spark, path, schema, EXPORT_TIMESTAMP_FORMAT)
+    return read_csv_table(spark, path, schema, EXPORT_TIMESTAMP_FORMAT, multi_line=True)
+
+
+STORED_BUCKETS = T.StructType(schemas.BUCKETS.fields + [T.StructField("bucket_date", T.DateType())])
 
 
 def publish_buckets(buckets: DataFrame, root: str, run_id: str | None = None) -> str:
-    """Publish the bucket table as a new version partitioned by the UTC date of ``startdate``."""
-    return store.publish(with_bucket_date(buckets), root, partition_by=["bucket_date"], run_id=run_id)
+    """Store buckets by the UTC date of ``startdate``; the dates written replace their earlier versions."""
+    return partitions.write_dates(with_bucket_date(buckets), root, "bucket_date", run_id)
 
 
 def read_bucket_range(spark: SparkSession, root: str, lo, hi) -> DataFrame:
     """Buckets of the stored table with ``startdate >= lo`` and ``enddate < hi``.
 
-    The added ``bucket_date`` bounds let Spark read only the date partitions
-    that can hold the range; Catalyst does not derive them from ``startdate``.
+    Only the folders of the UTC dates from ``lo`` to ``hi`` are opened; a
+    bucket ending before ``hi`` starts on or before ``hi``'s date.
     """
     lo_i, hi_i = to_instant(lo, "UTC"), to_instant(hi, "UTC")
-    b = store.read_latest(spark, root)
-    b = b.where((F.col("bucket_date") >= utc_date(F.lit(lo_i))) & (F.col("bucket_date") <= utc_date(F.lit(hi_i))))
+    b = partitions.read(spark, root, STORED_BUCKETS, lo_i.date(), hi_i.date())
     b = b.where((F.col("startdate") >= F.lit(lo_i)) & (F.col("enddate") < F.lit(hi_i)))
     return b.select(*schemas.BUCKET_COLUMNS)
 
 
+def read_buckets(spark: SparkSession, root: str) -> DataFrame:
+    """The whole stored bucket table."""
+    return partitions.read(spark, root, STORED_BUCKETS).select(*schemas.BUCKET_COLUMNS)
+
+
 def merge_buckets(current: DataFrame, delta: DataFrame) -> DataFrame:
     """Upsert by (stationid, startdate): sums of existing keys are added, new keys inserted."""
     both = current.select(*schemas.BUCKET_COLUMNS).unionByName(delta.select(*schemas.BUCKET_COLUMNS))
@@ -129,26 +141,39 @@ def arrival_batches(cutoffs) -> list[tuple[str, object, object]]:
     return out
 
 
-def incremental_bucket_merge(readings: DataFrame, detectors: DataFrame, root: str, cutoffs) -> DataFrame:
-    """Build the stored bucket table batch by batch of arrival time, merging each into the last version.
+def incremental_bucket_merge(readings: DataFrame, detectors: DataFrame, root: str, cutoffs,
+                             max_batches: int | None = None) -> DataFrame:
+    """Build the stored bucket table batch by batch of arrival time, upserting each batch.
 
-    Each batch is published under its batch id; a rerun skips the batches
-    already committed and resumes at the first one that is not. The final
-    table equals the rollup of all readings whatever the cutoffs.
+    A batch's buckets are merged with the stored rows of the UTC dates they
+    touch, and only those dates are rewritten. Each batch commits under its
+    batch id; a rerun skips committed batches and resumes at the first one
+    that is not. ``max_batches`` stops after that many new batches. The
+    final table equals the rollup of all readings whatever the cutoffs.
     """
     from loopstat.operators.rollup import station_readings
     spark = readings.sparkSession
-    done = {r["run_id"] for r in store.commits(spark, root).select("run_id").collect()}
+    done = partitions.applied_runs(spark, root)
+    applied = 0
     for batch_id, lo, hi in arrival_batches(cutoffs):
         if batch_id in done:
             continue
+        if max_batches is not None and applied >= max_batches:
+            break
+        applied += 1
         r = readings
         if lo is not None:
             r = r.where(F.col("received_at") >= F.lit(lo))
         if hi is not None:
             r = r.where(F.col("received_at") < F.lit(hi))
-        delta = aggregate_buckets(station_readings(r, detectors))
-        head = store.latest(spark, root)
-        new = delta if head is None else merge_buckets(store.read_latest(spark, root), delta)
-        publish_buckets(new, root, run_id=batch_id)
-    return store.read_latest(spark, root).select(*schemas.BUCKET_COLUMNS)
+        delta = with_bucket_date(aggregate_buckets(station_readings(r, detectors)))
+        path = partitions.write_dates(delta, f"{root.rstrip('/')}/_delta/{batch_id}", "bucket_date")
+        delta = spark.read.schema(STORED_BUCKETS).parquet(path)
+        dates = [x[0] for x in delta.select("bucket_date").distinct().collect()]
+        if not dates:
+            continue
+        current = partitions.read(spark, root, STORED_BUCKETS, min(dates), max(dates)).where(
+            F.col("bucket_date").isin(dates))
+        merged = with_bucket_date(merge_buckets(current, delta))
+        partitions.write_dates(merged, root, "bucket_date", run_id=batch_id)
+    return read_buckets(spark, root)

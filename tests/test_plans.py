@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from loopstat.plans import jobs
@@ -39,10 +41,21 @@ def test_rollup_prunes_columns_and_broadcasts_detectors(spark, sf001):
     assert read_schemas and all("received_at" not in line and "dqflags" not in line for line in read_schemas)
 
 
-def test_range_read_prunes_partitions(spark, sf001):
-    df = jobs.stored_bucket_range(spark, sf001)
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(bucket_date" in plan or "bucket_date" in plan.split("PartitionFilters")[1]
+def test_range_read_opens_only_its_dates(spark, sf001, scratch):
+    from loopstat.operators import rollup
+    from loopstat.sources import files, partitions
+    from loopstat.sources.tables import Inputs
+    t = Inputs(spark, sf001)
+    root = f"{scratch}/buckets"
+    files.publish_buckets(rollup.bucket_rollup(t.readings, t.detectors), root)
+    lo, hi = dt.datetime(2026, 9, 17, 7, tzinfo=dt.timezone.utc), dt.datetime(2026, 9, 18, 7, tzinfo=dt.timezone.utc)
+    assert len(partitions.current_folders(spark, root, lo.date(), hi.date())) == 2
+    got = files.read_bucket_range(spark, root, lo, hi)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "_date_dir=2026-09-16" not in plan and "_date_dir=2026-09-19" not in plan
+    full = files.read_buckets(spark, root)
+    expected = full.where((full.startdate >= lo) & (full.enddate < hi))
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
 
 def test_corridor_peaks_scan_readings_once(spark, sf001):
