@@ -38,8 +38,8 @@ def station_daily_volume(buckets: DataFrame, stations: DataFrame, tz: str = LOCA
 def in_range(lo, hi, drop_last_bucket: bool = True):
     """Range predicate on buckets between two instants.
 
-    The default follows the original tool: both ends inside and ``enddate``
-    strictly before ``hi``, which leaves out the closing bucket. With
+    By default both ends must be inside, ``enddate`` strictly before ``hi``,
+    which leaves out the closing bucket. With
     ``drop_last_bucket=False`` the closing bucket is kept (``enddate <= hi``).
     """
     cond = F.col("startdate") >= F.lit(lo)

@@ -1,4 +1,4 @@
-"""The seven fixed questions of the original console tool, answered in one batch run.
+"""The seven fixed menu questions, answered in one batch run.
 
 Each option runs its job with default parameters, writes the result to its
 own folder and records its row count and run time.
