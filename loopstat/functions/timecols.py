@@ -66,8 +66,8 @@ def local_instant(date_col, minutes_after_midnight: int = 0, tz: str = LOCAL_TZ)
 
 def bucket_start(ts, width_seconds: int = 300) -> Column:
     """Start of the UTC-aligned interval of ``width_seconds`` that holds the instant."""
-    width = width_seconds * MICROS_PER_SECOND
-    return F.timestamp_micros(F.floor(F.unix_micros(_col(ts)) / F.lit(width)) * F.lit(width))
+    micros = F.unix_micros(_col(ts))
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(width_seconds * MICROS_PER_SECOND)))
 
 
 def seconds_between(later, earlier) -> Column:

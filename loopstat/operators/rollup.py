@@ -36,14 +36,24 @@ def width_seconds(width) -> int:
 def readings_with_station(readings: DataFrame, detectors: DataFrame) -> DataFrame:
     """Every reading with its detector's station; detectors without readings added.
 
-    Full outer match on ``detectorid``; afterwards nulls in ``stationid``,
-    ``volume`` and ``speed`` become 0, so an unknown detector or a detector
-    without a station files its readings under station 0. ``starttime`` keeps
-    its nulls.
+    The rows of a full outer match on ``detectorid``; afterwards nulls in
+    ``stationid``, ``volume`` and ``speed`` become 0, so an unknown detector
+    or a detector without a station files its readings under station 0.
+    ``starttime`` keeps its nulls.
+
+    Written as a left join from the readings (the detector table is
+    broadcast, so the readings are never shuffled) plus the detectors that
+    no reading names, found from the distinct detector ids of the readings.
+    A full outer join would shuffle every reading by detector and put all
+    rows of a busy detector in one task.
     """
     r = readings.select("detectorid", "starttime", "volume", "speed")
     d = detectors.select("detectorid", "stationid")
-    joined = r.join(d, "detectorid", "full")
+    matched = r.join(d, "detectorid", "left")
+    silent = d.join(r.select("detectorid").distinct(), "detectorid", "left_anti").select(
+        "detectorid", F.lit(None).cast("timestamp").alias("starttime"), F.lit(None).cast("long").alias("volume"),
+        F.lit(None).cast("double").alias("speed"), "stationid")
+    joined = matched.unionByName(silent)
     return joined.select(
         "detectorid",
         F.coalesce("stationid", F.lit(0).cast("long")).alias("stationid"),
