@@ -99,6 +99,7 @@ def travel_time_forecast(buckets: DataFrame, stations: DataFrame, cutoff="2026-1
     pred = predict_travel_times(model, targets, cutoff)
     if predictions_path:
         pred.write.mode("overwrite").parquet(predictions_path)
+        pred = pred.sparkSession.read.parquet(predictions_path)
     return pred
 
 

@@ -309,7 +309,9 @@ def heavy_hitter_detectors(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def travel_time_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Inputs(spark, base_dir)
-    return forecast.travel_time_forecast(_buckets(t), t.stations)
+    root = scratch_path(spark, "forecast")
+    return forecast.travel_time_forecast(_buckets(t), t.stations, model_path=f"{root}/model",
+                                         predictions_path=f"{root}/predictions")
 
 
 def detector_anomaly_scores(spark: SparkSession, base_dir: str) -> DataFrame:

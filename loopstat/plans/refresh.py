@@ -16,7 +16,7 @@ from loopstat.operators import directory, edits, quality, rollup, volume
 from loopstat.sources import files, partitions, store
 from loopstat.sources.tables import Inputs
 
-TABLES = ["quarantined_readings", "clean_readings", "buckets", "station_directory", "station_directory_csv",
+TABLES = ["quarantined_readings", "clean_readings", "deduplicated_readings", "buckets", "station_directory", "station_directory_csv",
           "milepost_parse", "stations", "rejected_edits"]
 
 
@@ -37,11 +37,12 @@ def nightly_refresh(spark: SparkSession, inputs_dir: str, out_root: str, run_dat
     roots = {name: f"{out_root.rstrip('/')}/{name}" for name in TABLES}
     _step(spark, roots["quarantined_readings"], run, lambda: quality.reading_validation(t.readings, t.detectors))
     _step(spark, roots["clean_readings"], run, lambda: quality.clean_readings(t.readings, t.detectors))
+    _step(spark, roots["deduplicated_readings"], run, lambda: quality.latest_reading_dedup(t.readings))
     if run not in partitions.applied_runs(spark, roots["buckets"]):
         files.publish_buckets(rollup.bucket_rollup(t.readings, t.detectors), roots["buckets"], run_id=run)
     _step(spark, roots["station_directory"], run, lambda: directory.station_directory(t.highways, t.stations))
     _step(spark, roots["station_directory_csv"], run, lambda: store.read_latest(spark, roots["station_directory"]),
-          fmt="csv", options={"header": True})
+          fmt="csv", options=files.EXPORT_OPTIONS)
     _step(spark, roots["milepost_parse"], run, lambda: edits.milepost_text_parse(t.edits))
     _step(spark, roots["stations"], run, lambda: edits.apply_milepost_edits(t.stations, t.edits))
     _step(spark, roots["rejected_edits"], run, lambda: edits.rejected_edits(t.stations, t.edits))

@@ -80,3 +80,23 @@ def test_incremental_merge_equals_rollup_and_resumes(spark, t, scratch):
     assert partitions.applied_runs(spark, root) == runs_after
     _same(again, full)
     assert merged.count() == full.count()
+
+
+def test_dimension_csvs_read_by_header(spark, t, scratch):
+    for name, df, reader in (("stations", t.stations, files.read_stations_csv),
+                             ("detectors", t.detectors, files.read_detectors_csv),
+                             ("highways", t.highways, files.read_highways_csv)):
+        shuffled = df.select(*reversed(df.columns))
+        files.export_csv(shuffled, f"{scratch}/{name}")
+        _same(reader(spark, f"{scratch}/{name}").select(*df.columns), df)
+
+
+def test_nightly_refresh_reruns_only_unfinished_steps(spark, sf0001, scratch):
+    from loopstat.plans import refresh
+    out = f"{scratch}/refresh"
+    first = {r["table_name"]: r["rows"] for r in refresh.nightly_refresh(spark, sf0001, out, "2026-11-16").collect()}
+    versions = store.commits(spark, f"{out}/stations").count()
+    again = {r["table_name"]: r["rows"] for r in refresh.nightly_refresh(spark, sf0001, out, "2026-11-16").collect()}
+    assert first == again
+    assert store.commits(spark, f"{out}/stations").count() == versions
+    assert set(first) == {"quarantined_readings", "buckets", "station_directory", "stations", "rejected_edits"}
