@@ -3,7 +3,8 @@
 Data lives in ``<root>/data/<version>/_date_dir=<date>/`` folders whose files
 keep the partition date as an ordinary column. ``<root>/_partitions`` is an
 append-only Parquet log with one row per date a version wrote. The current
-table is, for every date, the folder of the newest version that wrote it.
+table is, for every date, the folder of the newest version that wrote it (a
+version may also empty a date).
 Appending the log rows is the commit: a version that stops half-way is never
 seen. An upsert therefore rewrites only the dates it touches, and a range read
 opens only the folders of the dates it can hold.
@@ -44,13 +45,23 @@ def log(spark: SparkSession, root: str) -> DataFrame:
         raise
 
 
+def dates(spark: SparkSession, root: str) -> list[dt.date]:
+    """Dates that currently hold rows."""
+    current = log(spark, root).groupBy("part_date").agg(F.max_by("path", "version").alias("path"))
+    return sorted(r["part_date"] for r in current.collect() if r["path"] is not None)
+
+
 def applied_runs(spark: SparkSession, root: str) -> set[str]:
     """Run ids whose versions are committed."""
     return {r[0] for r in log(spark, root).select("run_id").distinct().collect() if r[0] is not None}
 
 
-def write_dates(df: DataFrame, root: str, date_col: str, run_id: str | None = None) -> str:
-    """Write the dates present in ``df`` as a new version; those dates replace their earlier folders."""
+def write_dates(df: DataFrame, root: str, date_col: str, run_id: str | None = None,
+                clear: list[dt.date] | None = None) -> str:
+    """Write the dates present in ``df`` as a new version; those dates replace their earlier folders.
+
+    Dates in ``clear`` that ``df`` has no rows for become empty in the new version.
+    """
     spark = df.sparkSession
     version = new_version_id()
     path = f"{root.rstrip('/')}/data/{version}"
@@ -58,6 +69,7 @@ def write_dates(df: DataFrame, root: str, date_col: str, run_id: str | None = No
     dates = [r[0] for r in spark.read.parquet(path).select(date_col).distinct().collect()]
     now = dt.datetime.now(dt.timezone.utc)
     rows = [(version, d, f"{path}/{DIR_COLUMN}={d.isoformat()}", run_id, now) for d in dates]
+    rows += [(version, d, None, run_id, now) for d in (clear or []) if d not in set(dates)]
     spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(_log_path(root))
     return path
 
@@ -71,7 +83,7 @@ def current_folders(spark: SparkSession, root: str, lo: dt.date | None = None,
     if hi is not None:
         entries = entries.where(F.col("part_date") <= F.lit(hi))
     current = entries.groupBy("part_date").agg(F.max_by("path", "version").alias("path"))
-    return [r["path"] for r in current.collect()]
+    return [r["path"] for r in current.collect() if r["path"] is not None]
 
 
 def read(spark: SparkSession, root: str, schema: T.StructType, lo: dt.date | None = None,
