@@ -7,8 +7,8 @@ last weeks before the cutoff. The model is a small table saved with its
 cutoff; prediction is a join.
 
 Anomaly scores compare each detector-day with the whole population using
-robust z-scores (median and median absolute deviation from mergeable
-percentile sketches), so no statistic needs all rows in one task.
+robust z-scores. The medians and median absolute deviations come from
+mergeable percentile sketches; only those ten numbers reach the driver.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from loopstat.functions.timecols import LOCAL_TZ, local_date, to_date
 from loopstat.operators.travel import corridor_peak_travel_time
+from loopstat.session import scratch_path
 
 MODEL_KEYS = ["highwayid", "period", "day_type"]
 
@@ -65,9 +66,10 @@ def fit_travel_time_model(targets: DataFrame, cutoff, backtest_days: int = 14) -
     stats = _group_stats(train)
     chosen = "median_minutes" if use_median else "mean_minutes"
     fallback = train.groupBy("highwayid", "period").agg(F.avg("travel_minutes").alias("fallback_minutes"))
-    overall = train.agg(F.avg("travel_minutes").alias("overall_minutes"))
-    model = stats.join(fallback, ["highwayid", "period"], "left").crossJoin(overall)
-    return model.select(*MODEL_KEYS, F.col(chosen).alias("estimate"), "days", "fallback_minutes", "overall_minutes",
+    overall = train.agg(F.avg("travel_minutes")).first()[0]
+    model = stats.join(fallback, ["highwayid", "period"], "left")
+    return model.select(*MODEL_KEYS, F.col(chosen).alias("estimate"), "days", "fallback_minutes",
+                        F.lit(overall).cast("double").alias("overall_minutes"),
                         F.lit(chosen.replace("_minutes", "")).alias("estimator"), F.lit(c).alias("cutoff"))
 
 
@@ -77,9 +79,9 @@ def predict_travel_times(model: DataFrame, targets: DataFrame, cutoff) -> DataFr
     rows = targets.where(F.col("local_date") >= F.lit(c)).select("highwayid", "local_date", "period", "day_type")
     exact = model.select(*MODEL_KEYS, "estimate")
     per_hp = model.groupBy("highwayid", "period").agg(F.first("fallback_minutes").alias("fallback_minutes"))
-    overall = model.agg(F.first("overall_minutes").alias("overall_minutes"))
-    j = rows.join(exact, MODEL_KEYS, "left").join(per_hp, ["highwayid", "period"], "left").crossJoin(overall)
-    pred = F.coalesce("estimate", "fallback_minutes", "overall_minutes")
+    overall = model.agg(F.first("overall_minutes")).first()[0]
+    j = rows.join(exact, MODEL_KEYS, "left").join(per_hp, ["highwayid", "period"], "left")
+    pred = F.coalesce("estimate", "fallback_minutes", F.lit(overall).cast("double"))
     return j.select("highwayid", "local_date", "period", pred.alias("predicted_minutes")).where(
         F.col("predicted_minutes") > 0)
 
@@ -139,17 +141,19 @@ def detector_anomaly_scores(readings: DataFrame, detectors: DataFrame, threshold
     scores above ``threshold``.
     """
     f = detector_day_features(readings, detectors, tz)
-    med = f.agg(*[F.percentile_approx(c, 0.5, 10000).alias(c) for c in FEATURES])
-    m = f.crossJoin(med.select(*[F.col(c).alias(f"_m_{c}") for c in FEATURES]))
-    dev = m.select(*[F.abs(F.col(c) - F.col(f"_m_{c}")).alias(c) for c in FEATURES]).agg(
-        *[F.percentile_approx(c, 0.5, 10000).alias(f"_mad_{c}") for c in FEATURES])
-    m = m.crossJoin(dev)
+    path = scratch_path(f.sparkSession, "detector-day-features")
+    f.write.parquet(path)
+    f = f.sparkSession.read.parquet(path)
+    med = f.agg(*[F.percentile_approx(c, 0.5, 10000).alias(c) for c in FEATURES]).first()
+    centre = {c: float(med[c] or 0.0) for c in FEATURES}
+    dev = f.agg(*[F.percentile_approx(F.abs(F.col(c) - F.lit(centre[c])), 0.5, 10000).alias(c)
+                  for c in FEATURES]).first()
+    spread = {c: float(dev[c] or 0.0) * 1.4826 for c in FEATURES}
     zs = []
     for c in FEATURES:
-        scale = F.col(f"_mad_{c}") * F.lit(1.4826)
-        z = F.when(scale > 0, F.abs(F.col(c) - F.col(f"_m_{c}")) / scale).otherwise(
-            F.when(F.col(c) != F.col(f"_m_{c}"), F.lit(10.0)).otherwise(F.lit(0.0)))
+        distance = F.abs(F.col(c) - F.lit(centre[c]))
+        z = distance / F.lit(spread[c]) if spread[c] > 0 else F.when(distance > 0, F.lit(10.0)).otherwise(F.lit(0.0))
         zs.append(F.least(z, F.lit(10.0)))
     score = F.greatest(*zs)
-    return m.select("detectorid", "local_date", *FEATURES, score.alias("score"),
+    return f.select("detectorid", "local_date", *FEATURES, score.alias("score"),
                     (score > F.lit(threshold)).alias("flagged"))
