@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from loopstat import schemas
 from loopstat.functions.timecols import LOCAL_TZ, MICROS_PER_SECOND, bucket_start, local_date, seconds_between
 from loopstat.session import scratch_path
-from loopstat.sources import store
+from loopstat.sources import partitions
 
 LATENESS_SECONDS = 3600
 BUCKET_SECONDS = 300
@@ -150,6 +150,13 @@ def open_aggregates(spark: SparkSession, checkpoint: str, columns: list[str]) ->
     return spark.read.parquet(path)
 
 
+STATION_DAY_SCHEMA = T.StructType([
+    T.StructField("stationid", T.LongType()),
+    T.StructField("local_date", T.DateType()),
+    T.StructField("volume", T.LongType()),
+])
+
+
 def station_day_updates(stream: DataFrame, detectors: DataFrame, stations: DataFrame,
                         tz: str = LOCAL_TZ) -> DataFrame:
     """Running vehicle totals per known station and local date; every timed reading counts."""
@@ -159,31 +166,32 @@ def station_day_updates(stream: DataFrame, detectors: DataFrame, stations: DataF
         F.sum("volume").cast("long").alias("volume"))
 
 
-def upsert_batch(root: str, keys: list[str]):
-    """A ``foreachBatch`` function that upserts each batch's rows by ``keys`` into a versioned table.
+def upsert_batch(root: str, keys: list[str], date_col: str):
+    """A ``foreachBatch`` function that upserts each batch's rows by ``keys`` into a date-partitioned table.
 
-    Each batch publishes one version tagged with its batch id; a batch that
-    was already committed (a replay after a restart) is skipped.
+    Only the dates a batch touches are rewritten, each as its stored rows
+    with the batch's keys replaced. Each batch commits under its batch id; a
+    batch already committed (a replay after a restart) is skipped.
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         run_id = f"batch-{batch_id}"
-        if store.committed_run(spark, root, run_id) is not None:
+        if run_id in partitions.applied_runs(spark, root):
             return
-        head = store.latest(spark, root)
-        if head is None:
-            new = batch
-        else:
-            current = store.read_latest(spark, root)
-            new = current.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
-        store.publish(new, root, run_id=run_id)
+        touched = [r[0] for r in batch.select(date_col).distinct().collect()]
+        if not touched:
+            return
+        current = partitions.read(spark, root, batch.schema, min(touched), max(touched)).where(
+            F.col(date_col).isin(touched))
+        new = current.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
+        partitions.write_dates(new, root, date_col, run_id=run_id)
     return apply
 
 
-def start_upsert(df: DataFrame, root: str, keys: list[str], checkpoint: str) -> StreamingQuery:
-    """Run an update-mode aggregate and upsert its changed rows into a versioned table."""
+def start_upsert(df: DataFrame, root: str, keys: list[str], date_col: str, checkpoint: str) -> StreamingQuery:
+    """Run an update-mode aggregate and upsert its changed rows into a date-partitioned table."""
     return (df.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-            .foreachBatch(upsert_batch(root, keys)).start())
+            .foreachBatch(upsert_batch(root, keys, date_col)).start())
 
 
 # An alert query keeps only the two sums it reads; Spark prunes the others from its state.
