@@ -1,5 +1,7 @@
 """Reference SQL (DuckDB dialect) for the milepost-edit jobs, used to test them."""
 
+from loopstat.operators.rollup_sql import utc_wall
+
 NUMBER_REGEX = r"[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?"
 
 
@@ -35,10 +37,10 @@ APPLY_MILEPOST_EDITS_SQL = _edits_with() + _APPLY
 
 STATIONS_AS_OF_SQL = _edits_with("WHERE submitted_at <= TIMESTAMPTZ '2026-10-15 00:00:00+00'") + _APPLY
 
-MILEPOST_CHANGE_LOG_SQL = _edits_with() + """
+MILEPOST_CHANGE_LOG_SQL = utc_wall(_edits_with() + """
 SELECT w.stationid, s.locationtext, s.milepost AS old_milepost, w.new_milepost, w.edit_id, w.submitted_at
 FROM win w JOIN road_stations s ON w.stationid = s.stationid
-"""
+""", ['submitted_at'])
 
 EDIT_ACTIVITY_REPORT_SQL = _edits_with() + """,
 c AS (

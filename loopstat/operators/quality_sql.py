@@ -4,9 +4,9 @@ The sequence queries here order each detector's whole history in one window,
 the plain way to state them; the Spark jobs split the same work by day.
 """
 
-from loopstat.operators.rollup_sql import local_date_sql, local_instant_sql
+from loopstat.operators.rollup_sql import local_date_sql, local_instant_sql, utc_wall
 
-READING_VALIDATION_SQL = """
+READING_VALIDATION_SQL = utc_wall("""
 SELECT * FROM (
     SELECT r.detectorid, r.starttime, r.volume, r.speed, r.received_at,
            CASE WHEN r.starttime IS NULL THEN 'no_time'
@@ -15,7 +15,7 @@ SELECT * FROM (
                 WHEN r.volume < 0 THEN 'bad_volume' END AS reason
     FROM loop_readings r LEFT JOIN loop_detectors d ON r.detectorid = d.detectorid
 ) WHERE reason IS NOT NULL
-"""
+""", ['starttime', 'received_at'])
 
 DUPLICATE_READINGS_REPORT_SQL = """
 WITH whole AS (
@@ -35,7 +35,7 @@ SELECT per.detectorid, rows, rows - d AS exact_repeats, coalesce(c, 0) AS confli
 FROM per LEFT JOIN conf ON per.detectorid = conf.detectorid
 """
 
-LATEST_READING_DEDUP_SQL = """
+_LATEST_READINGS = """
 SELECT detectorid, starttime, volume, speed, occupancy, status, dqflags, received_at FROM (
     SELECT *, row_number() OVER (
         PARTITION BY detectorid, starttime
@@ -45,6 +45,8 @@ SELECT detectorid, starttime, volume, speed, occupancy, status, dqflags, receive
 ) WHERE rn = 1
 """
 
+LATEST_READING_DEDUP_SQL = utc_wall(_LATEST_READINGS, ["starttime", "received_at"])
+
 LATE_ARRIVAL_REPORT_SQL = f"""
 SELECT local_date, count(*) AS rows, count(*) FILTER (WHERE lag > 3600) AS late_rows,
        count(*) FILTER (WHERE lag > 3600) / count(*) AS late_share, max(lag) AS max_lag_seconds
@@ -54,12 +56,12 @@ FROM (
 ) GROUP BY local_date
 """
 
-UNKNOWN_DETECTOR_READINGS_SQL = """
+UNKNOWN_DETECTOR_READINGS_SQL = utc_wall("""
 SELECT r.detectorid, count(*) AS rows, CAST(sum(coalesce(r.volume, 0)) AS BIGINT) AS vehicles,
        min(r.starttime) AS first_seen, max(r.starttime) AS last_seen
 FROM loop_readings r ANTI JOIN loop_detectors d ON r.detectorid = d.detectorid
 GROUP BY r.detectorid
-"""
+""", ['first_seen', 'last_seen'])
 
 DETECTOR_COMPLETENESS_SQL = f"""
 WITH r AS (
@@ -78,7 +80,7 @@ SELECT detectorid, local_date, count(DISTINCT slot) AS slots, CAST(max(expected)
 FROM s GROUP BY ALL
 """
 
-REPORTING_GAPS_SQL = """
+REPORTING_GAPS_SQL = utc_wall("""
 WITH t AS (
     SELECT DISTINCT r.detectorid, r.starttime
     FROM loop_readings r JOIN loop_detectors d ON r.detectorid = d.detectorid
@@ -91,10 +93,10 @@ WITH t AS (
 SELECT detectorid, gap_start, gap_end,
        CAST(floor((epoch_us(gap_end) - epoch_us(gap_start)) / 1e6) AS BIGINT) AS gap_seconds
 FROM g WHERE gap_start IS NOT NULL AND epoch_us(gap_end) - epoch_us(gap_start) > 3600000000
-"""
+""", ['gap_start', 'gap_end'])
 
-STUCK_DETECTORS_SQL = f"""
-WITH d AS ({LATEST_READING_DEDUP_SQL}),
+STUCK_DETECTORS_SQL = utc_wall(f"""
+WITH d AS ({_LATEST_READINGS}),
 x AS (SELECT detectorid, starttime, volume, speed, coalesce(volume > 0 AND speed > 0, false) AS valid FROM d),
 y AS (
     SELECT *, CASE WHEN NOT valid THEN 1
@@ -106,9 +108,9 @@ y AS (
 z AS (SELECT *, sum(new_run) OVER (PARTITION BY detectorid ORDER BY starttime ROWS UNBOUNDED PRECEDING) AS run FROM y)
 SELECT detectorid, min(starttime) AS run_start, max(starttime) AS run_end, count(*) AS readings
 FROM z WHERE valid GROUP BY detectorid, run HAVING count(*) >= 30
-"""
+""", ['run_start', 'run_end'])
 
-DETECTOR_SESSIONS_SQL = """
+DETECTOR_SESSIONS_SQL = utc_wall("""
 WITH r AS (SELECT detectorid, starttime, coalesce(volume, 0) AS volume FROM loop_readings WHERE starttime IS NOT NULL),
 y AS (
     SELECT *, CASE WHEN lag(starttime) OVER w IS NULL
@@ -119,7 +121,7 @@ z AS (SELECT *, sum(new) OVER (PARTITION BY detectorid ORDER BY starttime ROWS U
 SELECT detectorid, min(starttime) AS session_start, max(starttime) AS session_end, count(*) AS readings,
        CAST(sum(volume) AS BIGINT) AS vehicles
 FROM z GROUP BY detectorid, sid
-"""
+""", ['session_start', 'session_end'])
 
 NETWORK_ORPHANS_SQL = """
 SELECT 'detector_no_station' AS kind, detectorid AS id FROM loop_detectors

@@ -33,6 +33,13 @@ WITH timed AS (
 BUCKETS_WITH = _buckets_with(300)
 
 
+def utc_wall(sql: str, columns: list[str], order_by: str | None = None) -> str:
+    """Wrap a query so the named instant columns come out as plain UTC timestamps."""
+    replaced = ", ".join(f"timezone('UTC', {c}) AS {c}" for c in columns)
+    tail = f" ORDER BY {order_by}" if order_by else ""
+    return f"SELECT * REPLACE ({replaced}) FROM ({sql}){tail}"
+
+
 def local_date_sql(expr: str) -> str:
     """DuckDB expression for the local date of an instant."""
     return f"CAST(timezone('{LOCAL_TZ}', {expr}) AS DATE)"
@@ -43,20 +50,20 @@ def local_instant_sql(wall: str) -> str:
     return f"timezone('{LOCAL_TZ}', CAST({wall} AS TIMESTAMP))"
 
 
-BUCKET_ROLLUP_SQL = BUCKETS_WITH + "\nSELECT * FROM buckets"
+BUCKET_ROLLUP_SQL = utc_wall(BUCKETS_WITH + "\nSELECT * FROM buckets", ["startdate", "enddate"])
 
-HOURLY_BUCKETS_SQL = _buckets_with(3600) + "\nSELECT * FROM buckets"
+HOURLY_BUCKETS_SQL = utc_wall(_buckets_with(3600) + "\nSELECT * FROM buckets", ["startdate", "enddate"])
 
-READINGS_WITH_STATION_SQL = """
+READINGS_WITH_STATION_SQL = utc_wall("""
 SELECT coalesce(r.detectorid, d.detectorid) AS detectorid,
        coalesce(d.stationid, 0) AS stationid,
        r.starttime,
        coalesce(r.volume, 0) AS volume,
        coalesce(r.speed, 0.0) AS speed
 FROM loop_readings r FULL OUTER JOIN loop_detectors d ON r.detectorid = d.detectorid
-"""
+""", ["starttime"])
 
-STORED_BUCKET_RANGE_SQL = BUCKETS_WITH + f"""
+STORED_BUCKET_RANGE_SQL = utc_wall(BUCKETS_WITH + f"""
 SELECT * FROM buckets
 WHERE startdate >= {local_instant_sql("'2026-09-17 00:00:00'")} AND enddate < {local_instant_sql("'2026-09-18 00:00:00'")}
-"""
+""", ["startdate", "enddate"])

@@ -1,26 +1,26 @@
 """Reference SQL (DuckDB dialect) for the bucket time-series jobs, used to test them."""
 
-from loopstat.operators.rollup_sql import BUCKETS_WITH
+from loopstat.operators.rollup_sql import BUCKETS_WITH, utc_wall
 
 _KNOWN = ", kb AS (SELECT * FROM buckets WHERE stationid IN (SELECT stationid FROM road_stations))"
 _SPEED = "CASE WHEN total_volume <> 0 AND total_speed <> 0 THEN total_speed / total_volume END"
 
-MOVING_AVERAGE_SPEED_SQL = BUCKETS_WITH + _KNOWN + """
+MOVING_AVERAGE_SPEED_SQL = utc_wall(BUCKETS_WITH + _KNOWN + """
 SELECT stationid, startdate, CAST(count(*) OVER w AS INTEGER) AS window_buckets,
        CAST(sum(total_volume) OVER w AS BIGINT) AS window_volume,
        CASE WHEN sum(total_volume) OVER w <> 0 THEN sum(total_speed) OVER w / sum(total_volume) OVER w END AS avg_speed
 FROM kb
 WINDOW w AS (PARTITION BY stationid ORDER BY epoch_us(startdate) RANGE BETWEEN 3599999999 PRECEDING AND CURRENT ROW)
-"""
+""", ['startdate'])
 
-SPEED_DROP_ALERTS_SQL = BUCKETS_WITH + _KNOWN + f""",
+SPEED_DROP_ALERTS_SQL = utc_wall(BUCKETS_WITH + _KNOWN + f""",
 s AS (SELECT stationid, startdate, {_SPEED} AS speed FROM kb)
 SELECT c.stationid, c.startdate, p.speed AS prev_speed, c.speed, p.speed - c.speed AS drop_mph
 FROM s c JOIN s p ON p.stationid = c.stationid AND p.startdate = c.startdate - INTERVAL 5 MINUTE
 WHERE c.speed IS NOT NULL AND p.speed IS NOT NULL AND p.speed - c.speed >= 20
-"""
+""", ['startdate'])
 
-CONGESTION_EPISODES_SQL = BUCKETS_WITH + _KNOWN + f""",
+CONGESTION_EPISODES_SQL = utc_wall(BUCKETS_WITH + _KNOWN + f""",
 s AS (SELECT stationid, startdate, total_volume, {_SPEED} AS speed FROM kb),
 slow AS (SELECT * FROM s WHERE speed < 30),
 f AS (
@@ -31,9 +31,9 @@ g AS (SELECT *, sum(new) OVER (PARTITION BY stationid ORDER BY startdate ROWS UN
 SELECT stationid, min(startdate) AS episode_start, max(startdate) + INTERVAL 5 MINUTE AS episode_end,
        CAST(count(*) AS INTEGER) AS buckets, CAST(sum(total_volume) AS BIGINT) AS volume, min(speed) AS min_speed
 FROM g GROUP BY stationid, eid
-"""
+""", ['episode_start', 'episode_end'])
 
-BUCKET_GAP_FILL_SQL = BUCKETS_WITH + _KNOWN + """,
+BUCKET_GAP_FILL_SQL = utc_wall(BUCKETS_WITH + _KNOWN + """,
 span AS (SELECT stationid, min(startdate) AS lo, max(startdate) AS hi FROM kb GROUP BY stationid),
 slots AS (SELECT stationid, unnest(generate_series(lo, hi, INTERVAL 5 MINUTE)) AS startdate FROM span)
 SELECT s.stationid, s.startdate, s.startdate + INTERVAL 5 MINUTE AS enddate,
@@ -41,4 +41,4 @@ SELECT s.stationid, s.startdate, s.startdate + INTERVAL 5 MINUTE AS enddate,
        coalesce(b.high_speed_volume, 0) AS high_speed_volume, coalesce(b.low_speed_volume, 0) AS low_speed_volume,
        b.stationid IS NULL AS filled
 FROM slots s LEFT JOIN kb b ON b.stationid = s.stationid AND b.startdate = s.startdate
-"""
+""", ['startdate', 'enddate'])

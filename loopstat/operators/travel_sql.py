@@ -1,17 +1,17 @@
 """Reference SQL (DuckDB dialect) for the travel-time jobs, used to test them."""
 
-from loopstat.operators.rollup_sql import BUCKETS_WITH, local_date_sql, local_instant_sql
+from loopstat.operators.rollup_sql import BUCKETS_WITH, local_date_sql, local_instant_sql, utc_wall
 
 _TT = "CASE WHEN {v} <> 0 AND {s} <> 0 THEN {l} / ({s} / {v}) * {f} END"
 
-STATION_TRAVEL_TIMES_SQL = BUCKETS_WITH + f"""
+STATION_TRAVEL_TIMES_SQL = utc_wall(BUCKETS_WITH + f"""
 SELECT b.stationid, b.startdate,
        {_TT.format(v="b.total_volume", s="b.total_speed", l="s.length", f=3600)} AS travel_seconds
 FROM buckets b JOIN road_stations s ON b.stationid = s.stationid
 ORDER BY b.startdate, b.stationid
-"""
+""", ['startdate'], 'startdate, stationid')
 
-FIRST_TRAVEL_TIMES_SQL = BUCKETS_WITH + f"""
+FIRST_TRAVEL_TIMES_SQL = utc_wall(BUCKETS_WITH + f"""
 SELECT stationid, startdate, travel_seconds FROM (
     SELECT b.stationid, b.startdate,
            {_TT.format(v="b.total_volume", s="b.total_speed", l="s.length", f=3600)} AS travel_seconds,
@@ -20,7 +20,7 @@ SELECT stationid, startdate, travel_seconds FROM (
     WHERE b.startdate >= {local_instant_sql("'2026-09-17 00:00:00'")}
       AND b.enddate < {local_instant_sql("'2026-09-18 00:00:00'")}
 ) WHERE rn <= 10
-"""
+""", ['startdate'])
 
 _CORRIDOR = f""",
 corridor AS (SELECT highwayid, sum(length) AS l FROM road_stations GROUP BY highwayid),
@@ -74,13 +74,13 @@ ranked AS (
 SELECT highwayid, period, days, p50, p95, CASE WHEN p50 <> 0 THEN (p95 - p50) / p50 END AS buffer_index FROM pct
 """
 
-CORRIDOR_BUCKET_TRAVEL_TIMES_SQL = BUCKETS_WITH + f""",
+CORRIDOR_BUCKET_TRAVEL_TIMES_SQL = utc_wall(BUCKETS_WITH + f""",
 corridor AS (SELECT highwayid, sum(length) AS l FROM road_stations GROUP BY highwayid)
 SELECT s.highwayid, b.startdate, count(*) AS stations_reporting, CAST(sum(b.total_volume) AS BIGINT) AS volume,
        {_TT.format(v="sum(b.total_volume)", s="sum(b.total_speed)", l="c.l", f=60)} AS travel_minutes
 FROM buckets b JOIN road_stations s ON b.stationid = s.stationid JOIN corridor c ON s.highwayid = c.highwayid
 GROUP BY s.highwayid, b.startdate, c.l
-"""
+""", ['startdate'])
 
 WEEKDAY_SPEED_PROFILE_SQL = BUCKETS_WITH + """
 SELECT s.highwayid, CAST(isodow(timezone('America/Los_Angeles', b.startdate)) AS INTEGER) AS weekday,
