@@ -90,3 +90,13 @@ SELECT s.highwayid, CAST(isodow(timezone('America/Los_Angeles', b.startdate)) AS
 FROM buckets b JOIN road_stations s ON b.stationid = s.stationid
 GROUP BY ALL
 """
+
+CORRIDOR_DAILY_DELAY_SQL = BUCKETS_WITH + f"""
+SELECT s.highwayid, {local_date_sql("b.startdate")} AS local_date, CAST(sum(b.total_volume) AS BIGINT) AS vehicles,
+       sum(s.length * b.total_volume / (b.total_speed / b.total_volume)) AS vehicle_hours,
+       sum(greatest(s.length * b.total_volume / (b.total_speed / b.total_volume)
+                    - s.length * b.total_volume / 60.0, 0.0)) AS delay_hours
+FROM buckets b JOIN road_stations s ON b.stationid = s.stationid
+WHERE s.length IS NOT NULL AND b.total_volume <> 0 AND b.total_speed <> 0
+GROUP BY ALL
+"""

@@ -349,3 +349,8 @@ def nightly_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def reference_menu_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return menu.reference_menu_report(spark, base_dir, scratch_path(spark, "menu"))
+
+
+def corridor_daily_delay(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Inputs(spark, base_dir)
+    return travel.corridor_daily_delay(_buckets(t), t.stations)

@@ -39,6 +39,7 @@ CASES = {
     "travel_time_reliability": (jobs.travel_time_reliability, travel_sql.TRAVEL_TIME_RELIABILITY_SQL),
     "corridor_bucket_travel_times": (jobs.corridor_bucket_travel_times, travel_sql.CORRIDOR_BUCKET_TRAVEL_TIMES_SQL),
     "weekday_speed_profile": (jobs.weekday_speed_profile, travel_sql.WEEKDAY_SPEED_PROFILE_SQL),
+    "corridor_daily_delay": (jobs.corridor_daily_delay, travel_sql.CORRIDOR_DAILY_DELAY_SQL),
     "milepost_text_parse": (jobs.milepost_text_parse, edits_sql.MILEPOST_TEXT_PARSE_SQL),
     "apply_milepost_edits": (jobs.apply_milepost_edits, edits_sql.APPLY_MILEPOST_EDITS_SQL),
     "stations_as_of": (jobs.stations_as_of, edits_sql.STATIONS_AS_OF_SQL),
