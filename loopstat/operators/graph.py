@@ -69,22 +69,19 @@ def walks(stations: DataFrame, links=LINKS) -> DataFrame:
     link columns are walked in the same rounds.
 
     Round k extends each walk from its station at exactly 2^k hops by
-    everything known within 2^k hops of that station. A walk that has
-    already repeated a station has no such row and nothing new to add, so
-    the loop ends when a round adds no pair: since a walk visits new
-    stations on consecutive hops until its first repeat, a round without new
-    pairs means no walk has any left.
+    everything known within 2^k hops of that station, keeping each pair's
+    first arrival. A walk visits new stations on consecutive hops until its
+    first repeat, so a walk with no first arrival at exactly the next span
+    has ended or repeated by then and has nothing left to add; the loop stops
+    when no walk has one.
     """
     reach = _materialize(link_edges(stations, links).select("link", "src", "dst", F.lit(1).alias("hops"), "miles"),
                          stations.count() * len(links))
     known = reach.count()
     span = 1
-    while known:
+    while known and not reach.where(F.col("hops") == span).isEmpty():
         reach = _materialize(_double(reach, span), 2 * known)
-        total = reach.count()
-        if total == known:
-            break
-        known, span = total, span * 2
+        known, span = reach.count(), span * 2
     return reach
 
 
