@@ -87,6 +87,7 @@ def test_corridor_peaks_and_summed_time(g):
 
 
 def test_routes(spark, g):
+    # made-up route requests, including a misspelt link and a missing one
     req = spark.createDataFrame([
         (1, "Alder NB", "Cedar NB", "downstream", dt.datetime(2011, 9, 1)),
         (2, "Cedar NB", "Birch NB", "upstream", dt.datetime(2011, 9, 1)),
@@ -116,6 +117,7 @@ def test_chain_walks_and_cycles(g):
 
 
 def test_milepost_update(spark, g):
+    # made-up milepost edits: a repeated edit, an unknown name and text that is not a number
     e = spark.createDataFrame([
         (1, "Birch NB", "2.25", dt.datetime(2011, 10, 1), "ops-1"),
         (1, "Birch NB", "2.25", dt.datetime(2011, 10, 1), "ops-1"),
