@@ -47,8 +47,8 @@ def test_refresh_counts_match_each_job(spark, sf0001, scratch):
 
 
 def test_anomaly_scores_flag_a_stuck_detector(spark):
-    # made-up readings: twenty lane detectors of one station reporting varied values over two days,
-    # and one detector that repeats the same reading all day
+    # made-up readings: twenty lane detectors of one station reporting varied values for an hour,
+    # and one detector that repeats the same sentinel reading throughout
     base = dt.datetime(2026, 10, 5, 8, tzinfo=dt.timezone.utc)
     rows = []
     for det in range(1, 21):
