@@ -238,3 +238,22 @@ def station_day_volume_from_readings(readings: DataFrame, detectors: DataFrame,
     r = station_readings(readings, detectors).join(stations.select("stationid"), "stationid", "left_semi")
     return r.groupBy("stationid", local_date("starttime", tz).alias("local_date")).agg(
         F.sum("volume").cast("long").alias("volume"))
+
+
+def station_hourly_occupancy(readings: DataFrame, detectors: DataFrame, stations: DataFrame,
+                             tz: str = LOCAL_TZ) -> DataFrame:
+    """Mean lane occupancy (percent of time a loop is covered) per station, local date and local hour.
+
+    Lane detectors (classes 1 and 2) of known stations only; readings with a
+    null occupancy or one outside 0-100 are left out of the mean but counted
+    in ``readings``.
+    """
+    from loopstat.functions.timecols import local_hour
+    d = detectors.where(F.col("detectorclass").isin(1, 2)).select("detectorid", "stationid").join(
+        stations.select("stationid"), "stationid", "left_semi")
+    r = readings.where(F.col("starttime").isNotNull()).join(d, "detectorid", "inner")
+    ok = (F.col("occupancy") >= 0) & (F.col("occupancy") <= 100)
+    return r.groupBy("stationid", local_date("starttime", tz).alias("local_date"),
+                     local_hour("starttime", tz).alias("hour")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.avg(F.when(ok, F.col("occupancy"))).alias("mean_occupancy"))

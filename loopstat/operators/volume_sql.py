@@ -134,3 +134,14 @@ SELECT detectorid, {local_date_sql("starttime")} AS local_date,
        count(*) AS readings, CAST(sum(coalesce(volume, 0)) AS BIGINT) AS vehicles
 FROM loop_readings WHERE starttime IS NOT NULL GROUP BY ALL
 """
+
+STATION_HOURLY_OCCUPANCY_SQL = f"""
+SELECT d.stationid, {local_date_sql("r.starttime")} AS local_date,
+       CAST(hour(timezone('America/Los_Angeles', r.starttime)) AS INTEGER) AS hour,
+       count(*) AS readings,
+       avg(CASE WHEN r.occupancy BETWEEN 0 AND 100 THEN r.occupancy END) AS mean_occupancy
+FROM loop_readings r JOIN loop_detectors d ON r.detectorid = d.detectorid
+WHERE r.starttime IS NOT NULL AND d.detectorclass IN (1, 2)
+  AND d.stationid IN (SELECT stationid FROM road_stations)
+GROUP BY ALL
+"""

@@ -354,3 +354,8 @@ def reference_menu_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def corridor_daily_delay(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Inputs(spark, base_dir)
     return travel.corridor_daily_delay(_buckets(t), t.stations)
+
+
+def station_hourly_occupancy(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Inputs(spark, base_dir)
+    return volume.station_hourly_occupancy(t.readings, t.detectors, t.stations)

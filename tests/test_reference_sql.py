@@ -40,6 +40,7 @@ CASES = {
     "corridor_bucket_travel_times": (jobs.corridor_bucket_travel_times, travel_sql.CORRIDOR_BUCKET_TRAVEL_TIMES_SQL),
     "weekday_speed_profile": (jobs.weekday_speed_profile, travel_sql.WEEKDAY_SPEED_PROFILE_SQL),
     "corridor_daily_delay": (jobs.corridor_daily_delay, travel_sql.CORRIDOR_DAILY_DELAY_SQL),
+    "station_hourly_occupancy": (jobs.station_hourly_occupancy, volume_sql.STATION_HOURLY_OCCUPANCY_SQL),
     "milepost_text_parse": (jobs.milepost_text_parse, edits_sql.MILEPOST_TEXT_PARSE_SQL),
     "apply_milepost_edits": (jobs.apply_milepost_edits, edits_sql.APPLY_MILEPOST_EDITS_SQL),
     "stations_as_of": (jobs.stations_as_of, edits_sql.STATIONS_AS_OF_SQL),
