@@ -122,3 +122,21 @@ def test_dedup_is_idempotent(t):
     once = quality.latest_reading_dedup(t.readings)
     _same(quality.latest_reading_dedup(once), once)
     _same(quality.latest_reading_dedup(t.readings.repartition(7).union(t.readings.limit(0))), once)
+
+
+def test_results_do_not_depend_on_session_zone(spark, t):
+    def run():
+        b = rollup.bucket_rollup(t.readings, t.detectors)
+        from loopstat.operators import travel
+        daily = [tuple(r) for r in volume.station_daily_volume(b, t.stations).collect()]
+        peaks = [tuple(r) for r in travel.corridor_peak_travel_time(b, t.stations).collect()]
+        return sorted(daily), sorted(peaks, key=str)
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        in_utc = run()
+        spark.conf.set("spark.sql.session.timeZone", "Australia/Adelaide")
+        elsewhere = run()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert in_utc == elsewhere
