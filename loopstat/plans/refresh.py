@@ -38,7 +38,7 @@ def nightly_refresh(spark: SparkSession, inputs_dir: str, out_root: str, run_dat
     _step(spark, roots["quarantined_readings"], run, lambda: quality.reading_validation(t.readings, t.detectors))
     _step(spark, roots["clean_readings"], run, lambda: quality.clean_readings(t.readings, t.detectors))
     _step(spark, roots["deduplicated_readings"], run, lambda: quality.latest_reading_dedup(t.readings))
-    if run not in partitions.applied_runs(spark, roots["buckets"]):
+    if not partitions.is_applied(spark, roots["buckets"], run):
         files.publish_buckets(rollup.bucket_rollup(t.readings, t.detectors), roots["buckets"], run_id=run)
     _step(spark, roots["station_directory"], run, lambda: directory.station_directory(t.highways, t.stations))
     _step(spark, roots["station_directory_csv"], run, lambda: store.read_latest(spark, roots["station_directory"]),

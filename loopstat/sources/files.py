@@ -153,9 +153,10 @@ def incremental_bucket_merge(readings: DataFrame, detectors: DataFrame, root: st
     """
     from loopstat.operators.rollup import station_readings
     spark = readings.sparkSession
-    done = partitions.applied_runs(spark, root)
+    batches = arrival_batches(cutoffs)
+    done = partitions.applied_runs(spark, root, [b[0] for b in batches])
     applied = 0
-    for batch_id, lo, hi in arrival_batches(cutoffs):
+    for batch_id, lo, hi in batches:
         if batch_id in done:
             continue
         if max_batches is not None and applied >= max_batches:

@@ -51,9 +51,17 @@ def dates(spark: SparkSession, root: str) -> list[dt.date]:
     return sorted(r["part_date"] for r in current.collect() if r["path"] is not None)
 
 
-def applied_runs(spark: SparkSession, root: str) -> set[str]:
-    """Run ids whose versions are committed."""
-    return {r[0] for r in log(spark, root).select("run_id").distinct().collect() if r[0] is not None}
+def applied_runs(spark: SparkSession, root: str, run_ids: list[str] | None = None) -> set[str]:
+    """Run ids whose versions are committed, among ``run_ids`` when given."""
+    entries = log(spark, root).select("run_id").where(F.col("run_id").isNotNull())
+    if run_ids is not None:
+        entries = entries.where(F.col("run_id").isin(list(run_ids)))
+    return {r[0] for r in entries.distinct().collect()}
+
+
+def is_applied(spark: SparkSession, root: str, run_id: str) -> bool:
+    """Whether a version written under ``run_id`` is committed."""
+    return not log(spark, root).where(F.col("run_id") == F.lit(run_id)).limit(1).isEmpty()
 
 
 def write_dates(df: DataFrame, root: str, date_col: str, run_id: str | None = None,

@@ -176,7 +176,7 @@ def upsert_batch(root: str, keys: list[str], date_col: str):
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         run_id = f"batch-{batch_id}"
-        if run_id in partitions.applied_runs(spark, root):
+        if partitions.is_applied(spark, root, run_id):
             return
         touched = [r[0] for r in batch.select(date_col).distinct().collect()]
         if not touched:

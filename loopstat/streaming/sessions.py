@@ -54,7 +54,7 @@ def merge_sessions(pieces: DataFrame, gap_seconds: float) -> DataFrame:
 def apply_batch(batch: DataFrame, root: str, run_id: str, gap_seconds: float = 600.0) -> None:
     """Merge one batch of readings into the stored sessions."""
     spark = batch.sparkSession
-    if run_id in partitions.applied_runs(spark, root):
+    if partitions.is_applied(spark, root, run_id):
         return
     points = batch.where(F.col("starttime").isNotNull()).select(
         "detectorid", F.col("starttime").alias("session_start"), F.col("starttime").alias("session_end"),
