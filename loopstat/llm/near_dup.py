@@ -10,7 +10,7 @@ threshold, and documents that links connect form a group.
    members are compared with its first member only, which links a large group
    of copies in linear time.
 3. Members that this left outside their bucket's main group are compared with
-   everything in the bucket that has a fitting size, so no link is lost.
+   all others that share enough of their rarest shingles, so no link is lost.
 4. A pair is first tested on its signatures and then confirmed on the full sets.
 
 Odd input: a null, empty or blank text has an empty set and is linked with
@@ -132,6 +132,35 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, texts: DataFrame, n: int, p
             .where(_confirmer(n, percent)("text_a", "text_b")).select(F.col("a").alias("u"), F.col("b").alias("v")))
 
 
+def _overlapping(docs: DataFrame, n: int, percent: int) -> DataFrame:
+    """(a, b) pairs of unlinked documents, one of them outside, that can still reach the threshold.
+
+    With shingles ordered from rare to common, similar sets share one among
+    the first of each. What lies behind that shingle bounds how many they can
+    share in all. Both tests are exact and leave few pairs even in a large
+    group of loosely similar texts.
+    """
+    @F.arrow_udf(T.ArrayType(T.LongType()))
+    def shingles(text: pa.Array) -> pa.Array:
+        parts = []
+        for bite in words.bites(text):
+            grams, bounds = shingle_sets(bite, n)
+            parts.append(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(grams.view(np.int64))))
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int64()))
+
+    own = written(docs.select("id", "n_shingles", "component", "outside", F.explode(shingles("text")).alias("shingle")), "shingles")
+    common = own.groupBy("shingle").count()
+    at = F.row_number().over(Window.partitionBy("id").orderBy("count", "shingle")) - 1
+    heads = own.join(common, "shingle").withColumn("behind", F.col("n_shingles") - at)
+    heads = written(heads.where((F.col("count") > 1) & (100 * F.col("behind") >= percent * F.col("n_shingles"))).drop("count"),
+                    "rare-shingles")
+    a, b = heads.where("outside").alias("a"), heads.alias("b")
+    reach = F.least("a.behind", "b.behind") * (100 + percent) >= percent * (F.col("a.n_shingles") + F.col("b.n_shingles"))
+    once = ~F.col("b.outside") | (F.col("a.id") < F.col("b.id"))
+    pairs = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.component") != F.col("b.component")) & once & reach)
+    return pairs.select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_words: int = 5,
                     percent: int = 80) -> DataFrame:
     """Per document its id, ``n_shingles``, ``component_id`` (its group's smallest id), ``row_key`` and ``chosen_key``.
@@ -159,18 +188,17 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     links = written(_confirmed(to_first, classes, texts, shingle_words, percent), "confirmed")
     groups = components(links)
 
-    # what the first comparison left outside its bucket's main group meets all others of the bucket
+    # what the first comparison left outside its bucket's main group meets the others of such buckets
     grouped = members.join(groups, F.col("id") == F.col("node"), "left").select(
         "bucket", "id", "n_shingles", "first", F.coalesce("component", "id").alias("component"))
     heads = groups.select(F.col("node").alias("first"), F.col("component").alias("main"))
-    grouped = written(grouped.join(heads, "first", "left").withColumn("main", F.coalesce("main", "first")), "grouped")
-    outside = grouped.where("component != main").select(
-        "bucket", F.col("id").alias("a"), F.col("n_shingles").alias("size_a"), F.col("component").alias("component_a"))
-    rest = outside.join(grouped, "bucket").where(
-        (F.col("component") != F.col("component_a")) & (F.col("id") != F.col("first"))
-        & ((F.col("component") == F.col("main")) | (F.col("a") < F.col("id")))
-        & (100 * F.least("n_shingles", "size_a") >= percent * F.greatest("n_shingles", "size_a")))
-    rest = rest.select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct()
+    grouped = grouped.join(heads, "first", "left").withColumn(
+        "outside", F.col("component") != F.coalesce("main", "first"))
+    grouped = written(grouped.select("bucket", "id", "n_shingles", "component", "outside"), "grouped")
+    mixed = grouped.where("outside").select("bucket").distinct()
+    left = written(grouped.join(mixed, "bucket").groupBy("id", "n_shingles", "component").agg(
+        F.max("outside").alias("outside")), "left-over")
+    rest = _overlapping(left.join(texts, "id"), shingle_words, percent)
     more = written(_confirmed(rest, classes, texts, shingle_words, percent), "confirmed")
     if not more.isEmpty():
         groups = components(links.unionByName(more))
