@@ -31,3 +31,8 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(df.sparkSession, name)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def task_each(files: DataFrame) -> DataFrame:
+    """A list of files dealt out to as many tasks, however short the list is."""
+    return files.repartition(max(1, files.count()))

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loopstat.llm import elias_fano, files
-from loopstat.llm.tables import schema, written
+from loopstat.llm.tables import schema, task_each, written
 from loopstat.llm.tokens import in_bites, word_encoder
 from loopstat.session import scratch_path
 
@@ -139,7 +139,7 @@ def read_files(written_files: DataFrame) -> DataFrame:
     # one row per file, so a running total over all of them is small
     before = Window.orderBy("partition", "part").rowsBetween(Window.unboundedPreceding, -1)
     listed = written_files.select("path", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("base"))
-    return listed.repartition("path").mapInArrow(read, READ)
+    return task_each(listed).mapInArrow(read, READ)
 
 
 def store_and_read(docs: DataFrame, tokenizer: str, end_id: int = 0) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loopstat.llm import files
-from loopstat.llm.tables import schema, written
+from loopstat.llm.tables import schema, task_each, written
 from loopstat.session import scratch_path
 
 MIN_PAYLOAD = 100
@@ -141,7 +141,7 @@ def read_archives(archives: DataFrame, with_payload: bool = True) -> DataFrame:
                 if rows:
                     yield batch_of(rows)
 
-    return archives.select("path").repartition("path").mapInArrow(read, RECORDS)
+    return task_each(archives.select("path")).mapInArrow(read, RECORDS)
 
 
 def archive(pages: DataFrame, with_payload: bool = True) -> DataFrame:
