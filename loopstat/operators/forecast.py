@@ -74,16 +74,19 @@ def fit_travel_time_model(targets: DataFrame, cutoff, backtest_days: int = 14) -
 
 
 def predict_travel_times(model: DataFrame, targets: DataFrame, cutoff) -> DataFrame:
-    """Predicted peak minutes for every target row on or after ``cutoff``."""
+    """Predicted peak minutes for every target row on or after ``cutoff``.
+
+    The first positive estimate counts: of the row's group, of its highway and period, or overall.
+    """
     c = to_date(cutoff)
     rows = targets.where(F.col("local_date") >= F.lit(c)).select("highwayid", "local_date", "period", "day_type")
     exact = model.select(*MODEL_KEYS, "estimate")
     per_hp = model.groupBy("highwayid", "period").agg(F.first("fallback_minutes").alias("fallback_minutes"))
     overall = model.agg(F.first("overall_minutes")).first()[0]
     j = rows.join(exact, MODEL_KEYS, "left").join(per_hp, ["highwayid", "period"], "left")
-    pred = F.coalesce("estimate", "fallback_minutes", F.lit(overall).cast("double"))
-    return j.select("highwayid", "local_date", "period", pred.alias("predicted_minutes")).where(
-        F.col("predicted_minutes") > 0)
+    pred = F.coalesce(*[F.when(x > 0, x) for x in (
+        F.col("estimate"), F.col("fallback_minutes"), F.lit(overall).cast("double"))])
+    return j.select("highwayid", "local_date", "period", pred.alias("predicted_minutes"))
 
 
 def travel_time_forecast(buckets: DataFrame, stations: DataFrame, cutoff="2026-11-02", tz: str = LOCAL_TZ,
@@ -118,7 +121,7 @@ def detector_day_features(readings: DataFrame, detectors: DataFrame, tz: str = L
         F.sum(F.when((F.col("speed") >= 0) & (F.col("speed") <= 200), F.col("speed") * F.col("volume"))).alias("_sv"),
         F.sum(F.when((F.col("speed") >= 0) & (F.col("speed") <= 200), F.col("volume"))).alias("_v"))
     station = g.groupBy("stationid", "local_date").agg(
-        (F.sum("_sv") / F.sum("_v")).alias("_station_speed"))
+        F.try_divide(F.sum("_sv"), F.sum("_v")).alias("_station_speed"))
     g = g.join(station, ["stationid", "local_date"], "left")
     own = F.when(F.col("_v") > 0, F.col("_sv") / F.col("_v"))
     gap = F.when(F.col("_station_speed") > 0, F.abs(own - F.col("_station_speed")) / F.col("_station_speed"))
@@ -129,7 +132,8 @@ def detector_day_features(readings: DataFrame, detectors: DataFrame, tz: str = L
                     F.coalesce(gap, F.lit(0.0)).alias("speed_gap"))
 
 
-FEATURES = ["readings", "invalid_share", "zero_share", "distinct_share", "speed_gap"]
+# Each feature with its least scale: smaller deviations are ordinary even where most detectors agree exactly.
+FEATURES = {"readings": 0.0, "invalid_share": 0.05, "zero_share": 0.1, "distinct_share": 0.1, "speed_gap": 0.1}
 
 
 def detector_anomaly_scores(readings: DataFrame, detectors: DataFrame, threshold: float = 3.5,
@@ -137,8 +141,8 @@ def detector_anomaly_scores(readings: DataFrame, detectors: DataFrame, threshold
     """Score each detector-day by how far its features sit from the population's.
 
     Each feature gets a robust z-score ``|x - median| / (1.4826 * MAD)``,
-    capped at 10; the score is the largest of them and ``flagged`` marks
-    scores above ``threshold``.
+    with a least scale for each feature; the score is the largest of them and
+    ``flagged`` marks scores above ``threshold``.
     """
     f = detector_day_features(readings, detectors, tz)
     path = scratch_path(f.sparkSession, "detector-day-features")
@@ -148,12 +152,12 @@ def detector_anomaly_scores(readings: DataFrame, detectors: DataFrame, threshold
     centre = {c: float(med[c] or 0.0) for c in FEATURES}
     dev = f.agg(*[F.percentile_approx(F.abs(F.col(c) - F.lit(centre[c])), 0.5, 10000).alias(c)
                   for c in FEATURES]).first()
-    spread = {c: float(dev[c] or 0.0) * 1.4826 for c in FEATURES}
+    least = FEATURES | {"readings": max(1.0, centre["readings"])}
+    spread = {c: max(float(dev[c] or 0.0) * 1.4826, least[c]) for c in FEATURES}
     zs = []
     for c in FEATURES:
         distance = F.abs(F.col(c) - F.lit(centre[c]))
-        z = distance / F.lit(spread[c]) if spread[c] > 0 else F.when(distance > 0, F.lit(10.0)).otherwise(F.lit(0.0))
-        zs.append(F.least(z, F.lit(10.0)))
+        zs.append(distance / F.lit(spread[c]))
     score = F.greatest(*zs)
     return f.select("detectorid", "local_date", *FEATURES, score.alias("score"),
                     (score > F.lit(threshold)).alias("flagged"))

@@ -23,20 +23,13 @@ from loopstat.session import scratch_path
 LINKS = ("downstream", "upstream")
 
 
-ROWS_PER_PARTITION = 1_000_000
-
-
-def _materialize(df: DataFrame, expected_rows: int | None = None) -> DataFrame:
+def _materialize(df: DataFrame) -> DataFrame:
     """Write one round's result below the checkpoint folder and read it back.
 
     This cuts the lineage like a checkpoint and also resets Spark's size
     estimate to the real file size; a checkpoint keeps the estimate of the
     plan that built it, which for repeated self-joins grows each round.
-    With ``expected_rows`` the last stage runs in one task per million rows,
-    so a small station table does not pay for many tiny tasks and files.
     """
-    if expected_rows is not None:
-        df = df.coalesce(max(1, -(-expected_rows // ROWS_PER_PARTITION)))
     path = scratch_path(df.sparkSession, "graph-round")
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
@@ -75,12 +68,11 @@ def walks(stations: DataFrame, links=LINKS) -> DataFrame:
     has ended or repeated by then and has nothing left to add; the loop stops
     when no walk has one.
     """
-    reach = _materialize(link_edges(stations, links).select("link", "src", "dst", F.lit(1).alias("hops"), "miles"),
-                         stations.count() * len(links))
+    reach = _materialize(link_edges(stations, links).select("link", "src", "dst", F.lit(1).alias("hops"), "miles"))
     known = reach.count()
     span = 1
     while known and not reach.where(F.col("hops") == span).isEmpty():
-        reach = _materialize(_double(reach, span), 2 * known)
+        reach = _materialize(_double(reach, span))
         known, span = reach.count(), span * 2
     return reach
 
@@ -209,7 +201,7 @@ def route_travel_time(requests: DataFrame, stations: DataFrame, buckets: DataFra
     return g.select("request_id", "stations", F.when(F.col("_missing") == 0, F.col("_minutes")).alias("minutes"))
 
 
-def chain_components(stations: DataFrame, max_rounds: int = 64) -> DataFrame:
+def chain_components(stations: DataFrame) -> DataFrame:
     """Connected pieces of the undirected link graph, labelled by their smallest station id.
 
     Label propagation with root hooking and pointer jumping: each round,
@@ -225,11 +217,9 @@ def chain_components(stations: DataFrame, max_rounds: int = 64) -> DataFrame:
         e = stations.select(F.col("stationid").alias("a"), F.col(link).alias("b")).where(F.col("b") != 0)
         half.append(e.join(ids.withColumnRenamed("stationid", "b"), "b", "left_semi"))
     edges = half[0].unionByName(half[1])
-    n = stations.count()
-    edges = _materialize(edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(),
-                         4 * n)
-    labels = _materialize(ids.select(F.col("stationid").alias("v"), F.col("stationid").alias("label")), n)
-    for _ in range(max_rounds):
+    edges = _materialize(edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
+    labels = _materialize(ids.select(F.col("stationid").alias("v"), F.col("stationid").alias("label")))
+    while True:
         la = labels.select(F.col("v").alias("a"), F.col("label").alias("la"))
         lb = labels.select(F.col("v").alias("b"), F.col("label").alias("lb"))
         e = edges.join(la, "a").join(lb, "b").where(F.col("la") < F.col("lb"))
@@ -240,7 +230,7 @@ def chain_components(stations: DataFrame, max_rounds: int = 64) -> DataFrame:
         jumped = m.alias("x").join(m.alias("y"), F.col("x.label") == F.col("y.v"), "left").select(
             F.col("x.v").alias("v"),
             F.least(F.col("x.label"), F.coalesce(F.col("y.label"), F.col("x.label"))).alias("label"))
-        jumped = _materialize(jumped, n)
+        jumped = _materialize(jumped)
         changed = jumped.alias("n").join(labels.alias("o"), "v").where(F.col("n.label") != F.col("o.label"))
         labels = jumped
         if changed.isEmpty():

@@ -29,8 +29,9 @@ def moving_average_speed(buckets: DataFrame, stations: DataFrame, window_minutes
     b = known_station_buckets(buckets, stations).select(
         "stationid", "startdate", "total_volume", "total_speed",
         F.unix_micros("startdate").alias("_t"))
-    b = b.withColumn("_day", F.floor(F.col("_t") / F.lit(MICROS_PER_DAY)))
-    context = b.where(F.pmod(F.col("_t"), F.lit(MICROS_PER_DAY)) >= F.lit(MICROS_PER_DAY - span)).withColumn(
+    block = max(MICROS_PER_DAY, span)  # each block of time sees the end of the one before it
+    b = b.withColumn("_day", F.floor(F.col("_t") / F.lit(block)))
+    context = b.where(F.pmod(F.col("_t"), F.lit(block)) >= F.lit(block - span)).withColumn(
         "_day", F.col("_day") + 1).withColumn("_ctx", F.lit(True))
     rows = b.withColumn("_ctx", F.lit(False)).unionByName(context)
     w = Window.partitionBy("stationid", "_day").orderBy("_t").rangeBetween(-(span - 1), 0)

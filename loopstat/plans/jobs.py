@@ -8,10 +8,11 @@ by ``bucket_rollup`` inside the same plan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loopstat.operators import approx, directory, edits, forecast, graph, quality, rollup, series, travel, volume
 from loopstat import schemas
-from loopstat.functions.timecols import day_bounds
+from loopstat.functions.timecols import LOCAL_TZ, day_bounds, to_instant
 from loopstat.plans import menu, refresh
 from loopstat.session import scratch_path
 from loopstat.sources import files
@@ -20,12 +21,23 @@ from loopstat.sources.tables import Inputs
 # Instant up to which milepost edits count in the as-of station table.
 AS_OF_DEFAULT = "2026-10-15T00:00:00+00:00"
 
+# The local day of the one-day questions.
+DAY = "2026-09-17"
+
 # Arrival cutoffs (received_at) that split the readings into merge batches.
 MERGE_CUTOFFS = ["2026-10-01T00:00:00+00:00", "2026-10-20T00:00:00+00:00", "2026-11-05T00:00:00+00:00"]
 
 
-def _buckets(t: Inputs) -> DataFrame:
-    return rollup.bucket_rollup(t.readings, t.detectors)
+def _buckets(t: Inputs, lo=None, hi=None) -> DataFrame:
+    """Buckets of all readings, or of those from ``lo`` to ``hi`` (local wall times or instants).
+
+    The bounds reach the scan, and every bucket that lies within them is whole.
+    """
+    readings = t.readings
+    if lo is not None:
+        readings = readings.where((F.col("starttime") >= F.lit(to_instant(lo, LOCAL_TZ)))
+                                  & (F.col("starttime") < F.lit(to_instant(hi, LOCAL_TZ))))
+    return rollup.bucket_rollup(readings, t.detectors)
 
 
 def bucket_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -54,12 +66,12 @@ def station_daily_volume(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def station_range_volume(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Inputs(spark, base_dir)
-    return volume.station_range_volume(_buckets(t), t.stations)
+    return volume.station_range_volume(_buckets(t, *volume.DEFAULT_RANGE), t.stations)
 
 
 def reference_day_volume(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Inputs(spark, base_dir)
-    return volume.reference_day_volume(_buckets(t), t.stations)
+    return volume.reference_day_volume(_buckets(t, *day_bounds(DAY)), t.stations, DAY)
 
 
 def station_travel_times(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -69,7 +81,7 @@ def station_travel_times(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def first_travel_times(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Inputs(spark, base_dir)
-    return travel.first_travel_times(_buckets(t), t.stations)
+    return travel.first_travel_times(_buckets(t, *day_bounds(DAY)), t.stations, DAY)
 
 
 def corridor_peak_travel_time(spark: SparkSession, base_dir: str) -> DataFrame:

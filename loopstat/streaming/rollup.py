@@ -20,13 +20,12 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from loopstat import schemas
-from loopstat.functions.timecols import LOCAL_TZ, MICROS_PER_SECOND, bucket_start, local_date, seconds_between
+from loopstat.functions.timecols import LOCAL_TZ, MICROS_PER_DAY, MICROS_PER_SECOND, bucket_start, local_date, seconds_between
 from loopstat.session import scratch_path
 from loopstat.sources import partitions
 
 LATENESS_SECONDS = 3600
 BUCKET_SECONDS = 300
-DEDUP_HORIZON = "3 days"
 
 
 def with_lateness(stream: DataFrame, lateness_seconds: int = LATENESS_SECONDS) -> DataFrame:
@@ -86,22 +85,40 @@ def sliding_volume(stream: DataFrame, detectors: DataFrame, length_seconds: int
                       F.col("window.end").alias("window_end"), "volume")
 
 
-def first_versions(stream: DataFrame, horizon: str = DEDUP_HORIZON) -> DataFrame:
-    """One reading per detector and instant: the first received (ties to larger values).
-
-    A key's state is kept until the watermark passes ``starttime + horizon``;
-    a repeat or re-send arriving later than that is dropped by the watermark,
-    which is the wanted outcome for any key already seen.
-    """
-    s = stream.where(F.col("starttime").isNotNull())
+def first_received(readings: DataFrame) -> DataFrame:
+    """One reading per detector and instant: the first received (ties to larger values)."""
     order = F.struct((-F.unix_micros("received_at")).alias("first"), "volume", "speed", "occupancy", "status",
                      "dqflags")
     payload = F.struct("volume", "speed", "occupancy", "status", "dqflags", "received_at")
-    agg = s.withWatermark("starttime", horizon).groupBy("detectorid", "starttime").agg(
+    agg = readings.where(F.col("starttime").isNotNull()).groupBy("detectorid", "starttime").agg(
         F.max_by(payload, order).alias("r"))
     return agg.select("detectorid", "starttime", *[F.col(f"r.{c}").alias(c) for c in schemas.READINGS.fieldNames()[2:]])
 
 
+CLEAN_READINGS = T.StructType([*schemas.READINGS.fields, T.StructField("reading_date", T.DateType())])
+
+
+def start_first_versions(stream: DataFrame, root: str, checkpoint: str) -> StreamingQuery:
+    """Keep the first version of every reading in a table at ``root``, split by UTC date.
+
+    Each batch is compared with the stored readings of the dates it touches,
+    so a repeat is recognised and a new reading kept however late it comes,
+    and the query holds no state.
+    """
+    add = upsert_batch(root, ["detectorid", "starttime"], "reading_date", keep_stored=True)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        day = F.date_from_unix_date(F.floor(F.unix_micros("starttime") / F.lit(MICROS_PER_DAY)).cast("int"))
+        add(first_received(batch).withColumn("reading_date", day), batch_id)
+
+    return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply).start()
+
+
+def clean_readings(spark: SparkSession, root: str) -> DataFrame:
+    """The readings kept by ``start_first_versions``."""
+    return partitions.read(spark, root, CLEAN_READINGS).select(*schemas.READINGS.fieldNames())
+
+
 def start_append(df: DataFrame, path: str, checkpoint: str, name: str | None = None) -> StreamingQuery:
     """Append a stream to a Parquet table; the sink's log and the checkpoint make it exactly-once."""
     w = df.writeStream.outputMode("append").format("parquet").option("checkpointLocation", checkpoint)
@@ -166,25 +183,34 @@ def station_day_updates(stream: DataFrame, detectors: DataFrame, stations: DataF
         F.sum("volume").cast("long").alias("volume"))
 
 
-def upsert_batch(root: str, keys: list[str], date_col: str):
+def upsert_batch(root: str, keys: list[str], date_col: str, keep_stored: bool = False):
     """A ``foreachBatch`` function that upserts each batch's rows by ``keys`` into a date-partitioned table.
 
     Only the dates a batch touches are rewritten, each as its stored rows
-    with the batch's keys replaced. Each batch commits under its batch id; a
-    batch already committed (a replay after a restart) is skipped.
+    with the batch's keys replaced; with ``keep_stored`` the stored rows win
+    and only new keys are added. Each batch commits under the id of its stream
+    and its own; a batch already committed (a replay after a restart) is skipped.
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        run_id = f"batch-{batch_id}"
+        stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        run_id = f"{stream_id}-batch-{batch_id}"
         if partitions.is_applied(spark, root, run_id):
             return
-        touched = [r[0] for r in batch.select(date_col).distinct().collect()]
-        if not touched:
-            return
-        current = partitions.read(spark, root, batch.schema, min(touched), max(touched)).where(
-            F.col(date_col).isin(touched))
-        new = current.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
-        partitions.write_dates(new, root, date_col, run_id=run_id)
+        batch = batch.persist()
+        try:
+            touched = [r[0] for r in batch.select(date_col).distinct().collect()]
+            if not touched:
+                return
+            current = partitions.read(spark, root, batch.schema, min(touched), max(touched)).where(
+                F.col(date_col).isin(touched))
+            if keep_stored:
+                new = current.unionByName(batch.join(current.select(*keys), keys, "left_anti"))
+            else:
+                new = current.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
+            partitions.write_dates(new, root, date_col, run_id=run_id)
+        finally:
+            batch.unpersist()
     return apply
 
 

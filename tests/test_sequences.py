@@ -72,3 +72,24 @@ def test_congestion_episode_across_midnight(spark):
     got = sorted((r["buckets"], r["volume"], r["min_speed"])
                  for r in series.congestion_episodes(buckets, stations).collect())
     assert got == [(1, 10, 10.0), (8, 80, 20.0)]
+
+
+def test_a_new_reading_counts_however_late_and_a_repeat_never_does(spark, scratch):
+    import datetime as dt
+
+    from loopstat import schemas
+    from loopstat.streaming import rollup
+    t0 = dt.datetime(2026, 10, 1, 12, tzinfo=dt.timezone.utc)
+
+    def row(detector, days, volume, received):
+        return (detector, t0 + dt.timedelta(days=days), volume, 50.0, 1, 0, 0, t0 + dt.timedelta(days=received))
+
+    batches = [[row(1, 0, 5, 0), row(1, 9, 6, 9)], [row(1, 0, 7, 10), row(2, 1, 8, 10)]]  # both of the second are late
+    for k, rows in enumerate(batches):
+        spark.createDataFrame(rows, schemas.READINGS).coalesce(1).write.mode("append").parquet(f"{scratch}/feed")
+        query = rollup.start_first_versions(spark.readStream.schema(schemas.READINGS).parquet(f"{scratch}/feed"),
+                                            f"{scratch}/clean", f"{scratch}/checkpoint")
+        query.processAllAvailable()
+        query.stop()
+    kept = sorted((r.detectorid, r.volume) for r in rollup.clean_readings(spark, f"{scratch}/clean").collect())
+    assert kept == [(1, 5), (1, 6), (2, 8)]
