@@ -20,7 +20,9 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Distinct words one worker process remembers before it starts afresh (about 150 bytes each).
-MAX_WORDS = 600_000
+MAX_WORDS = 500_000
+#: The same for word pieces and other parts of texts, which seldom come back.
+MAX_PIECES = 50_000
 
 #: A place before a space or line feed that follows a character no definition of white space includes.
 _WORD_GAP = re.compile(r"(?<=[^\s\x1c-\x1f\x85\xa0])(?=[ \n])")
@@ -77,8 +79,8 @@ class WordEncoder:
         """The ids of each text as bytes, four per id."""
         if not self.by_word:
             return self._encode(texts)
-        for memory in (self.heads, self.words, self.parts, self.pieces):
-            if len(memory) > MAX_WORDS:
+        for memory, most in ((self.words, MAX_WORDS), (self.heads, MAX_PIECES), (self.parts, MAX_PIECES), (self.pieces, MAX_PIECES)):
+            if len(memory) > most:
                 memory.clear()
         split = [t.replace("\n", " \n").split(" ") for t in texts]
         self._learn(self.heads, (s[0] for s in split))
