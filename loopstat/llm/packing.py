@@ -22,14 +22,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loopstat.llm.tables import schema, written
-from loopstat.llm.tokens import in_bites, word_encoder
+from loopstat.llm.tokens import encoded, word_encoder
 
 PIECES = schema("doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long, is_open boolean")
 MERGES = schema("bin long, sequence_id long, shift long, fill long, is_open boolean")
 #: A bin with at most this share of room is finished early.
 SLACK = 0.005
 #: Remaining pieces a task holds before it packs them.
-BUFFER_TOKENS = 4_000_000
+BUFFER_TOKENS = 2_000_000
 #: Open bins that one task of a merge round takes.
 BINS_PER_TASK = 100_000
 
@@ -92,15 +92,15 @@ def _pack_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) ->
             return rows
 
         for batch in batches:
-            ids, texts = batch.column(0).to_pylist(), [t or "" for t in batch.column(1).to_pylist()]
-            for first, bite in in_bites(texts):
-                full, size = [], 0
-                for i, encoded in enumerate(encoder.encode(bite), first):
-                    encoded += end
-                    n, start = len(encoded) // 4, 0
+            ids = batch.column(0).to_pylist()
+            for first, bite in encoded(batch.column(1), encoder):
+                full = []
+                for i, tokens in enumerate(bite, first):
+                    tokens += end
+                    n, start = len(tokens) // 4, 0
                     for piece in range(-(-n // capacity)):
                         stop = start + ((n - start) % capacity or capacity)  # the shorter piece comes first
-                        part = (ids[i], piece, start, stop - start, encoded[4 * start:4 * stop])
+                        part = (ids[i], piece, start, stop - start, tokens[4 * start:4 * stop])
                         if stop - start == capacity:
                             full.append((*part, next_id, 0, False))
                             next_id += 1

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from loopstat.llm import elias_fano, files
 from loopstat.llm.tables import schema, task_each, written
-from loopstat.llm.tokens import in_bites, word_encoder
+from loopstat.llm.tokens import encoded, word_encoder
 from loopstat.session import scratch_path
 
 TRAILER = struct.Struct("<4sBqqq")
@@ -77,12 +77,12 @@ def write_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int = 0, d
         end = end_id.to_bytes(4, "little")
         writer, done = None, []
         for batch in batches:
-            ids, texts = batch.column(0).to_pylist(), [t or "" for t in batch.column(1).to_pylist()]
-            for start, bite in in_bites(texts):
-                for i, encoded in enumerate(encoder.encode(bite), start):
+            ids = batch.column(0).to_pylist()
+            for start, bite in encoded(batch.column(1), encoder):
+                for i, tokens in enumerate(bite, start):
                     if writer is None:
                         writer = _Writer(folder, TaskContext.get().partitionId(), len(done), width)
-                    writer.add(ids[i], encoded + end)
+                    writer.add(ids[i], tokens + end)
                     if writer.size >= MAX_FILE_TOKENS:
                         done.append(writer.close())
                         writer = None

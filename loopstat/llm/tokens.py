@@ -14,13 +14,16 @@ import itertools
 import json
 import os
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
+from loopstat.llm.words import bites
+
 #: Distinct words one worker process remembers before it starts afresh (about 150 bytes each).
-MAX_WORDS = 500_000
+MAX_WORDS = 300_000
 #: The same for word pieces and other parts of texts, which seldom come back.
 MAX_PIECES = 50_000
 
@@ -115,13 +118,10 @@ def word_encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
-def in_bites(texts: list[str], limit: int = 2_000_000) -> Iterable[tuple[int, list[str]]]:
-    """Consecutive runs of texts with at most ``limit`` characters (or one text), with the index of their first."""
-    start = size = 0
-    for i, t in enumerate(texts):
-        if i > start and size + len(t) > limit:
-            yield start, texts[start:i]
-            start, size = i, 0
-        size += len(t)
-    if start < len(texts):
-        yield start, texts[start:]
+def encoded(texts: pa.Array, encoder: WordEncoder) -> Iterator[tuple[int, list[bytes]]]:
+    """The ids of a column's texts, some at a time, with the row of the first; a null text is empty."""
+    pa.default_memory_pool().release_unused()  # left over from other tasks of this worker
+    row = 0
+    for bite in bites(texts, 1 << 20):
+        yield row, encoder.encode([t or "" for t in bite.to_pylist()])
+        row += len(bite)
