@@ -3,8 +3,8 @@
 Each step publishes its table as a new version tagged with the run id, so a
 rerun of the same run skips the steps already committed and redoes only the
 unfinished ones. Readers keep seeing the previous version until a step's
-commit lands. The run fails if the published buckets do not hold exactly the
-vehicles of the raw readings.
+commit lands. The run fails, and the earlier buckets stay current, if the new
+buckets do not hold exactly the vehicles of the raw readings.
 """
 
 from __future__ import annotations
@@ -30,6 +30,12 @@ def _step(spark: SparkSession, root: str, run_id: str, build, partition_by=None,
         store.publish(build(), root, partition_by=partition_by, run_id=run_id, fmt=fmt, options=options)
 
 
+def _check_vehicles(readings: DataFrame, buckets: DataFrame) -> None:
+    bad = volume.volume_conservation_check(readings, buckets).where(F.col("difference") != 0).first()
+    if bad is not None:
+        raise ConservationError(f"bucket volumes differ from raw readings: {bad.asDict()}")
+
+
 def nightly_refresh(spark: SparkSession, inputs_dir: str, out_root: str, run_date: str) -> DataFrame:
     """Rebuild and publish the derived tables; one row per published table with its row count."""
     t = Inputs(spark, inputs_dir)
@@ -39,7 +45,8 @@ def nightly_refresh(spark: SparkSession, inputs_dir: str, out_root: str, run_dat
     _step(spark, roots["clean_readings"], run, lambda: quality.clean_readings(t.readings, t.detectors))
     _step(spark, roots["deduplicated_readings"], run, lambda: quality.latest_reading_dedup(t.readings))
     if not partitions.is_applied(spark, roots["buckets"], run):
-        files.publish_buckets(rollup.bucket_rollup(t.readings, t.detectors), roots["buckets"], run_id=run)
+        files.publish_buckets(rollup.bucket_rollup(t.readings, t.detectors), roots["buckets"], run_id=run,
+                              check=lambda new: _check_vehicles(t.readings, new))
     _step(spark, roots["station_directory"], run, lambda: directory.station_directory(t.highways, t.stations))
     _step(spark, roots["station_directory_csv"], run, lambda: store.read_latest(spark, roots["station_directory"]),
           fmt="csv", options=files.EXPORT_OPTIONS)
@@ -47,12 +54,7 @@ def nightly_refresh(spark: SparkSession, inputs_dir: str, out_root: str, run_dat
     _step(spark, roots["stations"], run, lambda: edits.apply_milepost_edits(t.stations, t.edits))
     _step(spark, roots["rejected_edits"], run, lambda: edits.rejected_edits(t.stations, t.edits))
 
-    published = files.read_buckets(spark, roots["buckets"])
-    bad = volume.volume_conservation_check(t.readings, published).where(F.col("difference") != 0).limit(1)
-    if not bad.isEmpty():
-        raise ConservationError(f"bucket volumes differ from raw readings: {bad.first().asDict()}")
-
-    rows = [("buckets", published.count())]
+    rows = [("buckets", files.read_buckets(spark, roots["buckets"]).count())]
     for name in ("quarantined_readings", "station_directory", "stations", "rejected_edits"):
         rows.append((name, int(store.committed_run(spark, roots[name], run)["rows"])))
     return spark.createDataFrame(rows, "table_name string, rows bigint")

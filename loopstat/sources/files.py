@@ -9,13 +9,16 @@ an instant reads back the same whatever the reader's zone.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loopstat import schemas
 from loopstat.functions.timecols import to_instant
-from loopstat.operators.rollup import aggregate_buckets, with_bucket_date
+from loopstat.operators.rollup import aggregate_buckets, station_readings, with_bucket_date
 from loopstat.sources import partitions
 
 OFFSET_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ssx"
@@ -33,25 +36,28 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType, timesta
                    quarantine_path: str | None = None, multi_line: bool = False) -> DataFrame:
     """Read header CSV files into ``schema``, binding columns by header name.
 
-    Empty fields become null. A line with a non-empty field that does not
-    parse as its declared type is left out and, when ``quarantine_path`` is
-    given, written there as text with the failing column names.
+    Empty fields become null. A line with too few or too many fields, or with
+    a non-empty field that does not parse as its declared type, is left out
+    and, when ``quarantine_path`` is given, written there as text with the
+    failing column names (``line`` for a wrong number of fields, with the
+    line itself in ``raw_line``). All files of a folder must have the same
+    header; the read fails when one differs, so no value lands in another column.
     """
     header = spark.read.option("header", True).option("inferSchema", False).csv(path).columns
     missing = [f.name for f in schema.fields if f.name not in header]
     if missing:
         raise ValueError(f"CSV header lacks columns {missing}")
-    text = T.StructType([T.StructField(c, T.StringType()) for c in header])
-    raw = (spark.read.schema(text).option("header", True).option("mode", "PERMISSIVE")
-           .option("multiLine", multi_line).csv(path))
+    text = T.StructType([T.StructField(c, T.StringType()) for c in [*header, "_line"]])
+    raw = (spark.read.schema(text).option("header", True).option("enforceSchema", False).option("mode", "PERMISSIVE")
+           .option("columnNameOfCorruptRecord", "_line").option("multiLine", multi_line).csv(path))
     typed = {f.name: _typed(f.name, f.dataType, timestamp_format) for f in schema.fields}
     failed = [F.when(F.col(f"`{n}`").isNotNull() & (F.trim(F.col(f"`{n}`")) != "") & expr.isNull(), F.lit(n))
               for n, expr in typed.items()]
-    checked = raw.withColumn("_failed", F.concat_ws(",", *failed))
+    checked = raw.withColumn("_failed", F.when(F.col("_line").isNotNull(), "line").otherwise(F.concat_ws(",", *failed)))
     if quarantine_path:
         bad = checked.where(F.col("_failed") != "")
-        bad.select(*[F.col(f"`{c}`") for c in header], F.col("_failed").alias("failed_columns")).write.mode(
-            "errorifexists").option("header", True).csv(quarantine_path)
+        bad.select(*[F.col(f"`{c}`") for c in header], F.col("_failed").alias("failed_columns"),
+                   F.col("_line").alias("raw_line")).write.mode("errorifexists").option("header", True).csv(quarantine_path)
     good = checked.where(F.col("_failed") == "")
     return good.select(*[typed[f.name].alias(f.name) for f in schema.fields])
 
@@ -95,9 +101,15 @@ def read_exported_csv(spark: SparkSession, path: str, schema: T.StructType) -> D
 STORED_BUCKETS = T.StructType(schemas.BUCKETS.fields + [T.StructField("bucket_date", T.DateType())])
 
 
-def publish_buckets(buckets: DataFrame, root: str, run_id: str | None = None) -> str:
-    """Store buckets by the UTC date of ``startdate``; the dates written replace their earlier versions."""
-    return partitions.write_dates(with_bucket_date(buckets), root, "bucket_date", run_id)
+def publish_buckets(buckets: DataFrame, root: str, run_id: str | None = None,
+                    check: Callable[[DataFrame], None] | None = None) -> str:
+    """Store a full rebuild of the buckets by the UTC date of ``startdate``, replacing the whole stored table.
+
+    Dates that no longer have buckets become empty. ``check`` gets the written
+    buckets before they become current; if it raises, the earlier table stays.
+    """
+    return partitions.write_dates(with_bucket_date(buckets), root, "bucket_date", run_id,
+                                  clear=partitions.dates(buckets.sparkSession, root), check=check)
 
 
 def read_bucket_range(spark: SparkSession, root: str, lo, hi) -> DataFrame:
@@ -130,51 +142,45 @@ def merge_buckets(current: DataFrame, delta: DataFrame) -> DataFrame:
                          F.col("low_speed_volume").cast("long").alias("low_speed_volume"))
 
 
-def arrival_batches(cutoffs) -> list[tuple[str, object, object]]:
-    """``(batch_id, lo, hi)`` arrival windows on ``received_at`` for sorted cutoffs c1 < c2 < ..."""
-    cs = [to_instant(c, "UTC") for c in cutoffs]
-    bounds = [None, *cs, None]
-    out = []
-    for i in range(len(bounds) - 1):
-        lo, hi = bounds[i], bounds[i + 1]
-        out.append((f"batch-{i:04d}-{lo.isoformat() if lo else 'start'}-{hi.isoformat() if hi else 'end'}", lo, hi))
-    return out
+_REACHED = "received-before-"
 
 
-def incremental_bucket_merge(readings: DataFrame, detectors: DataFrame, root: str, cutoffs,
-                             max_batches: int | None = None) -> DataFrame:
-    """Build the stored bucket table batch by batch of arrival time, upserting each batch.
+def merged_until(spark: SparkSession, root: str) -> dt.datetime | None:
+    """The arrival time before which all readings are merged into the stored buckets, or None at first."""
+    # run ids hold UTC times of one fixed width, so the greatest text is the latest time
+    last = (partitions.log(spark, root).where(F.col("run_id").startswith(_REACHED))
+            .agg(F.max("run_id")).first()[0])
+    return dt.datetime.fromisoformat(last.removeprefix(_REACHED)) if last else None
 
-    A batch's buckets are merged with the stored rows of the UTC dates they
-    touch, and only those dates are rewritten. Each batch commits under its
-    batch id; a rerun skips committed batches and resumes at the first one
-    that is not. ``max_batches`` stops after that many new batches. The
-    final table equals the rollup of all readings whatever the cutoffs.
+
+def incremental_bucket_merge(readings: DataFrame, detectors: DataFrame, root: str, cutoffs) -> DataFrame:
+    """Bring the stored bucket table up to date with the readings that arrived since the last run.
+
+    ``cutoffs`` on ``received_at`` split the new arrivals into batches. A
+    batch's buckets are merged with the stored rows of the UTC dates they
+    touch, and only those dates are rewritten. The commit of a batch also
+    records the arrival time it reached, where the next batch or run goes on:
+    a rerun adds nothing twice, a stopped run resumes at its first unmerged
+    batch, and other cutoffs give the same table, which equals the rollup of
+    all readings. Readings without an arrival time belong to the first batch.
     """
-    from loopstat.operators.rollup import station_readings
     spark = readings.sparkSession
-    batches = arrival_batches(cutoffs)
-    done = partitions.applied_runs(spark, root, [b[0] for b in batches])
-    applied = 0
-    for batch_id, lo, hi in batches:
-        if batch_id in done:
-            continue
-        if max_batches is not None and applied >= max_batches:
-            break
-        applied += 1
-        r = readings
-        if lo is not None:
-            r = r.where(F.col("received_at") >= F.lit(lo))
-        if hi is not None:
-            r = r.where(F.col("received_at") < F.lit(hi))
-        delta = with_bucket_date(aggregate_buckets(station_readings(r, detectors)))
-        path = partitions.write_dates(delta, f"{root.rstrip('/')}/_delta/{batch_id}", "bucket_date")
+    reached = merged_until(spark, root)
+    newest = readings.agg(F.max(F.unix_micros("received_at"))).first()[0]
+    end = dt.datetime.fromtimestamp(0, dt.timezone.utc) + dt.timedelta(microseconds=(newest or 0) + 1)
+    inner = {c for c in (to_instant(c, "UTC") for c in cutoffs) if c < end}
+    for hi in sorted(c for c in inner | {end} if reached is None or c > reached):
+        new = F.col("received_at") < F.lit(hi)
+        new = new | F.col("received_at").isNull() if reached is None else new & (F.col("received_at") >= F.lit(reached))
+        run_id = _REACHED + hi.astimezone(dt.timezone.utc).isoformat(timespec="microseconds")
+        delta = with_bucket_date(aggregate_buckets(station_readings(readings.where(new), detectors)))
+        path = partitions.write_dates(delta, f"{root.rstrip('/')}/_delta/{run_id.replace(':', '')}", "bucket_date")
         delta = spark.read.schema(STORED_BUCKETS).parquet(path)
         dates = [x[0] for x in delta.select("bucket_date").distinct().collect()]
-        if not dates:
+        if not dates:  # nothing to commit: the next batch starts where this one did
             continue
         current = partitions.read(spark, root, STORED_BUCKETS, min(dates), max(dates)).where(
             F.col("bucket_date").isin(dates))
-        merged = with_bucket_date(merge_buckets(current, delta))
-        partitions.write_dates(merged, root, "bucket_date", run_id=batch_id)
+        partitions.write_dates(with_bucket_date(merge_buckets(current, delta)), root, "bucket_date", run_id=run_id)
+        reached = hi
     return read_buckets(spark, root)

@@ -13,6 +13,7 @@ opens only the folders of the dates it can hold.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,16 +66,24 @@ def is_applied(spark: SparkSession, root: str, run_id: str) -> bool:
 
 
 def write_dates(df: DataFrame, root: str, date_col: str, run_id: str | None = None,
-                clear: list[dt.date] | None = None) -> str:
+                clear: list[dt.date] | None = None, check: Callable[[DataFrame], None] | None = None) -> str:
     """Write the dates present in ``df`` as a new version; those dates replace their earlier folders.
 
     Dates in ``clear`` that ``df`` has no rows for become empty in the new version.
+    ``check`` gets the written rows before they are committed; if it raises,
+    the table stays as it was. Rows are brought together by date first, so a
+    date has few files however many tasks ``df`` has; a very large date is
+    still written by several tasks.
     """
     spark = df.sparkSession
     version = new_version_id()
     path = f"{root.rstrip('/')}/data/{version}"
-    df.withColumn(DIR_COLUMN, F.col(date_col)).write.mode("errorifexists").partitionBy(DIR_COLUMN).parquet(path)
-    dates = [r[0] for r in spark.read.parquet(path).select(date_col).distinct().collect()]
+    (df.hint("rebalance", F.col(date_col)).withColumn(DIR_COLUMN, F.col(date_col))
+     .write.mode("errorifexists").partitionBy(DIR_COLUMN).parquet(path))
+    new = spark.read.schema(df.schema).parquet(path)
+    if check is not None:
+        check(new)
+    dates = [r[0] for r in new.select(date_col).distinct().collect()]
     now = dt.datetime.now(dt.timezone.utc)
     rows = [(version, d, f"{path}/{DIR_COLUMN}={d.isoformat()}", run_id, now) for d in dates]
     rows += [(version, d, None, run_id, now) for d in (clear or []) if d not in set(dates)]

@@ -66,20 +66,71 @@ def test_publish_keeps_versions_and_hides_uncommitted(spark, t, scratch):
     assert store.latest(spark, root)["path"] == second
 
 
-def test_incremental_merge_equals_rollup_and_resumes(spark, t, scratch):
+def test_incremental_merge_resumes_after_a_stop(spark, t, scratch, monkeypatch):
     root = f"{scratch}/merged"
     cutoffs = ["2026-10-01T00:00:00+00:00", "2026-10-20T00:00:00+00:00"]
-    full = rollup.bucket_rollup(t.readings, t.detectors)
-    files.incremental_bucket_merge(t.readings, t.detectors, root, cutoffs, max_batches=1)
-    runs_before = partitions.applied_runs(spark, root)
-    assert len(runs_before) == 1
+    write, commits = partitions.write_dates, []
+
+    def stops_at_second(df, to, *args, **kwargs):
+        if to == root:
+            commits.append(to)
+            if len(commits) == 2:
+                raise RuntimeError("stopped")
+        return write(df, to, *args, **kwargs)
+
+    monkeypatch.setattr(partitions, "write_dates", stops_at_second)
+    with pytest.raises(RuntimeError, match="stopped"):
+        files.incremental_bucket_merge(t.readings, t.detectors, root, cutoffs)
+    assert len(partitions.applied_runs(spark, root)) == 1
     merged = files.incremental_bucket_merge(t.readings, t.detectors, root, cutoffs)
-    runs_after = partitions.applied_runs(spark, root)
-    assert runs_before <= runs_after and len(runs_after) == 3
-    again = files.incremental_bucket_merge(t.readings, t.detectors, root, cutoffs)
-    assert partitions.applied_runs(spark, root) == runs_after
-    _same(again, full)
-    assert merged.count() == full.count()
+    _same(merged, rollup.bucket_rollup(t.readings, t.detectors))
+    assert len(partitions.applied_runs(spark, root)) == 3
+
+
+def test_incremental_merge_adds_arrivals_once_whatever_the_cutoffs(spark, t, scratch):
+    root = f"{scratch}/merged"
+    early = t.readings.where("received_at < timestamp'2026-10-25 00:00:00Z' OR received_at IS NULL")
+    files.incremental_bucket_merge(early, t.detectors, root, ["2026-10-01T00:00:00+00:00"])
+    full = rollup.bucket_rollup(t.readings, t.detectors)
+    for cutoffs in (["2026-10-05T00:00:00+00:00", "2026-11-01T00:00:00+00:00"], [], ["2026-10-10T00:00:00+00:00"]):
+        _same(files.incremental_bucket_merge(t.readings, t.detectors, root, cutoffs), full)
+
+
+def test_full_republish_leaves_no_old_dates_and_a_failed_check_changes_nothing(spark, t, scratch):
+    root = f"{scratch}/buckets"
+    full = rollup.bucket_rollup(t.readings, t.detectors)
+    files.publish_buckets(full, root)
+    fewer = full.where("startdate < timestamp'2026-10-15 00:00:00Z'")
+    assert 0 < fewer.count() < full.count()
+
+    def refuse(new):
+        assert new.count() == fewer.count()
+        raise ValueError("refused")
+
+    with pytest.raises(ValueError, match="refused"):
+        files.publish_buckets(fewer, root, check=refuse)
+    _same(files.read_buckets(spark, root), full)
+    files.publish_buckets(fewer, root)
+    _same(files.read_buckets(spark, root), fewer)
+
+
+def test_csv_lines_with_a_wrong_number_of_fields_are_quarantined(spark, scratch):
+    # made-up readings: one good line, one short, one with a field too many
+    with open(f"{scratch}/a.csv", "w") as fh:
+        fh.write("detectorid,starttime,volume,speed\n7,2026-11-01 01:30:00-07,3,61.5\n8\n9,2026-11-01 01:30:00-07,3,61.5,1\n")
+    got = files.read_readings_csv(spark, f"{scratch}/a.csv", quarantine_path=f"{scratch}/quarantine")
+    assert [r["detectorid"] for r in got.collect()] == [7]
+    bad = spark.read.option("header", True).csv(f"{scratch}/quarantine").collect()
+    assert sorted((r["failed_columns"], r["raw_line"]) for r in bad) == [
+        ("line", "8"), ("line", "9,2026-11-01 01:30:00-07,3,61.5,1")]
+
+
+def test_csv_files_with_differing_headers_fail_clearly(spark, tmp_path):
+    # made-up readings in two column orders
+    (tmp_path / "a.csv").write_text("detectorid,starttime,volume,speed\n7,2026-11-01 01:30:00-07,3,61.5\n")
+    (tmp_path / "b.csv").write_text("volume,starttime,detectorid,speed\n3,2026-11-01 01:30:00-07,8,61.5\n")
+    with pytest.raises(Exception, match="(?i)header"):
+        files.read_readings_csv(spark, str(tmp_path)).collect()
 
 
 def test_dimension_csvs_read_by_header(spark, t, scratch):
