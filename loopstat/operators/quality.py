@@ -1,10 +1,10 @@
 """Data-quality jobs over the raw readings and the detector inventory.
 
-Most are single aggregates. The sequence jobs (reporting gaps, stuck runs,
-sessions) order each detector's readings in time; they work per detector and
-UTC day, so one busy detector is spread over as many tasks as it has days.
-Pieces that touch a day boundary are then joined across days in a second,
-small window over at most two pieces per detector-day.
+Most are single aggregates. Reporting gaps and sessions first sum up readings
+in time slots as wide as the gap and order only those. Stuck runs order the
+readings themselves, per detector and UTC hour, so one busy detector is spread
+over as many tasks as it has hours. Runs that touch the boundary of an hour are
+then joined across hours in a second, small window.
 """
 
 from __future__ import annotations
@@ -13,17 +13,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loopstat.functions.timecols import (
-    LOCAL_TZ, MICROS_PER_DAY, MICROS_PER_HOUR, MICROS_PER_SECOND, local_date, local_instant, seconds_between,
+    LOCAL_TZ, MICROS_PER_HOUR, MICROS_PER_SECOND, local_date, local_instant, seconds_between,
 )
 
 READING_COLUMNS = ["detectorid", "starttime", "volume", "speed", "occupancy", "status", "dqflags", "received_at"]
 MAX_VALID_SPEED = 200.0
 
 
-def day_chunk(ts) -> Column:
-    """UTC day number of an instant; the unit of work of the sequence jobs."""
-    c = F.col(ts) if isinstance(ts, str) else ts
-    return F.floor(F.unix_micros(c) / F.lit(MICROS_PER_DAY))
+def hour_chunk(ts: str) -> Column:
+    """UTC hour number of an instant; the unit of work when readings are ordered."""
+    return F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_HOUR))
 
 
 def validation_reason(known: Column) -> Column:
@@ -128,36 +127,55 @@ def detector_completeness(readings: DataFrame, detectors: DataFrame, tz: str = L
                     (F.col("slots") / F.col("expected")).alias("completeness"))
 
 
-def reporting_gaps(readings: DataFrame, detectors: DataFrame, gap_seconds: float = 3600.0) -> DataFrame:
-    """Silences longer than ``gap_seconds`` between consecutive distinct reading times.
+def reading_slots(readings: DataFrame, gap_seconds: float) -> DataFrame:
+    """Readings summed up per detector and time slot as wide as the gap: first and last time, count and vehicles.
+
+    Two readings in one slot are always less than the gap apart, so sessions
+    and silences follow from the slots alone. The sums combine before the
+    shuffle, so a very busy detector leaves no more rows than a quiet one.
+    """
+    width = max(1, int(gap_seconds * MICROS_PER_SECOND))
+    return readings.where(F.col("starttime").isNotNull()).groupBy(
+        "detectorid", F.floor(F.unix_micros("starttime") / F.lit(width)).alias("_slot")).agg(
+        F.min("starttime").alias("session_start"), F.max("starttime").alias("session_end"),
+        F.count(F.lit(1)).alias("readings"),
+        F.sum(F.coalesce("volume", F.lit(0).cast("long"))).alias("vehicles")).drop("_slot")
+
+
+def merge_sessions(pieces: DataFrame, gap_seconds: float) -> DataFrame:
+    """Merge session pieces that lie within ``gap_seconds`` of each other.
 
-    Repeated times are 0 seconds apart and never form a gap, so no distinct
-    step is needed. Gaps inside a UTC day come from a window per detector-day;
-    gaps that cross midnight from one per-detector window over daily first and
-    last times.
+    Pieces are ordered by start per detector; a new session starts where a
+    piece begins more than the gap after every earlier piece has ended.
     """
-    t = readings.where(F.col("starttime").isNotNull()).join(
-        detectors.select("detectorid"), "detectorid", "left_semi").select(
-        "detectorid", "starttime", day_chunk("starttime").alias("_day"))
-    w = Window.partitionBy("detectorid", "_day").orderBy("starttime")
-    inner = t.withColumn("gap_start", F.lag("starttime").over(w)).where(
-        F.col("gap_start").isNotNull()).select("detectorid", "gap_start", F.col("starttime").alias("gap_end"))
-    days = t.groupBy("detectorid", "_day").agg(F.min("starttime").alias("_first"), F.max("starttime").alias("_last"))
-    dw = Window.partitionBy("detectorid").orderBy("_day")
-    across = days.withColumn("gap_start", F.lag("_last").over(dw)).where(F.col("gap_start").isNotNull()).select(
-        "detectorid", "gap_start", F.col("_first").alias("gap_end"))
-    gaps = inner.unionByName(across)
+    w = Window.partitionBy("detectorid").orderBy("session_start", "session_end")
+    reach = F.max(F.unix_micros("session_end")).over(w.rowsBetween(Window.unboundedPreceding, -1))
+    gap = F.lit(int(gap_seconds * MICROS_PER_SECOND))
+    new = F.coalesce(F.unix_micros("session_start") - reach > gap, F.lit(True))
+    flagged = pieces.withColumn("_sid", F.sum(new.cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    merged = flagged.groupBy("detectorid", "_sid").agg(
+        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+        F.sum("readings").cast("long").alias("readings"), F.sum("vehicles").cast("long").alias("vehicles"))
+    return merged.drop("_sid")
+
+
+def reporting_gaps(readings: DataFrame, detectors: DataFrame, gap_seconds: float = 3600.0) -> DataFrame:
+    """Silences longer than ``gap_seconds`` between consecutive distinct reading times."""
+    known = readings.join(detectors.select("detectorid"), "detectorid", "left_semi")
+    w = Window.partitionBy("detectorid").orderBy("session_start")
+    gaps = reading_slots(known, gap_seconds).select(
+        "detectorid", F.lag("session_end").over(w).alias("gap_start"), F.col("session_start").alias("gap_end"))
     secs = seconds_between("gap_end", "gap_start")
     return gaps.where(secs > F.lit(float(gap_seconds))).select(
         "detectorid", "gap_start", "gap_end", F.floor(secs).cast("long").alias("gap_seconds"))
 
 
-def _stitch_day_pieces(pieces: DataFrame, key: str, measures: dict[str, str]) -> DataFrame:
-    """Join pieces that continue across UTC days into whole pieces.
+def _stitch_pieces(pieces: DataFrame, key: str, measures: dict[str, str]) -> DataFrame:
+    """Join pieces that continue across UTC hours into whole pieces.
 
     ``pieces`` has ``key, piece_start, piece_end, _boundary, _continues`` and
-    the measure columns. ``_boundary`` marks the first or last piece of a day;
-    ``_continues`` marks a day's first piece that extends the previous day's
+    the measure columns. ``_boundary`` marks the first or last piece of an hour;
+    ``_continues`` marks an hour's first piece that extends the previous hour's
     last piece. Interior pieces are already whole; boundary pieces are merged
     with a running sum of piece starts, ordered in time per key.
     """
@@ -178,32 +196,32 @@ def stuck_detectors(deduped: DataFrame, min_len: int = 30) -> DataFrame:
     ``deduped`` holds one reading per detector and instant (``latest_reading_dedup``).
     Nulls and zeros break a run; time gaps do not.
     """
-    r = deduped.select("detectorid", "starttime", "volume", "speed", day_chunk("starttime").alias("_day"))
+    r = deduped.select("detectorid", "starttime", "volume", "speed", hour_chunk("starttime").alias("_hour"))
     valid = F.coalesce((F.col("volume") > 0) & (F.col("speed") > 0), F.lit(False))
     r = r.withColumn("_valid", valid)
-    w = Window.partitionBy("detectorid", "_day").orderBy("starttime")
+    w = Window.partitionBy("detectorid", "_hour").orderBy("starttime")
     same = (F.lag("_valid").over(w) & (F.lag("volume").over(w) == F.col("volume"))
             & (F.lag("speed").over(w) == F.col("speed")))
     new_run = ~F.col("_valid") | ~F.coalesce(same, F.lit(False))
     r = r.withColumn("_run", F.sum(new_run.cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    runs = r.where("_valid").groupBy("detectorid", "_day", "_run").agg(
+    runs = r.where("_valid").groupBy("detectorid", "_hour", "_run").agg(
         F.min("starttime").alias("piece_start"), F.max("starttime").alias("piece_end"),
         F.count(F.lit(1)).alias("readings"), F.first("volume").alias("_v"), F.first("speed").alias("_s"))
     first_row = F.struct("_valid", "volume", "speed")
-    days = r.groupBy("detectorid", "_day").agg(
-        F.min("starttime").alias("_day_first"), F.max("starttime").alias("_day_last"),
+    hours = r.groupBy("detectorid", "_hour").agg(
+        F.min("starttime").alias("_hour_first"), F.max("starttime").alias("_hour_last"),
         F.min_by(first_row, "starttime").alias("_head"), F.max_by(first_row, "starttime").alias("_tail"))
-    dw = Window.partitionBy("detectorid").orderBy("_day")
+    dw = Window.partitionBy("detectorid").orderBy("_hour")
     prev_tail = F.lag("_tail").over(dw)
-    days = days.withColumn("_day_continues", F.coalesce(
+    hours = hours.withColumn("_hour_continues", F.coalesce(
         F.col("_head._valid") & prev_tail["_valid"] & (prev_tail["volume"] == F.col("_head.volume"))
         & (prev_tail["speed"] == F.col("_head.speed")), F.lit(False)))
-    p = runs.join(days.select("detectorid", "_day", "_day_first", "_day_last", "_day_continues"),
-                  ["detectorid", "_day"])
-    is_first = F.col("piece_start") == F.col("_day_first")
-    is_last = F.col("piece_end") == F.col("_day_last")
-    p = p.withColumn("_boundary", is_first | is_last).withColumn("_continues", is_first & F.col("_day_continues"))
-    whole = _stitch_day_pieces(p, "detectorid", {"readings": "sum"})
+    p = runs.join(hours.select("detectorid", "_hour", "_hour_first", "_hour_last", "_hour_continues"),
+                  ["detectorid", "_hour"])
+    is_first = F.col("piece_start") == F.col("_hour_first")
+    is_last = F.col("piece_end") == F.col("_hour_last")
+    p = p.withColumn("_boundary", is_first | is_last).withColumn("_continues", is_first & F.col("_hour_continues"))
+    whole = _stitch_pieces(p, "detectorid", {"readings": "sum"})
     return whole.where(F.col("readings") >= min_len).select(
         "detectorid", F.col("piece_start").alias("run_start"), F.col("piece_end").alias("run_end"),
         F.col("readings").cast("long").alias("readings"))
@@ -211,30 +229,7 @@ def stuck_detectors(deduped: DataFrame, min_len: int = 30) -> DataFrame:
 
 def detector_sessions(readings: DataFrame, gap_seconds: float = 600.0) -> DataFrame:
     """Reporting sessions per detector, split where readings are more than ``gap_seconds`` apart."""
-    r = readings.where(F.col("starttime").isNotNull()).select(
-        "detectorid", "starttime", F.coalesce("volume", F.lit(0).cast("long")).alias("volume"),
-        day_chunk("starttime").alias("_day"))
-    w = Window.partitionBy("detectorid", "_day").orderBy("starttime")
-    gap = seconds_between(F.col("starttime"), F.lag("starttime").over(w))
-    new = F.coalesce(gap > F.lit(float(gap_seconds)), F.lit(True))
-    r = r.withColumn("_sid", F.sum(new.cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    pieces = r.groupBy("detectorid", "_day", "_sid").agg(
-        F.min("starttime").alias("piece_start"), F.max("starttime").alias("piece_end"),
-        F.count(F.lit(1)).alias("readings"), F.sum("volume").alias("vehicles"))
-    days = r.groupBy("detectorid", "_day").agg(F.min("starttime").alias("_day_first"),
-                                               F.max("starttime").alias("_day_last"))
-    dw = Window.partitionBy("detectorid").orderBy("_day")
-    days = days.withColumn("_day_continues", F.coalesce(
-        seconds_between(F.col("_day_first"), F.lag("_day_last").over(dw)) <= F.lit(float(gap_seconds)),
-        F.lit(False)))
-    p = pieces.join(days, ["detectorid", "_day"])
-    is_first = F.col("piece_start") == F.col("_day_first")
-    is_last = F.col("piece_end") == F.col("_day_last")
-    p = p.withColumn("_boundary", is_first | is_last).withColumn("_continues", is_first & F.col("_day_continues"))
-    whole = _stitch_day_pieces(p, "detectorid", {"readings": "sum", "vehicles": "sum"})
-    return whole.select("detectorid", F.col("piece_start").alias("session_start"),
-                        F.col("piece_end").alias("session_end"), F.col("readings").cast("long").alias("readings"),
-                        F.col("vehicles").cast("long").alias("vehicles"))
+    return merge_sessions(reading_slots(readings, gap_seconds), gap_seconds)
 
 
 def network_orphans(readings: DataFrame, detectors: DataFrame, stations: DataFrame,

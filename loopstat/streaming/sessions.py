@@ -6,20 +6,21 @@ reading may extend a session or join two. Each micro-batch merges its
 readings into the sessions they can touch: a reading at ``t`` can only join
 sessions ending at or after ``t - gap``. Sessions are stored by the UTC day
 of their end, so a batch reads and rewrites only the days from the earliest
-session it can touch onward; batches commit under their batch id, so a
-replay after a restart changes nothing.
+session it can touch onward; batches commit under the ids of their stream
+and their own, so a replay after a restart changes nothing.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from loopstat.functions.timecols import MICROS_PER_SECOND, utc_date
+from loopstat.functions.timecols import utc_date
+from loopstat.operators.quality import merge_sessions, reading_slots
 from loopstat.sources import partitions
 
 SESSION_SCHEMA = T.StructType([
@@ -34,39 +35,19 @@ SESSION_SCHEMA = T.StructType([
 SESSION_COLUMNS = ["detectorid", "session_start", "session_end", "readings", "vehicles"]
 
 
-def merge_sessions(pieces: DataFrame, gap_seconds: float) -> DataFrame:
-    """Merge session pieces (or single readings) that lie within ``gap_seconds`` of each other.
-
-    Pieces are ordered by start per detector; a new session starts where a
-    piece begins more than the gap after every earlier piece has ended.
-    """
-    w = Window.partitionBy("detectorid").orderBy("session_start", "session_end")
-    reach = F.max(F.unix_micros("session_end")).over(w.rowsBetween(Window.unboundedPreceding, -1))
-    gap = F.lit(int(gap_seconds * MICROS_PER_SECOND))
-    new = F.coalesce(F.unix_micros("session_start") - reach > gap, F.lit(True))
-    flagged = pieces.withColumn("_sid", F.sum(new.cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    merged = flagged.groupBy("detectorid", "_sid").agg(
-        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
-        F.sum("readings").cast("long").alias("readings"), F.sum("vehicles").cast("long").alias("vehicles"))
-    return merged.select(*SESSION_COLUMNS, utc_date("session_end").alias("end_date"))
-
-
 def apply_batch(batch: DataFrame, root: str, run_id: str, gap_seconds: float = 600.0) -> None:
     """Merge one batch of readings into the stored sessions."""
     spark = batch.sparkSession
     if partitions.is_applied(spark, root, run_id):
         return
-    points = batch.where(F.col("starttime").isNotNull()).select(
-        "detectorid", F.col("starttime").alias("session_start"), F.col("starttime").alias("session_end"),
-        F.lit(1).cast("long").alias("readings"),
-        F.coalesce("volume", F.lit(0).cast("long")).alias("vehicles"))
+    points = reading_slots(batch, gap_seconds)
     first = points.agg(F.min("session_start")).first()[0]
     if first is None:
         return
     lo = (first - dt.timedelta(seconds=gap_seconds)).date()
     touched = [d for d in partitions.dates(spark, root) if d >= lo]
     current = partitions.read(spark, root, SESSION_SCHEMA, lo, None).select(*SESSION_COLUMNS)
-    merged = merge_sessions(current.unionByName(points), gap_seconds)
+    merged = merge_sessions(current.unionByName(points), gap_seconds).withColumn("end_date", utc_date("session_end"))
     partitions.write_dates(merged, root, "end_date", run_id=run_id, clear=touched)
 
 
@@ -78,5 +59,6 @@ def sessions(spark, root: str) -> DataFrame:
 def start_sessions(stream: DataFrame, root: str, checkpoint: str, gap_seconds: float = 600.0) -> StreamingQuery:
     """Keep the sessions under ``root`` up to date from a reading stream."""
     def run(batch: DataFrame, batch_id: int) -> None:
-        apply_batch(batch, root, f"batch-{batch_id}", gap_seconds)
+        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        apply_batch(batch, root, f"{stream_id}-batch-{batch_id}", gap_seconds)
     return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(run).start()

@@ -36,9 +36,16 @@ def test_rollup_prunes_columns_and_broadcasts_detectors(spark, sf001):
     df.collect()
     plan = _plan(df)
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
-    assert "occupancy" not in plan.split("loop_readings")[0] or "ReadSchema" in plan
     read_schemas = [line for line in plan.splitlines() if "loop_readings" in line]
-    assert read_schemas and all("received_at" not in line and "dqflags" not in line for line in read_schemas)
+    assert read_schemas and all(
+        c not in line for line in read_schemas for c in ("occupancy", "received_at", "dqflags"))
+
+
+@pytest.mark.parametrize("name", ["reporting_gaps", "detector_sessions"])
+def test_gap_jobs_read_once_and_combine_readings_before_the_shuffle(spark, sf001, name):
+    plan = getattr(jobs, name)(spark, sf001)._jdf.queryExecution().sparkPlan().toString()
+    assert sum("loop_readings.parquet" in line for line in plan.splitlines()) == 1
+    assert "Aggregate" in plan[plan.rindex("Window"):]  # the lowest window sorts sums, not readings
 
 
 def test_range_read_opens_only_its_dates(spark, sf001, scratch):

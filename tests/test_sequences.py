@@ -44,6 +44,16 @@ def test_sessions_cross_midnight(spark):
     assert got == _sessions_by_hand(rows, 600)
 
 
+def test_sessions_of_one_very_busy_detector(spark):
+    rows = [(1, s, 1, 50.0) for s in range(0, 7200, 2) if not 3000 < s <= 3700]  # silent for 702 s
+    rows += rows[:500] + [(2, 100, 1, 50.0)]
+    def secs(ts):
+        return int((ts.replace(tzinfo=UTC) - BASE).total_seconds())
+    got = sorted((r["detectorid"], secs(r["session_start"]), secs(r["session_end"]), r["readings"], r["vehicles"])
+                 for r in quality.detector_sessions(_readings(spark, rows)).collect())
+    assert got == _sessions_by_hand(rows, 600) and len(got) == 3
+
+
 def test_stuck_run_spans_days_and_breaks_on_change(spark):
     rows = [(7, s, 4, 55.0) for s in range(0, 2 * 86400, 3600)]   # 48 identical hourly readings
     rows += [(7, 2 * 86400, 4, 56.0)]                              # a change ends the run
