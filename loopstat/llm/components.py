@@ -2,7 +2,8 @@
 
 Each step replaces a node's links by links to its smallest neighbour, until
 every component is a star around its smallest node. Links stay in tables
-partitioned by Spark; only their count and a checksum reach the driver.
+partitioned by Spark; only the number of nodes not yet in a star reaches the
+driver.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from loopstat.llm.tables import written
 
 
 def _to_smallest(links: DataFrame, smaller_only: bool) -> DataFrame:
-    """Link each node's neighbours (and, for the small star, the node) to the smallest among them."""
+    """Link each node's neighbours (and, for the small star, the node) to the smallest among them. Links may repeat."""
     if smaller_only:
         near = links
     else:
@@ -26,11 +27,15 @@ def _to_smallest(links: DataFrame, smaller_only: bool) -> DataFrame:
             smallest.select(F.col("key").alias("u"), F.col("m").alias("v")))
     else:
         out = moved.where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-    return out.where("u > v").distinct()
+    return out.where("u > v")
 
 
-def _state(links: DataFrame) -> tuple:
-    return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
+def _all_stars(links: DataFrame) -> bool:
+    """Whether every node either has one link, to a smaller node, or is only linked to by larger ones."""
+    ends = links.select(F.col("u").alias("node"), F.lit(1).alias("links"), F.lit(0).alias("linked")).unionByName(
+        links.select(F.col("v").alias("node"), F.lit(0).alias("links"), F.lit(1).alias("linked")))
+    nodes = ends.groupBy("node").agg(F.sum("links").alias("links"), F.max("linked").alias("linked"))
+    return nodes.where("links + linked > 1").agg(F.count("*")).first()[0] == 0
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -40,9 +45,7 @@ def components(links: DataFrame) -> DataFrame:
     """
     links = written(links.where("u != v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct(),
                     "links")
-    before = None
-    while (now := _state(links)) != before:
-        before = now
-        links = written(_to_smallest(_to_smallest(links, False), True), "links")
+    while not _all_stars(links):
+        links = written(_to_smallest(_to_smallest(links, False), True).distinct(), "links")
     return links.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
         links.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())

@@ -127,7 +127,6 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, texts: DataFrame, n: int, p
     signs = classes.select("id", "minima")
     likely = (pairs.join(signs.toDF("a", "minima_a"), "a").join(signs.toDF("b", "minima_b"), "b")
               .where(agreement("minima_a", "minima_b") >= percent / 100 - MARGIN).select("a", "b"))
-    likely = written(likely, "likely-pairs")
     return (likely.join(texts.toDF("b", "text_b"), "b").join(texts.toDF("a", "text_a"), "a")
             .where(_confirmer(n, percent)("text_a", "text_b")).select(F.col("a").alias("u"), F.col("b").alias("v")))
 
@@ -201,7 +200,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     rest = _overlapping(left.join(texts, "id"), shingle_words, percent)
     more = written(_confirmed(rest, classes, texts, shingle_words, percent), "confirmed")
     if not more.isEmpty():
-        groups = components(links.unionByName(more))
+        groups = components(groups.select(F.col("node").alias("u"), F.col("component").alias("v")).unionByName(more))
 
     found = classes.join(groups, F.col("id") == F.col("node"), "left").select(
         *[F.col(c).alias(f"{c}_key") for c in same_set], "lead", F.coalesce("component", "id").alias("component"))
