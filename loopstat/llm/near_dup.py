@@ -7,8 +7,8 @@ threshold, and documents that links connect form a group.
 1. Each text gets a set size, a fingerprint of its set and many minima of
    universal hashes. Documents with the same set are one class from here on.
 2. Classes that agree on all minima of a band share a bucket. A bucket's
-   members are compared with its first member only, which links a large group
-   of copies in linear time.
+   members are compared with its first and its last member only, which links a
+   large group of copies in linear time.
 3. Members that this left outside their bucket's main group are compared with
    all others that share enough of their rarest shingles, so no link is lost.
 4. A pair is first tested on its signatures and then confirmed on the full sets.
@@ -178,13 +178,14 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     buckets = classes.select("id", "n_shingles", F.explode(band_keys("minima")).alias("bucket"))
     first = buckets.groupBy("bucket").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    members = written(buckets.join(first.select("bucket", "first"), "bucket"), "bucket-members")
+    members = written(buckets.join(first, "bucket"), "bucket-members")
     texts = (docs.select(F.col("row_key").alias("id"), "text")
              .join(members.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]))
     texts = written(texts, "candidate-texts")
 
-    to_first = members.where("id != first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
-    links = written(_confirmed(to_first, classes, texts, shingle_words, percent), "confirmed")
+    to_ends = members.select(F.explode(F.array("first", "last")).alias("end"), "id").where("id != end").select(
+        F.least("end", "id").alias("a"), F.greatest("end", "id").alias("b")).distinct()
+    links = written(_confirmed(to_ends, classes, texts, shingle_words, percent), "confirmed")
     groups = components(links)
 
     # what the first comparison left outside its bucket's main group meets the others of such buckets
