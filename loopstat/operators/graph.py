@@ -2,15 +2,15 @@
 
 Every station has at most one ``downstream`` and one ``upstream`` link, so a
 walk from a station is fixed by its start. Walks are computed by pointer
-doubling instead of one join per hop: round k joins each station's
-2^k-th successor with everything reachable from there within 2^k links, so
-about log2(longest walk) rounds cover every walk. Each round keeps, per
-(from, to) pair, its first arrival, which is exactly the walk up to its first
-repeated station. Each round is checkpointed to cut the lineage.
+doubling instead of one join per hop: round k knows where 2^k links lead from
+every station and extends the walks asked for by that much, so about
+log2(longest walk) rounds cover every walk. Only walks from the given starts
+are kept, each up to its first repeated station. Each round is written to cut
+the lineage.
 
 Route requests grow with use, the station table does not; requests are
 reduced to distinct (origin, destination, link) keys before they meet the
-reachability table, then joined back, so a popular pair is resolved once.
+walks, then joined back, so a popular pair is resolved once.
 """
 
 from __future__ import annotations
@@ -53,49 +53,55 @@ def link_edges(stations: DataFrame, links=LINKS) -> DataFrame:
     return src.join(dst, "dst", "inner").select("link", "src", "dst", "miles")
 
 
-def walks(stations: DataFrame, links=LINKS) -> DataFrame:
+def walks(stations: DataFrame, links=LINKS, starts: DataFrame | None = None) -> DataFrame:
     """Every (link, src, dst) with dst reached from src along ``link`` before any station repeats.
 
+    ``starts`` has the distinct ``link, src`` to walk from; None walks from
+    every station, which gives all reachable pairs.
+
     Columns ``link, src, dst, hops, miles``; ``miles`` sums the lengths of
     the stations after ``src`` up to and including ``dst``. A row with
     ``src == dst`` means the walk from ``src`` returns to it (a cycle). All
     link columns are walked in the same rounds.
 
-    Round k extends each walk from its station at exactly 2^k hops by
-    everything known within 2^k hops of that station, keeping each pair's
-    first arrival. A walk visits new stations on consecutive hops until its
-    first repeat, so a walk with no first arrival at exactly the next span
-    has ended or repeated by then and has nothing left to add; the loop stops
-    when no walk has one.
+    A walk visits new stations on consecutive hops until its first repeat, so
+    a walk with no first arrival at exactly the next span has ended or
+    repeated by then and has nothing left to add; the loop stops when no walk
+    has one.
     """
-    reach = _materialize(link_edges(stations, links).select("link", "src", "dst", F.lit(1).alias("hops"), "miles"))
-    known = reach.count()
+    hops = link_edges(stations, links).select("link", "src", "dst", F.lit(1).alias("hops"), "miles")
+    first = hops if starts is None else hops.join(starts, ["link", "src"], "left_semi")
+    both = _materialize(hops.withColumn("jump", F.lit(True)).unionByName(first.withColumn("jump", F.lit(False))))
     span = 1
-    while known and not reach.where(F.col("hops") == span).isEmpty():
-        reach = _materialize(_double(reach, span))
-        known, span = reach.count(), span * 2
-    return reach
-
-
-def _double(reach: DataFrame, span: int) -> DataFrame:
-    """Extend walks from their station at exactly ``span`` hops; keep each pair's first arrival."""
-    j = reach.where(F.col("hops") == span).alias("j")
-    r = reach.alias("r")
-    ext = j.join(r, (F.col("j.link") == F.col("r.link")) & (F.col("j.dst") == F.col("r.src"))).select(
-        F.col("j.link").alias("link"), F.col("j.src").alias("src"), F.col("r.dst").alias("dst"),
-        (F.col("j.hops") + F.col("r.hops")).alias("hops"), (F.col("j.miles") + F.col("r.miles")).alias("miles"))
-    return reach.unionByName(ext).groupBy("link", "src", "dst").agg(
+    while not both.where(~F.col("jump") & (F.col("hops") == span)).isEmpty():
+        both = _materialize(_double(both))
+        span *= 2
+    return both.where(~F.col("jump")).drop("jump")
+
+
+def _double(both: DataFrame) -> DataFrame:
+    """Extend jumps and walks by one jump each; of the walks keep each pair's first arrival."""
+    w, j = both.alias("w"), both.where("jump").alias("j")
+    further = w.join(j, (F.col("w.link") == F.col("j.link")) & (F.col("w.dst") == F.col("j.src"))).select(
+        "w.link", "w.src", "j.dst", (F.col("w.hops") + F.col("j.hops")).alias("hops"),
+        (F.col("w.miles") + F.col("j.miles")).alias("miles"), "w.jump")
+    return both.where(~F.col("jump")).unionByName(further).groupBy("jump", "link", "src", "dst").agg(
         F.min("hops").alias("hops"), F.min_by("miles", "hops").alias("miles"))
 
 
-def walk_pairs(stations: DataFrame, link: str = "downstream") -> DataFrame:
-    """``src, dst, hops, miles`` of the walks along one link column (see ``walks``)."""
-    return walks(stations, (link,)).drop("link")
+def cycle_stations(stations: DataFrame, link: str = "downstream") -> DataFrame:
+    """``stationid`` of the stations on a cycle: where walks of at least as many hops as there are stations end."""
+    jumps = _materialize(link_edges(stations, (link,)).select("src", "dst"))
+    span, most = 1, jumps.count()
+    while span <= most and not jumps.isEmpty():
+        jumps = _materialize(jumps.alias("a").join(jumps.alias("b"), F.col("a.dst") == F.col("b.src")).select("a.src", "b.dst").distinct())
+        span *= 2
+    return jumps.select(F.col("dst").alias("stationid")).distinct()
 
 
 def station_reachability(stations: DataFrame) -> DataFrame:
     """Every ordered pair where the second station is reachable by downstream links."""
-    p = walk_pairs(stations, "downstream").where(F.col("src") != F.col("dst"))
+    p = walks(stations, ("downstream",)).where(F.col("src") != F.col("dst"))
     return p.select(F.col("src").alias("from_station"), F.col("dst").alias("to_station"),
                     F.col("hops").cast("int").alias("hops"), "miles")
 
@@ -104,7 +110,8 @@ def chain_order(stations: DataFrame) -> DataFrame:
     """Stations of every chain in order from its head (``upstream = 0``), with running length."""
     heads = stations.where(F.col("upstream") == 0).select(
         F.col("stationid").alias("head"), F.coalesce("length", F.lit(0.0)).alias("head_length"))
-    pairs = walk_pairs(stations, "downstream").where(F.col("src") != F.col("dst"))
+    starts = heads.select(F.lit("downstream").alias("link"), F.col("head").alias("src"))
+    pairs = walks(stations, ("downstream",), starts).where(F.col("src") != F.col("dst"))
     tail = heads.join(pairs, F.col("head") == F.col("src")).select(
         "head", F.col("dst").alias("stationid"), F.col("hops").cast("int").alias("position"),
         (F.col("head_length") + F.col("miles")).alias("cumulative_length"))
@@ -125,7 +132,8 @@ def _route_rows(keys: DataFrame, stations: DataFrame) -> DataFrame:
     """Rows of the routes of distinct keys ``link, origin_id, destination_id``."""
     lengths = stations.select(F.col("stationid").alias("origin_id"),
                               F.coalesce("length", F.lit(0.0)).alias("origin_length"))
-    pairs = walks(stations, LINKS).where(F.col("src") != F.col("dst"))
+    starts = keys.select("link", F.col("origin_id").alias("src")).distinct()
+    pairs = walks(stations, LINKS, starts).where(F.col("src") != F.col("dst"))
     ends = pairs.select("link", F.col("src").alias("origin_id"), F.col("dst").alias("destination_id"),
                         F.col("hops").alias("route_hops"))
     found = keys.join(ends, ["link", "origin_id", "destination_id"], "inner").join(lengths, "origin_id", "left")
@@ -250,8 +258,7 @@ def link_consistency_check(stations: DataFrame) -> DataFrame:
         issues.append(j.where(F.col("x").isNull()).select("stationid", F.lit(f"dangling_{link}").alias("issue")))
         issues.append(j.where(F.col("x").isNotNull() & (F.col(back) != F.col("stationid"))).select(
             "stationid", F.lit(side).alias("issue")))
-    cyc = walk_pairs(stations, "downstream").where(F.col("src") == F.col("dst")).select(
-        F.col("src").alias("stationid"), F.lit("on_cycle").alias("issue"))
+    cyc = cycle_stations(stations).select("stationid", F.lit("on_cycle").alias("issue"))
     out = cyc
     for i in issues:
         out = out.unionByName(i)
