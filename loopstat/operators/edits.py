@@ -124,9 +124,14 @@ def publish_station_update(stations: DataFrame, edits: DataFrame, stations_root:
                            run_id: str | None = None) -> str:
     """Write the updated station table as a new version, and the rejected edits beside it.
 
-    The previous station version stays readable. Applying the same edits to
-    the same base gives the same table.
+    Returns the station version's folder. The previous version stays readable.
+    A run repeated under its ``run_id`` writes only what it had not yet
+    committed.
     """
-    path = store.publish(apply_milepost_edits(stations, edits), stations_root, run_id=run_id)
-    store.publish(rejected_edits(stations, edits), rejected_root, run_id=run_id)
+    def once(table: DataFrame, root: str) -> str:
+        done = store.committed_run(stations.sparkSession, root, run_id) if run_id else None
+        return done["path"] if done else store.publish(table, root, run_id=run_id)
+
+    path = once(apply_milepost_edits(stations, edits), stations_root)
+    once(rejected_edits(stations, edits), rejected_root)
     return path

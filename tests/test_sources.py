@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loopstat import schemas
-from loopstat.operators import directory, rollup
+from loopstat.operators import directory, edits, rollup
 from loopstat.sources import files, partitions, store
 from loopstat.sources.tables import Inputs
 
@@ -151,3 +151,11 @@ def test_nightly_refresh_reruns_only_unfinished_steps(spark, sf0001, scratch):
     assert first == again
     assert store.commits(spark, f"{out}/stations").count() == versions
     assert set(first) == {"quarantined_readings", "buckets", "station_directory", "stations", "rejected_edits"}
+
+
+def test_repeated_station_update_writes_once(spark, t, scratch):
+    roots = f"{scratch}/stations", f"{scratch}/rejected"
+    first = edits.publish_station_update(t.stations, t.edits, *roots, run_id="monday")
+    assert edits.publish_station_update(t.stations, t.edits, *roots, run_id="monday") == first
+    assert edits.publish_station_update(t.stations, t.edits, *roots, run_id="tuesday") != first
+    assert [store.commits(spark, root).count() for root in roots] == [2, 2]
