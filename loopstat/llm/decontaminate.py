@@ -1,8 +1,7 @@
 """Training documents that hold passages of a benchmark, also edited or paraphrased ones.
 
-1. Word triples of all benchmark items are counted over the whole corpus. The
-   rarer half of each item's triples are its seeds, whatever their counts, so
-   a passage that leaked into many documents keeps its seeds.
+1. All word triples of the benchmark items are seeds, so a passage is found by
+   any three words in a row that its edits left alone.
 2. Passages around seeds are cut from the documents and joined with the items
    that have these seeds.
 3. Smith-Waterman alignment of passage and item, word by word, gives the
@@ -23,7 +22,7 @@ from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,15 +30,15 @@ from loopstat.llm import words
 from loopstat.llm.tables import schema, written
 
 SEED_WORDS = 3
-#: Share of an item's triples, the rarest ones, that are its seeds; and the least number of seeds.
-SEED_SHARE, MIN_SEEDS = 0.5, 8
 #: Size of the bit map in bits, whatever the number of seeds: one megabyte.
 MAP_BITS = 1 << 23
 #: Words of context on either side of a seed; longer items are covered from several seeds.
 MAX_REACH = 400
 MATCH, MISMATCH, GAP = 2, -1, -1
 MIN_SCORE = 0.4
-PASSAGES = T.ArrayType(schema("at long, passage string, seeds longs"))
+#: Parts that the passages of one seed are dealt into for the join, as a common triple has very many.
+PARTS = 16
+PASSAGES = T.ArrayType(schema("at long, passage string, seeds longs, places longs"))
 LONGS = T.ArrayType(T.LongType())
 
 
@@ -75,28 +74,17 @@ def _maybe(grams: np.ndarray, bits: np.ndarray) -> np.ndarray:
     return (bits[at >> np.uint64(3)] >> (7 - (at & np.uint64(7))).astype(np.uint8)) & 1 == 1
 
 
-def _counter(bit_map):
-    @F.arrow_udf(LONGS)
-    def known(text: pa.Array) -> pa.Array:
-        """The distinct triples of each text that may be in the map."""
-        out = []
-        for bite in words.bites(text):
-            grams, _, cuts, _ = _grams(bite)
-            found = np.flatnonzero(_maybe(grams, np.frombuffer(bit_map.value, np.uint8)))
-            ends = np.searchsorted(found, cuts)
-            out += [np.unique(grams[found[a:b]]) for a, b in zip(ends[:-1], ends[1:])]
-        return pa.array(out, pa.list_(pa.int64()))
-
-    return known
-
-
 def _cutter(bit_map, reach: int):
     def cut(text: str, at: np.ndarray, grams: np.ndarray) -> list[dict]:
-        """Seeds within reach of each other share a passage."""
+        """Seeds within reach of each other share a passage; ``places`` are counted from the first one."""
         own = text.split() if text.isascii() else [w.decode() for w in text.encode().split()]
         breaks = np.flatnonzero(np.diff(at) > reach) + 1
-        return [{"at": int(a[0]), "passage": " ".join(own[max(0, int(a[0]) - reach):int(a[-1]) + SEED_WORDS + reach]),
-                 "seeds": np.unique(g)} for a, g in zip(np.split(at, breaks), np.split(grams, breaks))]
+        out = []
+        for a, g in zip(np.split(at, breaks), np.split(grams, breaks)):
+            seeds, first = np.unique(g, return_index=True)
+            out.append({"at": int(a[0]), "passage": " ".join(own[max(0, int(a[0]) - reach):int(a[-1]) + SEED_WORDS + reach]),
+                        "seeds": seeds, "places": a[first] - a[0]})
+        return out
 
     @F.arrow_udf(PASSAGES)
     def passages(text: pa.Array) -> pa.Array:
@@ -107,7 +95,8 @@ def _cutter(bit_map, reach: int):
             ends = np.searchsorted(found, cuts)
             out += [cut(bite[i].as_py(), at[found[a:b]] - bounds[i], grams[found[a:b]]) if b > a else []
                     for i, (a, b) in enumerate(zip(ends[:-1], ends[1:]))]
-        return pa.array(out, pa.list_(pa.struct([("at", pa.int64()), ("passage", pa.string()), ("seeds", pa.list_(pa.int64()))])))
+        longs = pa.list_(pa.int64())
+        return pa.array(out, pa.list_(pa.struct([("at", pa.int64()), ("passage", pa.string()), ("seeds", longs), ("places", longs)])))
 
     return passages
 
@@ -148,39 +137,28 @@ def alignment_score(item: pa.Array, passage: pa.Array) -> pa.Array:
     return pa.array(scores)
 
 
-def seeds(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """(item_id, item, gram) for each item's seeds: its rarest word triples in the corpus."""
-    grams = written(items.select("item_id", "item", F.explode(F.array_distinct(triples("item"))).alias("gram")), "item-triples")
-    known = docs.sparkSession.sparkContext.broadcast(_bit_map(grams.select("gram")))
-    counts = (docs.select(F.explode(_counter(known)("text")).alias("found")).groupBy("found").count())
-    # one item's triples at a time
-    own = Window.partitionBy("item_id", "item")
-    ranked = grams.join(counts, F.col("gram") == F.col("found"), "left").select(
-        "item_id", "item", "gram", F.row_number().over(own.orderBy(F.coalesce("count", F.lit(0)), "gram")).alias("rank"),
-        F.count("*").over(own).alias("n"))
-    return written(ranked.where(F.col("rank") <= F.greatest(F.lit(MIN_SEEDS), F.ceil(F.col("n") * SEED_SHARE)))
-                   .select("item_id", "item", "gram"), "seeds")
-
-
 def contaminated(docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCORE, doc_id: Column | str = "doc_id",
                  text: str = "text", item_id: str = "item_id", item_text: str = "text") -> DataFrame:
-    """Each document and benchmark item it holds, with the best ``score`` and ``word``, the place of its first seed."""
+    """Each document and benchmark item it holds, with the best ``score`` and ``word``, the place of the first triple they share."""
     docs = docs.select((F.col(doc_id) if isinstance(doc_id, str) else doc_id).alias("doc_id"), F.col(text).alias("text"))
     items = benchmark.select(F.col(item_id).alias("item_id"), F.col(item_text).alias("item")).dropDuplicates()
-    found_seeds = seeds(docs, items)
-    longest = found_seeds.agg(F.max(F.size(F.split("item", r"\s+")))).first()[0]
-    seed_map = docs.sparkSession.sparkContext.broadcast(_bit_map(found_seeds.select("gram")))
+    seeds = written(items.select("item_id", "item", F.explode(F.array_distinct(triples("item"))).alias("gram")), "seeds")
+    longest = seeds.agg(F.max(F.size(F.split("item", r"\s+")))).first()[0]
+    seed_map = docs.sparkSession.sparkContext.broadcast(_bit_map(seeds.select("gram")))
     cut = docs.select("doc_id", F.explode(_cutter(seed_map, min(longest or 1, MAX_REACH))("text")).alias("p"))
     passages = written(cut.select("doc_id", "p.*", F.sha2("p.passage", 256).alias("key")), "passages")
     # copies of a passage are aligned once
-    distinct = passages.groupBy("key").agg(F.first("passage").alias("passage"), F.first("seeds").alias("seeds"))
-    pairs = (distinct.select("key", F.explode("seeds").alias("gram")).join(found_seeds, "gram")
-             .groupBy("key", "item_id", "item").agg(F.count("*").alias("shared")).where("shared > 1"))
+    distinct = passages.groupBy("key").agg(F.first(F.struct("passage", "seeds", "places")).alias("p")).select("key", "p.*")
+    part = F.pmod(F.xxhash64("key"), F.lit(PARTS)).alias("part")
+    found = distinct.select("key", part, F.explode(F.arrays_zip("seeds", "places")).alias("s")).select(
+        "key", "part", F.col("s.seeds").alias("gram"), F.col("s.places").alias("place"))
+    dealt = seeds.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(PARTS - 1).cast("long"))))
+    pairs = found.join(dealt, ["gram", "part"]).groupBy("key", "item_id", "item").agg(F.min("place").alias("place"))
     scored = (pairs.join(distinct.select("key", "passage"), "key")
               .withColumn("score", alignment_score("item", "passage")).where(F.col("score") >= min_score))
-    scored = written(scored.select("key", "item_id", "score"), "scored")
+    scored = written(scored.select("key", "item_id", "place", "score"), "scored")
     return passages.select("doc_id", "at", "key").join(scored, "key").groupBy("doc_id", "item_id").agg(
-        F.max("score").alias("score"), F.min("at").alias("word"))
+        F.max("score").alias("score"), F.min(F.col("at") + F.col("place")).alias("word"))
 
 
 def keep_clean(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -108,6 +108,18 @@ def test_edited_benchmark_passages_are_found(spark):
     assert decontaminate.keep_clean(docs, items).count() == len(texts) - 1
 
 
+def test_passages_are_found_by_whatever_triples_edits_left(spark):
+    # made-up edits; the untouched copy of the half passage's item must not draw its seeds away
+    item, short = sentence(12, 40), sentence(13, 5)
+    sixth = [w if i % 6 else f"changed{i}" for i, w in enumerate(item)]
+    around = [sentence(14, 100), sentence(15, 100)]
+    texts = [" ".join(around[0] + part + around[1]) for part in (sixth, item[:20], item, short[:3], short[:2])]
+    items = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(short)), (3, "only three words")], "item_id long, text string")
+    found = decontaminate.contaminated(documents(spark, [*texts, "here are only three words"]), items).collect()
+    assert {(r.doc_id, r.item_id): (round(r.score, 2), r.word) for r in found} == {
+        (0, 1): (0.75, 101), (1, 1): (0.5, 100), (2, 1): (1.0, 100), (3, 2): (0.6, 100), (5, 3): (1.0, 2)}
+
+
 def test_alignment_matches_the_textbook_table():
     draw = np.random.default_rng(11)
     item, passage = draw.integers(1, 5, 12).astype(np.uint64), draw.integers(1, 5, 30).astype(np.uint64)
