@@ -19,6 +19,8 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'
 
 #: Elements whose content is never text of the page.
 HIDDEN = frozenset("script style title template noscript textarea select svg iframe object canvas audio video math".split())
+#: Hidden elements whose content is not markup: only their own closing tag ends them.
+RAW = {tag: re.compile(rf"</{tag}(?=[\s/>]|\Z)[^>]*+(?:>|\Z)", re.I) for tag in ("script", "style", "title", "textarea", "iframe")}
 #: Elements that hold page furniture, and those that hold the article.
 FURNITURE = frozenset("nav header footer aside form menu dialog button".split())
 ARTICLE = frozenset("article main".split())
@@ -60,14 +62,17 @@ def blocks(page: str) -> Iterator[tuple[str, int, float, int]]:
         linked.clear()
 
     at = 0
-    for m in _MARKUP.finditer(page):
+    while m := _MARKUP.search(page, at):
         if hidden is None and m.start() > at:
             parts.append(page[at:m.start()])
             if in_link:
                 linked.append(parts[-1])
         at = m.end()
         tag = (m["tag"] or "").lower()
-        if hidden is not None:
+        if tag in RAW and not m["close"] and not m["rest"].endswith("/>"):
+            end = RAW[tag].search(page, at)
+            at = end.end() if end else len(page)
+        elif hidden is not None:
             if m["close"] and tag == hidden:
                 hidden = None
         elif tag in HIDDEN:

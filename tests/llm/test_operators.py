@@ -13,8 +13,8 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from loopstat.llm import (components, decontaminate, elias_fano, host_quality, jobs, kd_shards, main_text, near_dup, packing,
-                          personal_data, token_files, url_rules, warc)
+from loopstat.llm import (components, decontaminate, elias_fano, host_quality, html_blocks, jobs, kd_shards, main_text, near_dup,
+                          packing, personal_data, token_files, url_rules, warc)
 from loopstat.llm.tokens import word_encoder
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -226,6 +226,12 @@ def test_main_text_leaves_page_furniture_out(spark):
     assert [found[i].text for i in (2, 3, 4, 5)] == [""] * 4 and found[1].n_chars == len(found[1].text)
 
 
+def test_scripts_end_at_their_own_closing_tag():
+    page = """<title>a <b</title><p>One<script>for(i=0;i<n;i++){f(i)}</script><p>Two<svg><style>a<b</STYLE ></svg><p>Three
+      <textarea><!-- </textarea><p>Four<script>if(a<b) "</p><p>no"; """
+    assert [b[0] for b in html_blocks.blocks(page)] == ["One", "Two", "Three", "Four"]
+
+
 def test_held_out_blocks_are_classified(spark):
     lines = main_text.LABELLED.splitlines()
     model = main_text.train(spark, "\n".join(x for i, x in enumerate(lines) if i % 4))
