@@ -21,57 +21,76 @@ from pyspark.sql import types as T
 
 from loopstat.llm.html_blocks import blocks
 
-FEATURES = ("words", "links", "words_before", "links_before", "words_after", "links_after", "place")
+FEATURES = ("words", "links", "words_before", "links_before", "words_after", "links_after", "place", "hint")
 BLOCK = T.StructType([T.StructField("text", T.StringType())] + [T.StructField(f, T.DoubleType()) for f in FEATURES])
 
-#: Labelled blocks: the seven features in the order of ``FEATURES``, then 1 for main text.
+#: Labelled blocks: the features in the order of ``FEATURES``, then 1 for main text.
 LABELLED = """
-1 1.0 0 0.0 1 1.0 -1 0
-1 1.0 1 1.0 1 1.0 -1 0
-2 1.0 1 1.0 9 0.0 -1 0
-8 0.0 1 1.0 11 0.0 -1 0
-5 0.0 1 1.0 60 0.0 -1 0
-12 0.1 80 0.0 0 0.0 -1 0
-9 0.0 3 0.0 0 0.0 -1 0
-40 0.0 70 0.0 35 0.0 -1 0
-90 0.0 12 0.0 40 0.1 -1 0
-25 0.3 60 0.0 10 1.0 -1 0
-14 0.0 2 1.0 120 0.0 -1 0
-150 0.1 30 0.0 20 0.0 -1 0
-10 0.0 8 0.0 10 0.0 1 1
-11 0.0 5 0.0 45 0.0 1 1
-60 0.0 10 0.0 80 0.0 1 1
-1 0.0 50 0.0 70 0.0 1 1
-2 0.0 30 0.0 12 0.1 1 1
-120 0.0 1 0.0 3 0.0 1 1
-35 0.2 60 0.0 40 0.0 1 1
-4 0.0 90 0.0 9 0.0 1 1
-1 1.0 40 0.0 50 0.0 1 1
-7 0.5 20 0.0 30 0.0 1 1
-200 0.0 0 0.0 0 0.0 1 1
-3 0.0 0 0.0 0 0.0 1 1
-45 0.0 12 0.0 60 0.0 0 1
-80 0.1 45 0.0 70 0.0 0 1
-70 0.0 80 0.1 20 0.0 0 1
-20 0.0 70 0.0 50 0.0 0 1
-30 0.0 5 0.0 25 0.0 0 1
-9 0.0 30 0.0 60 0.0 0 1
-25 0.0 3 1.0 40 0.0 0 1
-16 0.0 22 0.0 18 0.1 0 1
-60 0.0 50 0.0 6 1.0 0 1
-40 0.0 60 0.0 0 0.0 0 1
-25 0.1 40 0.0 3 1.0 0 1
-90 0.0 2 1.0 4 1.0 0 1
-2 1.0 3 1.0 2 1.0 0 0
-3 0.9 2 1.0 4 1.0 0 0
-5 1.0 4 1.0 45 0.0 0 0
-12 0.8 70 0.0 3 1.0 0 0
-4 0.0 2 1.0 3 1.0 0 0
-6 0.2 3 1.0 0 0.0 0 0
-3 0.0 5 0.8 2 1.0 0 0
-30 0.7 10 1.0 8 0.9 0 0
-18 0.6 25 0.0 4 1.0 0 0
-5 0.3 2 0.9 1 1.0 0 0
+1 1.0 0 0.0 1 1.0 -1 0 0
+1 1.0 1 1.0 1 1.0 -1 0 0
+2 1.0 1 1.0 9 0.0 -1 0 0
+8 0.0 1 1.0 11 0.0 -1 0 0
+5 0.0 1 1.0 60 0.0 -1 0 0
+12 0.1 80 0.0 0 0.0 -1 0 0
+9 0.0 3 0.0 0 0.0 -1 0 0
+40 0.0 70 0.0 35 0.0 -1 0 0
+90 0.0 12 0.0 40 0.1 -1 0 0
+25 0.3 60 0.0 10 1.0 -1 0 0
+14 0.0 2 1.0 120 0.0 -1 0 0
+150 0.1 30 0.0 20 0.0 -1 0 0
+10 0.0 8 0.0 10 0.0 1 0 1
+11 0.0 5 0.0 45 0.0 1 0 1
+60 0.0 10 0.0 80 0.0 1 0 1
+1 0.0 50 0.0 70 0.0 1 0 1
+2 0.0 30 0.0 12 0.1 1 0 1
+120 0.0 1 0.0 3 0.0 1 0 1
+35 0.2 60 0.0 40 0.0 1 0 1
+4 0.0 90 0.0 9 0.0 1 0 1
+1 1.0 40 0.0 50 0.0 1 0 1
+7 0.5 20 0.0 30 0.0 1 0 1
+200 0.0 0 0.0 0 0.0 1 0 1
+3 0.0 0 0.0 0 0.0 1 0 1
+45 0.0 12 0.0 60 0.0 0 0 1
+80 0.1 45 0.0 70 0.0 0 0 1
+70 0.0 80 0.1 20 0.0 0 0 1
+20 0.0 70 0.0 50 0.0 0 0 1
+30 0.0 5 0.0 25 0.0 0 0 1
+9 0.0 30 0.0 60 0.0 0 0 1
+25 0.0 3 1.0 40 0.0 0 0 1
+16 0.0 22 0.0 18 0.1 0 0 1
+60 0.0 50 0.0 6 1.0 0 0 1
+40 0.0 60 0.0 0 0.0 0 0 1
+25 0.1 40 0.0 3 1.0 0 0 1
+90 0.0 2 1.0 4 1.0 0 0 1
+2 1.0 3 1.0 2 1.0 0 0 0
+3 0.9 2 1.0 4 1.0 0 0 0
+5 1.0 4 1.0 45 0.0 0 0 0
+12 0.8 70 0.0 3 1.0 0 0 0
+4 0.0 2 1.0 3 1.0 0 0 0
+6 0.2 3 1.0 0 0.0 0 0 0
+3 0.0 5 0.8 2 1.0 0 0 0
+30 0.7 10 1.0 8 0.9 0 0 0
+18 0.6 25 0.0 4 1.0 0 0 0
+5 0.3 2 0.9 1 1.0 0 0 0
+60 0.0 10 0.0 80 0.0 1 1 1
+8 0.0 0 0.0 60 0.0 1 1 1
+7 0.0 3 1.0 45 0.0 1 1 1
+20 0.0 40 0.0 30 0.0 1 1 1
+35 0.1 60 0.0 5 1.0 1 1 1
+12 0.0 5 0.0 9 0.0 1 1 1
+3 0.0 2 0.0 6 0.0 1 1 1
+10 0.0 2 1.0 12 0.0 1 1 1
+8 1.0 3 1.0 14 0.0 1 1 0
+14 0.0 8 1.0 9 1.0 1 1 0
+18 0.0 7 1.0 6 1.0 1 1 0
+6 0.9 40 0.0 4 1.0 1 1 0
+2 1.0 2 1.0 2 1.0 1 1 0
+60 0.0 50 0.0 40 0.0 0 1 1
+30 0.0 6 0.0 45 0.0 0 1 1
+7 0.0 3 1.0 50 0.0 0 1 1
+12 0.0 4 1.0 2 1.0 0 1 0
+6 0.0 2 0.0 3 0.0 0 1 0
+9 0.8 5 1.0 40 0.0 0 1 0
 """.strip()
 
 
@@ -80,10 +99,10 @@ def page_blocks(html: pa.Array) -> pa.Array:
     """The text blocks of each page with the features of ``FEATURES``."""
     pages = []
     for page in html:
-        own = list(blocks(page.as_py() or ""))
+        own = blocks(page.as_py() or "")
         edge = ("", 0, 0.0, 0)
         pages.append([
-            dict(zip(BLOCK.names, (b[0], *map(float, (b[1], b[2], before[1], before[2], after[1], after[2], b[3])))))
+            dict(zip(BLOCK.names, (b[0], *map(float, (b[1], b[2], before[1], before[2], after[1], after[2], *b[3:])))))
             for before, b, after in zip([edge, *own], own, [*own[1:], edge])])
     return pa.array(pages, pa.list_(pa.struct([("text", pa.string())] + [(f, pa.float64()) for f in FEATURES])))
 

@@ -232,6 +232,18 @@ def test_scripts_end_at_their_own_closing_tag():
     assert [b[0] for b in html_blocks.blocks(page)] == ["One", "Two", "Three", "Four"]
 
 
+def test_names_and_forms_around_an_article_do_not_hide_it(spark):
+    long = [" ".join(sentence(20 + i, 40)) for i in range(3)]
+    article = f"<article><h1 class='page-header'>The title</h1><p>{long[0]}<p>{long[1]}</article>"
+    menu = "<nav><a href=/>Home</a></nav><div class=sidebar><p>Some words on the side</div>"
+    pages = [f"<div class='content with-sidebar'>{article}{menu}</div>", f"<form id=page>{menu}{article}</form>",
+             f"<div class=sidebar>{article}</div>{menu}", f"<form><div><p>{long[0]}<p>{long[1]}</div>{menu}</form>",
+             f"{article}<form><p>{long[2]}</form><div id=comments><article class=comment-body><p>{long[2]}</article></div>"]
+    pages = spark.createDataFrame([(i, "u", p) for i, p in enumerate(pages)], "page_id long, url string, html string")
+    found = {r.page_id: r.text.split("\n\n") for r in main_text.extract(pages).collect()}
+    assert found == {i: (["The title"] if i != 3 else []) + long[:2] for i in range(5)}
+
+
 def test_held_out_blocks_are_classified(spark):
     lines = main_text.LABELLED.splitlines()
     model = main_text.train(spark, "\n".join(x for i, x in enumerate(lines) if i % 4))
