@@ -91,6 +91,90 @@ LABELLED = """
 12 0.0 4 1.0 2 1.0 0 1 0
 6 0.0 2 0.0 3 0.0 0 1 0
 9 0.8 5 1.0 40 0.0 0 1 0
+7 0.0 2 1.0 45 0.0 0 0 1
+4 0.0 60 0.0 50 0.0 0 0 1
+3 0.0 40 0.0 70 0.0 0 0 1
+6 0.0 3 1.0 30 0.0 0 0 1
+2 0.0 80 0.0 35 0.0 0 0 1
+5 0.0 55 0.0 25 0.0 0 0 1
+8 0.0 0 0.0 60 0.0 0 0 1
+1 0.0 30 0.0 40 0.0 0 0 1
+12 0.0 50 0.0 45 0.0 0 0 1
+10 0.0 35 0.0 8 0.0 0 0 1
+5 0.0 50 0.0 3 1.0 0 0 1
+9 0.0 45 0.0 0 0.0 0 0 1
+11 0.0 28 0.1 4 0.0 0 0 1
+40 0.3 50 0.0 60 0.0 0 0 1
+30 0.25 40 0.0 35 0.1 0 0 1
+25 0.4 60 0.0 30 0.0 0 0 1
+14 0.3 45 0.0 50 0.0 0 0 1
+10 0.4 35 0.0 40 0.0 0 0 1
+50 0.2 3 1.0 40 0.0 0 0 1
+22 0.35 5 0.0 60 0.0 0 0 1
+4 0.0 3 1.0 5 1.0 0 0 0
+3 0.0 4 0.9 2 1.0 0 0 0
+6 0.0 3 1.0 4 0.0 0 0 0
+5 0.0 4 0.0 3 0.0 0 0 0
+2 0.0 3 0.0 6 0.0 0 0 0
+8 0.0 2 1.0 2 1.0 0 0 0
+9 0.0 6 0.0 2 1.0 0 0 0
+3 1.0 50 0.0 60 0.0 0 0 0
+5 0.9 60 0.0 40 0.0 0 0 0
+4 0.8 40 0.0 2 1.0 0 0 0
+8 0.7 30 0.0 50 0.0 0 0 0
+20 0.7 4 1.0 5 1.0 0 0 0
+3 1.0 40 0.0 50 0.0 1 0 1
+6 0.9 20 0.0 30 0.0 1 0 1
+12 1.0 8 1.0 15 1.0 1 0 1
+5 1.0 4 1.0 6 1.0 1 0 1
+2 1.0 3 1.0 2 1.0 1 0 1
+4 1.0 5 1.0 70 0.0 1 0 1
+9 0.8 60 0.0 4 1.0 1 0 1
+30 0.7 12 0.0 5 0.0 1 0 1
+4 0.0 3 0.0 5 0.0 1 0 1
+6 0.0 2 1.0 3 1.0 1 0 1
+9 0.0 3 1.0 4 0.0 1 0 1
+2 0.0 4 0.0 3 1.0 1 0 1
+5 0.0 0 0.0 2 1.0 1 0 1
+15 0.0 6 1.0 5 1.0 1 0 1
+8 0.2 2 0.0 7 1.0 1 0 1
+3 0.5 5 0.0 2 0.0 1 0 1
+4 0.0 2 1.0 8 1.0 0 0 0
+5 0.0 12 1.0 9 0.9 0 0 0
+7 0.1 9 1.0 14 1.0 0 0 0
+3 0.0 20 0.8 6 1.0 0 0 0
+4 1.0 2 0.0 30 0.0 1 0 1
+6 1.0 0 0.0 12 0.0 1 0 1
+2 0.8 3 1.0 9 0.0 1 0 1
+12 0.0 50 0.0 4 1.0 0 0 1
+16 0.1 40 0.0 3 1.0 0 0 1
+9 0.0 60 0.0 2 1.0 0 0 1
+18 0.0 30 0.0 6 1.0 0 0 1
+40 0.3 30 0.0 4 1.0 0 0 1
+28 0.3 3 1.0 5 1.0 0 0 1
+5 0.0 40 0.0 0 0.0 0 0 1
+4 0.0 30 0.0 5 0.0 0 0 1
+8 0.0 35 0.0 3 0.0 0 0 1
+9 0.0 4 1.0 3 0.0 0 0 0
+12 0.0 3 0.0 4 0.0 0 0 0
+5 0.0 3 1.0 8 0.0 0 0 0
+6 0.0 5 0.0 9 0.0 0 0 0
+4 0.0 9 0.0 7 0.0 0 0 0
+40 0.0 2 0.0 3 0.0 0 0 1
+25 0.0 5 0.0 4 0.0 0 0 1
+60 0.1 1 0.0 2 0.0 0 0 1
+30 0.2 4 0.0 0 0.0 0 0 1
+80 0.0 0 0.0 0 0.0 0 0 1
+22 0.3 3 0.0 5 0.0 0 0 1
+18 0.3 3 1.0 40 0.0 0 0 1
+35 0.4 4 1.0 6 0.0 0 0 1
+30 0.4 6 1.0 25 0.0 0 0 1
+6 0.0 4 0.0 50 0.0 0 0 1
+4 0.0 6 0.0 40 0.0 0 0 1
+3 0.0 8 0.1 60 0.0 0 0 1
+10 0.0 5 0.0 25 0.0 0 0 1
+3 0.0 0 0.0 4 1.0 0 0 0
+5 0.0 0 0.0 2 0.0 0 0 0
 """.strip()
 
 
@@ -111,7 +195,7 @@ def train(spark: SparkSession, labelled: str = LABELLED):
     """A decision tree fitted to labelled blocks, one per line."""
     rows = [[float(x) for x in line.split()] for line in labelled.splitlines()]
     table = spark.createDataFrame([(Vectors.dense(r[:-1]), r[-1]) for r in rows], ["features", "label"])
-    return DecisionTreeClassifier(maxDepth=5, seed=1).fit(table)
+    return DecisionTreeClassifier(maxDepth=8, seed=1).fit(table)
 
 
 def as_condition(model, block: Column) -> Column:

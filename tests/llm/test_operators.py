@@ -244,6 +244,17 @@ def test_names_and_forms_around_an_article_do_not_hide_it(spark):
     assert found == {i: (["The title"] if i != 3 else []) + long[:2] for i in range(5)}
 
 
+def test_main_text_of_pages_without_article_elements(spark):
+    words = sentence(24, 200)
+    long = [" ".join(words[i:i + 40]) for i in (0, 40, 80)]
+    linked = f"{' '.join(words[120:135])} <a href=/x>{' '.join(words[135:141])}</a>"
+    body = ["A short title", long[0], "Subheading", linked, long[1], "One short paragraph of text.", "Another heading", long[2], "The last words of it."]
+    menu = "".join(f"<li><a href=/{i}>Menu entry {i}</a>" for i in range(5))
+    page = f"<ul>{menu}</ul><div>{''.join(f'<div>{b}</div>' for b in body)}</div><ul>{menu}</ul><div>Imprint</div>"
+    found = main_text.extract(spark.createDataFrame([(1, "u", page)], "page_id long, url string, html string")).first()
+    assert found.text.split("\n\n") == [re.sub("<.*?>", "", b) for b in body]
+
+
 def test_held_out_blocks_are_classified(spark):
     lines = main_text.LABELLED.splitlines()
     model = main_text.train(spark, "\n".join(x for i, x in enumerate(lines) if i % 4))
