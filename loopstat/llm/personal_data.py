@@ -38,7 +38,7 @@ SIGNS = {"email": "@", "ip": ".", "card": None, "phone": "+"}
 THING = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+(?: [^\s0-9@]*+[0-9@]\S*+)*+"
 SPAN = "array<struct<kind:int,start:int,end:int>>"
 
-#: Known identifiers a pattern must introduce, and digits an unseen identifier must have.
+#: Known identifiers a pattern must introduce, and digits an unseen one must have if it holds no at sign or two colons.
 MIN_SEEDS, MIN_DIGITS = 5, 6
 MIN_SCORE = 0.8
 ROUNDS = 3
@@ -121,7 +121,7 @@ def _things(df: DataFrame) -> DataFrame:
         last = F.lower(F.regexp_extract(F.right(t["before"], F.lit(80)), r"(\S+)\s*$", 1))
         two = F.lower(F.regexp_extract(F.right(t["before"], F.lit(80)), r"(\S+\s+\S+)\s*$", 1))
         return F.struct("row_key", t["start"].alias("start"), t["end"].alias("end"), F.sha2(t["match"], 256).alias("thing"),
-                        (F.length(_digits(t["match"])) >= MIN_DIGITS).alias("rich"),
+                        ((F.length(_digits(t["match"])) >= MIN_DIGITS) | t["match"].rlike("@|:[^ ]*:")).alias("rich"),
                         F.try_element_at(seed["kind"], F.lit(1)).alias("kind"),
                         F.array_distinct(F.filter(F.array(last, two), lambda p: p != "")).alias("patterns"))
 

@@ -164,6 +164,16 @@ def test_unseen_identifiers_are_learned_from_their_context(spark):
     assert found[41].spans == [] and len(found[0].spans) == 1
 
 
+def test_unseen_identifiers_may_have_few_digits(spark):
+    # made-up addresses
+    texts = [f"{' '.join(sentence(i, 5))} reach me: user{i}@mail{i}.example.org today" for i in range(40)]
+    texts += [f"{' '.join(sentence(i, 5))} my host: 10.0.0.{i} today" for i in range(40)]
+    texts += ["then reach me: anna@intranet today", "and my host: fe80::1 today", "some anna@home and 1::2 too", "my host: 12 today"]
+    found = {r.doc_id: [(s.kind, texts[r.doc_id][s.start:s.end]) for s in r.spans]
+             for r in personal_data.find(documents(spark, texts)).collect()}
+    assert [found[i] for i in range(80, 84)] == [[(0, "anna@intranet")], [(1, "fe80::1")], [], []]
+
+
 def test_words_encode_like_whole_texts():
     path = jobs.tokenizer_path()
     texts = [t or "" for t in ODD] + ["a \n b", "x\x1c y", ".\x1c.", "a\xa0 b", "it's  ok's", "a\t b\n", "tail ", "  lead", "é  z. Z!"]
