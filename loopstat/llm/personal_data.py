@@ -133,14 +133,17 @@ def _learned(things: DataFrame) -> DataFrame:
     links = things.select("thing", "kind", "rich", F.explode("patterns").alias("pattern")).groupBy("pattern", "thing").agg(
         F.max("kind").alias("kind"), F.max("rich").alias("rich"))
     links = written(links, "pattern-things")
-    known = links.groupBy("pattern").agg(F.count("kind").alias("seeds"), F.count("*").alias("n")).where(F.col("seeds") >= MIN_SEEDS)
-    links = written(links.join(known, "pattern"), "pattern-things")
+    # patterns with fewer things than that can never introduce enough identifiers
+    sizes = links.groupBy("pattern").agg(F.count("*").alias("n")).where(F.col("n") >= MIN_SEEDS)
+    links = written(links.join(sizes, "pattern"), "pattern-things")
     seeds = links.where("kind IS NOT NULL").select("pattern", "thing", "n", "kind", F.lit(1.0).alias("score"))
     unseen = links.where("kind IS NULL AND rich").select("pattern", "thing", "n")
     scored = seeds
     for _ in range(ROUNDS):
-        patterns = scored.groupBy("pattern", "n", "kind").agg(F.sum("score").alias("good")).select(
-            "pattern", "kind", (F.col("good") / (F.col("n") + 1)).alias("quality"))
+        # identifiers found so far count like seeds, so they can qualify further patterns
+        patterns = scored.groupBy("pattern", "n", "kind").agg(
+            F.sum("score").alias("good"), F.count_if(F.col("score") >= MIN_SCORE).alias("known")).where(
+            F.col("known") >= MIN_SEEDS).select("pattern", "kind", (F.col("good") / (F.col("n") + 1)).alias("quality"))
         likely = unseen.join(patterns, "pattern").groupBy("thing", "kind").agg(F.max("quality").alias("score"))
         likely = written(likely, "likely-things")
         scored = seeds.unionByName(unseen.join(likely, "thing").select("pattern", "thing", "n", "kind", "score"))

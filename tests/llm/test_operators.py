@@ -174,6 +174,15 @@ def test_unseen_identifiers_may_have_few_digits(spark):
     assert [found[i] for i in range(80, 84)] == [[(0, "anna@intranet")], [(1, "fe80::1")], [], []]
 
 
+def test_learned_identifiers_qualify_further_patterns(spark):
+    # made-up numbers: local ones follow both words, the last one only the word that no plain form follows
+    texts = [f"{' '.join(sentence(i, 5))} phone: +1 555 0100{i:03} today" for i in range(60)]
+    texts += [f"{' '.join(sentence(100 + i, 5))} {word} 5550{i:03} today" for i in range(10) for word in ("phone:", "fax:")]
+    texts += ["then fax: 5559999 today", "in chapter 5558888 of it"]
+    found = {r.doc_id: r.spans for r in personal_data.find(documents(spark, texts)).collect()}
+    assert [(s.kind, texts[80][s.start:s.end]) for s in found[80]] == [(3, "5559999")] and found[81] == []
+
+
 def test_words_encode_like_whole_texts():
     path = jobs.tokenizer_path()
     texts = [t or "" for t in ODD] + ["a \n b", "x\x1c y", ".\x1c.", "a\xa0 b", "it's  ok's", "a\t b\n", "tail ", "  lead", "é  z. Z!"]
