@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loopstat.llm import (decontaminate, host_quality, kd_shards, main_text, near_dup, packing, personal_data,
-                          token_files, url_rules, warc)
+from loopstat.llm import (decontaminate, exact_dup, host_quality, kd_shards, main_text, near_dup, packing, periodic,
+                          personal_data, source_divergence, token_files, url_rules, warc)
 from loopstat.llm.tables import read
 
 URL_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"),
@@ -82,3 +82,26 @@ def document_token_ids(spark: SparkSession, base_dir: str) -> DataFrame:
 def page_url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The verdict of the allow and block rules on every page's url."""
     return url_rules.judge(read(spark, base_dir, "pages"), URL_RULES)
+
+
+def document_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each document's exact copies, and whether it is the one that stays."""
+    return exact_dup.find_copies(read(spark, base_dir, "documents"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs, its longest one, and checksums of all runs and of the text without them."""
+    runs = periodic.periodic_runs(docs)
+    best = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"])))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    found = runs.select("doc_id", F.size("runs").cast("long").alias("n_runs"), best.alias("best"),
+                        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+                        F.sha2("collapsed", 256).alias("collapsed_sha256"))
+    return found.select("doc_id", "n_runs", (-F.col("best.col2")).alias("start"), F.col("best.length").alias("length"),
+                        (-F.col("best.col3")).alias("period"),
+                        F.expr("1000 * best.length div -best.col3").alias("exponent_milli"), "runs_sha256", "collapsed_sha256")
+
+
+def source_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their terms, and the terms typical of each."""
+    return source_divergence.divergence(read(spark, base_dir, "documents"))
