@@ -5,6 +5,9 @@ tokenizer never merges across the white space between two words, so the ids
 of a text are the ids of its words in a row. Each distinct word is encoded
 once per worker process and looked up from then on; the result is the same as
 encoding the whole text at once.
+
+Words are known by two 64-bit hashes and kept in numpy arrays, at about 40
+bytes each. Texts are cut, hashed and put together again as arrays as well.
 """
 
 from __future__ import annotations
@@ -13,24 +16,69 @@ import functools
 import itertools
 import json
 import os
-import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from loopstat.llm.words import bites
+from loopstat.llm.words import bites, mix, text_bytes
+
+#: Distinct words one worker process remembers; beyond that it drops those learned first.
+MAX_WORDS = 700_000
+#: New words join the others once there are a quarter as many, and at least a quarter of this.
+LEAST_MERGED = 400_000
+#: Longer stretches without a space are encoded as they come, in bytes.
+LONGEST_WORD = 1 << 12
+
+_MULTIPLIERS = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
+_SPACE = np.zeros(256, bool)
+_SPACE[[9, 10, 11, 12, 13, 28, 29, 30, 31, 32]] = True
+
+
+@functools.cache
+def _powers(multiplier: int) -> np.ndarray:
+    out = np.full(LONGEST_WORD, multiplier, np.uint64)
+    return np.multiply.accumulate(out)
+
+
+def _ends_word(data: np.ndarray) -> np.ndarray:
+    """Whether each byte ends a character that no definition of white space includes (false for a few others, such as dashes)."""
+    before = np.append(np.uint8(0), data[:-1])
+    lead = np.append(np.zeros(2, np.uint8), data[:-2])[:len(data)]
+    wide = ((before == 0xC2) & ((data == 0x85) | (data == 0xA0))) | (
+        (lead >= 0xE1) & (lead <= 0xE3) & ((before == 0x80) | (before == 0x81) | (before == 0x9A)))
+    return ~(_SPACE[data] | wide)
 
-#: Distinct words one worker process remembers before it starts afresh (about 150 bytes each).
-MAX_WORDS = 300_000
-#: The same for word pieces and other parts of texts, which seldom come back.
-MAX_PIECES = 50_000
 
-#: A place before a space or line feed that follows a character no definition of white space includes.
-_WORD_GAP = re.compile(r"(?<=[^\s\x1c-\x1f\x85\xa0])(?=[ \n])")
+class _Memory:
+    """Ids of words by hash: ``keys`` ascend, ``checks`` are second hashes, and each word has a stretch of ``ids``."""
 
-_MARKS = (".", ",", "!", "?", ";", ":")
+    def __init__(self) -> None:
+        self.keys = self.checks = np.zeros(0, np.uint64)
+        self.starts, self.ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The place of each key, or -1."""
+        if not len(self.keys):
+            return np.full(len(keys), -1)
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[at] == keys, at, -1)
+
+    def add(self, keys: np.ndarray, checks: np.ndarray, counts: np.ndarray, ids: np.ndarray) -> None:
+        """Add words whose keys are not there yet."""
+        keys, checks = np.append(self.keys, keys), np.append(self.checks, checks)
+        starts = np.append(self.starts[:-1], len(self.ids) + np.cumsum(counts) - counts)
+        counts, order = np.append(np.diff(self.starts), counts), np.argsort(keys)
+        self.keys, self.checks = keys[order], checks[order]
+        self.ids = np.append(self.ids, ids)[stretches(starts[order], counts[order])]
+        self.starts = np.append(0, np.cumsum(counts[order]))
+
+
+def stretches(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The indices of all items of the given stretches, one stretch after the other."""
+    ends = np.cumsum(counts)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + counts, counts)
 
 
 class WordEncoder:
@@ -43,72 +91,88 @@ class WordEncoder:
         self.by_word = (pre.get("type") == "ByteLevel" and pre.get("use_regex", True)
                         and not pre.get("add_prefix_space") and not spec.get("normalizer")
                         and not any(t["lstrip"] or t["rstrip"] or " " in t["content"] for t in spec["added_tokens"]))
-        self.packed = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
-        self.marks = dict(zip(_MARKS, self._encode(list(_MARKS))))
-        self.added = [t["content"] for t in spec["added_tokens"]]
-        self.heads: dict[str, bytes] = {}
-        self.words: dict[str, bytes | None] = {}
-        self.parts: dict[str, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.asarray(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        """Ids of words that each start with a space or line feed, from the model's own merges.
-
-        The words are split in one go, as a text, and each distinct piece is merged once.
+        #: Bytes that each id stands for; a byte-level vocabulary has one character for each.
+        self.widths = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
+        for token, i in self.tokenizer.get_vocab().items():
+            self.widths[i] = len(token)
+        for token in spec["added_tokens"]:
+            self.widths[token["id"]] = len(token["content"].encode())
+        self.memories = [_Memory(), _Memory()]  # new words go to the second, which now and then joins the first
+
+    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and how many each has."""
+        ids = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.fromiter(itertools.chain.from_iterable(ids), np.uint32), np.array([len(x) for x in ids], np.int64)
+
+    def _cut(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Where words start: at each text, and at each space or line feed after a word."""
+        starts = np.append(False, _ends_word(data)[:-1]) & ((data == 32) | (data == 10))
+        starts[offsets[:-1][np.diff(offsets) > 0]] = True
+        return np.flatnonzero(starts)
+
+    def _learn(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, keys: np.ndarray, checks: np.ndarray) -> None:
+        """Encode distinct words and add them to the newer memory.
+
+        Words between white space are encoded in one go, as a text, and told
+        apart by the bytes that the ids stand for.
         """
-        text = "".join(words)
-        if any(a in text for a in self.added):
-            return self._encode(words)
-        pieces, merge, packed = self.pieces, self.tokenizer.model.tokenize, self.packed
-        ends, out, ids, k = list(itertools.accumulate(map(len, words))), [], b"", 0
-        for piece, (_, end) in self.tokenizer.pre_tokenizer.pre_tokenize_str(text):
-            if piece not in pieces:
-                pieces[piece] = b"".join([packed[t.id] for t in merge(piece)])
-            ids += pieces[piece]
-            if end == ends[k]:
-                out.append(ids)
-                ids = b""
-                k += 1
-        return out
-
-    def _learn(self, memory: dict, texts: Iterable[str]) -> None:
-        new = [t for t in dict.fromkeys(texts) if t not in memory]
-        memory.update(zip(new, self._encode(new)))
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as bytes, four per id."""
-        if not self.by_word:
-            return self._encode(texts)
-        for memory, most in ((self.words, MAX_WORDS), (self.heads, MAX_PIECES), (self.parts, MAX_PIECES), (self.pieces, MAX_PIECES)):
-            if len(memory) > most:
-                memory.clear()
-        split = [t.replace("\n", " \n").split(" ") for t in texts]
-        self._learn(self.heads, (s[0] for s in split))
-        new = set().union(*split).difference(self.words)
-        # a closing mark after a letter is a piece of its own
-        marked = [w for w in new if w[-1:] in _MARKS and w[-2:-1].isalpha()]
-        new.difference_update(marked)
-        new.update(b for w in marked if (b := w[:-1]) not in self.words)
-        # a word that ends in white space may share a token with the space after it
-        whole = [w for w in new if w and not w[-1].isspace()]
-        self.words.update(dict.fromkeys(new))
-        self.words.update(zip(whole, self._encode_words([w if w[0] == "\n" else " " + w for w in whole])))
-        self.words.update([(w, self.words[w[:-1]] + self.marks[w[-1]]) for w in marked])
-        out = []
-        word = self.words.__getitem__
-        for text, (head, *rest) in zip(texts, split):
-            try:
-                if head and head[-1].isspace():
-                    raise TypeError
-                out.append(self.heads[head] + b"".join(map(word, rest)))
-            except TypeError:  # runs of white space: cut only where a word ends
-                parts = _WORD_GAP.split(text)
-                self._learn(self.parts, parts)
-                out.append(b"".join(map(self.parts.__getitem__, parts)))
-        return out
+        inner = _SPACE[data[starts]] & _ends_word(data)[starts + lengths - 1]
+        order = np.argsort(~inner, kind="stable")
+        starts, lengths, inner = starts[order], lengths[order], np.count_nonzero(inner)
+        ids, _ = self._encode([data[stretches(starts[:inner], lengths[:inner])].tobytes().decode()])
+        ends = np.searchsorted(np.cumsum(self.widths[ids]), np.cumsum(lengths[:inner]), "left") + 1
+        raw = data.tobytes()
+        others, counts = self._encode([raw[a:a + n].decode() for a, n in zip(starts[inner:].tolist(), lengths[inner:].tolist())])
+        ids, counts = np.append(ids, others), np.append(np.diff(ends, prepend=0), counts)
+        old, new = self.memories
+        if len(old.keys) > MAX_WORDS:
+            self.memories = old, new = [new, _Memory()]
+        new.add(keys[order], checks[order], counts, ids)
+        if 4 * len(new.keys) > len(old.keys) + LEAST_MERGED:
+            fresh = old.find(new.keys) < 0
+            counts = np.diff(new.starts)[fresh]
+            old.add(new.keys[fresh], new.checks[fresh], counts, new.ids[stretches(new.starts[:-1][fresh], counts)])
+            self.memories = [old, _Memory()]
+
+    def encode_column(self, text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and where each text starts (one more entry than texts). Null: empty."""
+        data, offsets = text_bytes(text)
+        starts = self._cut(data, offsets) if self.by_word and len(data) else np.zeros(0, np.int64)
+        lengths = np.diff(np.append(starts, len(data)))
+        if not len(starts) or lengths.max() > LONGEST_WORD:
+            return self._directly(text)
+        inside = np.arange(len(data)) - np.repeat(starts, lengths)
+        codes = data.astype(np.uint64) + np.uint64(1)
+        keys, checks = (mix(np.add.reduceat(codes * _powers(m)[inside], starts)) for m in _MULTIPLIERS)
+        distinct, first, which = np.unique(keys, return_index=True, return_inverse=True)
+        found = [m.find(distinct) for m in self.memories]
+        new = first[(found[0] < 0) & (found[1] < 0)]
+        if len(new):
+            self._learn(data, starts[new], lengths[new], keys[new], checks[new])
+            found = [m.find(distinct) for m in self.memories]
+        known, counts = np.zeros(len(distinct), np.uint64), np.zeros(len(distinct), np.int64)
+        for memory, at in zip(self.memories, found):
+            own = at >= 0
+            known[own], counts[own] = memory.checks[at[own]], memory.starts[at[own] + 1] - memory.starts[at[own]]
+        if np.any(known[which] != checks):  # two words share a hash
+            return self._directly(text)
+        places = np.cumsum(counts) - counts
+        ids = np.zeros(counts.sum(), np.uint32)
+        for memory, at in zip(self.memories, found):
+            own = at >= 0
+            ids[stretches(places[own], counts[own])] = memory.ids[stretches(memory.starts[at[own]], counts[own])]
+        ends = np.append(0, np.cumsum(counts[which]))
+        return ids[stretches(places[which], counts[which])], ends[np.searchsorted(starts, offsets)]
+
+    def encode(self, texts: pa.Array | list[str | None]) -> list[bytes]:
+        """The ids of each text as bytes, four per id. Null: none."""
+        ids, bounds = self.encode_column(pa.array(texts, pa.string()) if isinstance(texts, list) else texts)
+        raw = ids.astype("<u4", copy=False).tobytes()
+        return [raw[a:b] for a, b in itertools.pairwise((4 * bounds).tolist())]
+
+    def _directly(self, text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids, counts = self._encode([t or "" for t in text.to_pylist()])
+        return ids, np.append(0, np.cumsum(counts))
 
 
 @functools.lru_cache(maxsize=2)
@@ -123,5 +187,5 @@ def encoded(texts: pa.Array, encoder: WordEncoder) -> Iterator[tuple[int, list[b
     pa.default_memory_pool().release_unused()  # left over from other tasks of this worker
     row = 0
     for bite in bites(texts, 1 << 20):
-        yield row, encoder.encode([t or "" for t in bite.to_pylist()])
+        yield row, encoder.encode(bite)
         row += len(bite)
