@@ -23,7 +23,7 @@ from loopstat.session import scratch_path
 LINKS = ("downstream", "upstream")
 
 
-def _materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame) -> DataFrame:
     """Write one round's result below the checkpoint folder and read it back.
 
     This cuts the lineage like a checkpoint and also resets Spark's size
@@ -71,10 +71,10 @@ def walks(stations: DataFrame, links=LINKS, starts: DataFrame | None = None) ->
     """
     hops = link_edges(stations, links).select("link", "src", "dst", F.lit(1).alias("hops"), "miles")
     first = hops if starts is None else hops.join(starts, ["link", "src"], "left_semi")
-    both = _materialize(hops.withColumn("jump", F.lit(True)).unionByName(first.withColumn("jump", F.lit(False))))
+    both = materialize(hops.withColumn("jump", F.lit(True)).unionByName(first.withColumn("jump", F.lit(False))))
     span = 1
     while not both.where(~F.col("jump") & (F.col("hops") == span)).isEmpty():
-        both = _materialize(_double(both))
+        both = materialize(_double(both))
         span *= 2
     return both.where(~F.col("jump")).drop("jump")
 
@@ -91,10 +91,10 @@ def _double(both: DataFrame) -> DataFrame:
 
 def cycle_stations(stations: DataFrame, link: str = "downstream") -> DataFrame:
     """``stationid`` of the stations on a cycle: where walks of at least as many hops as there are stations end."""
-    jumps = _materialize(link_edges(stations, (link,)).select("src", "dst"))
+    jumps = materialize(link_edges(stations, (link,)).select("src", "dst"))
     span, most = 1, jumps.count()
     while span <= most and not jumps.isEmpty():
-        jumps = _materialize(jumps.alias("a").join(jumps.alias("b"), F.col("a.dst") == F.col("b.src")).select("a.src", "b.dst").distinct())
+        jumps = materialize(jumps.alias("a").join(jumps.alias("b"), F.col("a.dst") == F.col("b.src")).select("a.src", "b.dst").distinct())
         span *= 2
     return jumps.select(F.col("dst").alias("stationid")).distinct()
 
@@ -209,24 +209,18 @@ def route_travel_time(requests: DataFrame, stations: DataFrame, buckets: DataFra
     return g.select("request_id", "stations", F.when(F.col("_missing") == 0, F.col("_minutes")).alias("minutes"))
 
 
-def chain_components(stations: DataFrame) -> DataFrame:
-    """Connected pieces of the undirected link graph, labelled by their smallest station id.
+def connected_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Nodes ``v`` of any ordered type with ``label``, the smallest node that undirected ``edges`` (``a, b``) connect them to.
 
     Label propagation with root hooking and pointer jumping: each round,
-    every edge offers its smaller label both to the other station and to the
-    station that station's label points at (merging whole label trees at
-    once), then every station takes the label of its label. Labels only fall
-    and always name a station of the same piece, so the loop stops when a
+    every edge offers its smaller label both to the other node and to the
+    node that node's label points at (merging whole label trees at
+    once), then every node takes the label of its label. Labels only fall
+    and always name a node of the same piece, so the loop stops when a
     round changes nothing.
     """
-    ids = stations.select("stationid")
-    half = []
-    for link in LINKS:
-        e = stations.select(F.col("stationid").alias("a"), F.col(link).alias("b")).where(F.col("b") != 0)
-        half.append(e.join(ids.withColumnRenamed("stationid", "b"), "b", "left_semi"))
-    edges = half[0].unionByName(half[1])
-    edges = _materialize(edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
-    labels = _materialize(ids.select(F.col("stationid").alias("v"), F.col("stationid").alias("label")))
+    edges = materialize(edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
+    labels = materialize(nodes.select("v", F.col("v").alias("label")))
     while True:
         la = labels.select(F.col("v").alias("a"), F.col("label").alias("la"))
         lb = labels.select(F.col("v").alias("b"), F.col("label").alias("lb"))
@@ -238,11 +232,21 @@ def chain_components(stations: DataFrame) -> DataFrame:
         jumped = m.alias("x").join(m.alias("y"), F.col("x.label") == F.col("y.v"), "left").select(
             F.col("x.v").alias("v"),
             F.least(F.col("x.label"), F.coalesce(F.col("y.label"), F.col("x.label"))).alias("label"))
-        jumped = _materialize(jumped)
+        jumped = materialize(jumped)
         changed = jumped.alias("n").join(labels.alias("o"), "v").where(F.col("n.label") != F.col("o.label"))
         labels = jumped
         if changed.isEmpty():
-            break
+            return labels
+
+
+def chain_components(stations: DataFrame) -> DataFrame:
+    """Connected pieces of the undirected link graph, labelled by their smallest station id."""
+    ids = stations.select("stationid")
+    half = []
+    for link in LINKS:
+        e = stations.select(F.col("stationid").alias("a"), F.col(link).alias("b")).where(F.col("b") != 0)
+        half.append(e.join(ids.withColumnRenamed("stationid", "b"), "b", "left_semi"))
+    labels = connected_labels(ids.withColumnRenamed("stationid", "v"), half[0].unionByName(half[1]))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(F.col("v").alias("stationid"), F.col("label").alias("component"),
                                               "component_size")

@@ -42,3 +42,24 @@ SELECT s.stationid, s.startdate, s.startdate + INTERVAL 5 MINUTE AS enddate,
        b.stationid IS NULL AS filled
 FROM slots s LEFT JOIN kb b ON b.stationid = s.stationid AND b.startdate = s.startdate
 """, ['startdate', 'enddate'])
+
+CONGESTION_EVENTS_SQL = utc_wall(BUCKETS_WITH.replace("WITH", "WITH RECURSIVE", 1) + _KNOWN + f""",
+c AS (
+    SELECT row_number() OVER (ORDER BY startdate, b.stationid) AS id, b.stationid, startdate, total_volume,
+           coalesce(length, 0) AS miles, upstream, downstream
+    FROM kb b JOIN road_stations s ON s.stationid = b.stationid WHERE {_SPEED} < 30
+),
+e AS (
+    SELECT x.id AS a, y.id AS b FROM c x JOIN c y ON y.stationid = x.stationid AND y.startdate = x.startdate + INTERVAL 5 MINUTE
+    UNION SELECT x.id, y.id FROM c x JOIN c y ON y.startdate = x.startdate AND y.stationid <> x.stationid
+    AND (x.upstream = y.stationid OR x.downstream = y.stationid)
+),
+u AS (SELECT a, b FROM e UNION SELECT b, a FROM e),
+r(id, reached) AS (SELECT id, id FROM c UNION SELECT r.id, u.b FROM r JOIN u ON u.a = r.reached WHERE u.b > r.id),
+roots AS (SELECT reached AS id, min(id) AS root FROM r GROUP BY reached),
+m AS (SELECT root, startdate, sum(miles) AS miles FROM c JOIN roots USING (id) GROUP BY root, startdate)
+SELECT f.startdate AS event_start, f.stationid AS first_station, max(c.startdate) + INTERVAL 5 MINUTE AS event_end,
+       count(DISTINCT c.stationid) AS stations, count(*) AS buckets, CAST(sum(c.total_volume) AS BIGINT) AS volume,
+       (SELECT max(miles) FROM m WHERE m.root = roots.root) AS max_miles
+FROM c JOIN roots USING (id) JOIN c f ON f.id = roots.root GROUP BY roots.root, f.startdate, f.stationid
+""", ['event_start', 'event_end'])

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loopstat.operators import approx, directory, edits, forecast, graph, quality, rollup, series, travel, volume
+from loopstat.operators import (approx, congestion, directory, edits, forecast, graph, periods, quality, rollup, series,
+                                travel, volume)
 from loopstat import schemas
 from loopstat.functions.timecols import LOCAL_TZ, day_bounds, to_instant
 from loopstat.plans import menu, refresh
@@ -371,3 +372,13 @@ def corridor_daily_delay(spark: SparkSession, base_dir: str) -> DataFrame:
 def station_hourly_occupancy(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Inputs(spark, base_dir)
     return volume.station_hourly_occupancy(t.readings, t.detectors, t.stations)
+
+
+def congestion_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Inputs(spark, base_dir)
+    return congestion.congestion_events(_buckets(t), t.stations)
+
+
+def work_period_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Inputs(spark, base_dir)
+    return periods.period_impact(_buckets(t), periods.work_periods(t.edits, t.stations))
