@@ -4,7 +4,7 @@ These walk one hop per recursion step and carry the visited path to stop at
 a repeat: the plain statement of each walk.
 """
 
-from loopstat.operators.rollup_sql import BUCKETS_WITH
+from loopstat.operators.rollup_sql import BUCKETS_WITH, LOCAL_TZ, utc_wall
 
 STATION_REACHABILITY_SQL = """
 WITH RECURSIVE w(src, cur, hops, miles, path) AS (
@@ -122,3 +122,39 @@ r(src, dst) AS (
 )
 SELECT src AS stationid, min(dst) AS component, count(*) AS component_size FROM r GROUP BY src
 """
+
+DEPARTURE_TRIP_TIMES_SQL = utc_wall(BUCKETS_WITH.replace("WITH", "WITH RECURSIVE", 1) + ",\n" + _ROUTE_WALK.replace(
+    "WITH RECURSIVE", "", 1) + f""",
+b AS (SELECT *, hour(timezone('{LOCAL_TZ}', startdate)) AS h FROM buckets),
+own AS (SELECT stationid, h, sum(total_speed) AS s, sum(total_volume) AS v FROM b GROUP BY ALL),
+road AS (SELECT highwayid, h, sum(total_speed) AS s, sum(total_volume) AS v FROM b JOIN road_stations USING (stationid) GROUP BY ALL),
+ever AS (SELECT highwayid, sum(s) AS s, sum(v) AS v FROM road GROUP BY ALL),
+trip(request_id, hop, secs, measured) AS (
+    SELECT request_id, 0, epoch_us(requested_at) / 1e6, 0 FROM (SELECT DISTINCT request_id, requested_at FROM route_requests)
+    UNION ALL
+    SELECT request_id, hop + 1,
+           CASE WHEN coalesce(bucket, own, road, ever) IS NOT NULL
+                THEN secs + coalesce(length / coalesce(bucket, own, road, ever) * 3600, 0) END,
+           measured + CASE WHEN bucket IS NULL THEN 0 ELSE 1 END
+    FROM (
+        SELECT t.*, s.length,
+               CASE WHEN n.total_speed > 0 AND n.total_volume > 0 THEN n.total_speed / n.total_volume END AS bucket,
+               CASE WHEN o.s > 0 AND o.v > 0 THEN o.s / o.v END AS own,
+               CASE WHEN r.s > 0 AND r.v > 0 THEN r.s / r.v END AS road,
+               CASE WHEN e.s > 0 AND e.v > 0 THEN e.s / e.v END AS ever
+        FROM trip t JOIN route q ON q.request_id = t.request_id AND q.hop = t.hop
+        JOIN road_stations s ON s.stationid = q.stationid
+        LEFT JOIN b n ON n.stationid = q.stationid AND epoch_us(n.startdate) = floor(t.secs / 300) * 300000000
+        LEFT JOIN own o ON o.stationid = q.stationid AND o.h = hour(timezone('{LOCAL_TZ}', to_timestamp(t.secs)))
+        LEFT JOIN road r ON r.highwayid = s.highwayid AND r.h = hour(timezone('{LOCAL_TZ}', to_timestamp(t.secs)))
+        LEFT JOIN ever e ON e.highwayid = s.highwayid
+        WHERE t.secs IS NOT NULL
+    )
+),
+sizes AS (SELECT request_id, count(*) AS stations FROM (SELECT DISTINCT request_id, hop FROM route) GROUP BY request_id)
+SELECT z.request_id, r.requested_at AS departure, CAST(z.stations AS INTEGER) AS stations,
+       CASE WHEN t.secs IS NOT NULL THEN CAST(t.measured AS INTEGER) END AS measured,
+       (t.secs - epoch_us(r.requested_at) / 1e6) / 60 AS minutes
+FROM sizes z JOIN (SELECT DISTINCT request_id, requested_at FROM route_requests) r USING (request_id)
+LEFT JOIN trip t ON t.request_id = z.request_id AND t.hop = z.stations
+""", ["departure"])

@@ -67,3 +67,11 @@ STORED_BUCKET_RANGE_SQL = utc_wall(BUCKETS_WITH + f"""
 SELECT * FROM buckets
 WHERE startdate >= {local_instant_sql("'2026-09-17 00:00:00'")} AND enddate < {local_instant_sql("'2026-09-18 00:00:00'")}
 """, ["startdate", "enddate"])
+
+CORRECTED_BUCKETS_SQL = utc_wall(BUCKETS_WITH.replace("WITH", """WITH valid AS (
+    SELECT * FROM loop_readings WHERE starttime IS NOT NULL AND detectorid IN (SELECT detectorid FROM loop_detectors)
+    AND NOT coalesce(speed < 0 OR speed > 200, false) AND NOT coalesce(volume < 0, false)
+), latest AS (
+    SELECT * FROM valid QUALIFY row_number() OVER (
+        PARTITION BY detectorid, starttime ORDER BY received_at DESC, volume DESC NULLS LAST, speed DESC NULLS LAST) = 1
+),""", 1).replace("FROM loop_readings r", "FROM latest r") + "\nSELECT * FROM buckets", ["startdate", "enddate"])

@@ -100,3 +100,16 @@ FROM buckets b JOIN road_stations s ON b.stationid = s.stationid
 WHERE s.length IS NOT NULL AND b.total_volume <> 0 AND b.total_speed <> 0
 GROUP BY ALL
 """
+
+NAMED_ROAD_PEAK_TIMES_SQL = BUCKETS_WITH + _CORRIDOR + f""",
+road AS (
+    SELECT highwayid, upper(trim(highwayname)) AS highwayname, upper(trim(direction)) AS direction FROM road_highways
+    WHERE highwayname IS NOT NULL AND direction IS NOT NULL
+),
+miles AS (SELECT highwayname, direction, sum(l) AS l FROM road JOIN corridor USING (highwayid) GROUP BY ALL)
+SELECT r.highwayname, r.direction, period, count(DISTINCT local_date) AS days, CAST(sum(total_volume) AS BIGINT) AS volume,
+       {_TT.format(v="sum(total_volume)", s="sum(total_speed)", l="any_value(m.l)", f=60)} AS travel_minutes
+FROM pb JOIN road r USING (highwayid) JOIN miles m ON m.highwayname = r.highwayname AND m.direction = r.direction
+WHERE startdate >= {local_instant_sql("'2026-09-17 00:00:00'")} AND enddate < {local_instant_sql("'2026-11-15 00:00:00'")}
+GROUP BY r.highwayname, r.direction, period
+"""

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loopstat.operators import (approx, congestion, directory, edits, forecast, graph, periods, quality, rollup, series,
-                                travel, volume)
+from loopstat.operators import (approx, congestion, directory, edits, forecast, graph, names, periods, quality, roads,
+                                rollup, series, travel, trips, volume)
 from loopstat import schemas
 from loopstat.functions.timecols import LOCAL_TZ, day_bounds, to_instant
 from loopstat.plans import menu, refresh
@@ -382,3 +382,25 @@ def congestion_events(spark: SparkSession, base_dir: str) -> DataFrame:
 def work_period_impact(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Inputs(spark, base_dir)
     return periods.period_impact(_buckets(t), periods.work_periods(t.edits, t.stations))
+
+
+def departure_trip_times(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Inputs(spark, base_dir)
+    return trips.departure_trip_times(t.requests, t.stations, _buckets(t))
+
+
+def corrected_bucket_merge(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Inputs(spark, base_dir)
+    return files.corrected_bucket_merge(t.readings, t.detectors, scratch_path(spark, "corrected-buckets"), MERGE_CUTOFFS)
+
+
+def named_road_peak_times(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Inputs(spark, base_dir)
+    root = scratch_path(spark, "buckets")
+    files.publish_buckets(_buckets(t), root)
+    return roads.stored_road_peak_times(spark, root, t.stations, t.highways)
+
+
+def station_name_suggestions(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Inputs(spark, base_dir)
+    return names.station_name_suggestions(t.edits, t.requests, t.stations)

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loopstat import schemas
-from loopstat.functions.timecols import to_instant
-from loopstat.operators.rollup import aggregate_buckets, station_readings, with_bucket_date
+from loopstat.functions.timecols import to_instant, utc_date
+from loopstat.operators.quality import clean_readings, latest_reading_dedup
+from loopstat.operators.rollup import aggregate_buckets, bucket_rollup, station_readings, with_bucket_date
 from loopstat.sources import partitions
 
 OFFSET_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ssx"
@@ -124,9 +125,9 @@ def read_bucket_range(spark: SparkSession, root: str, lo, hi) -> DataFrame:
     return b.select(*schemas.BUCKET_COLUMNS)
 
 
-def read_buckets(spark: SparkSession, root: str) -> DataFrame:
-    """The whole stored bucket table."""
-    return partitions.read(spark, root, STORED_BUCKETS).select(*schemas.BUCKET_COLUMNS)
+def read_buckets(spark: SparkSession, root: str, dates: list[dt.date] | None = None) -> DataFrame:
+    """The stored bucket table, or only the given UTC dates of it."""
+    return partitions.read(spark, root, STORED_BUCKETS, only=dates).select(*schemas.BUCKET_COLUMNS)
 
 
 def merge_buckets(current: DataFrame, delta: DataFrame) -> DataFrame:
@@ -153,6 +154,25 @@ def merged_until(spark: SparkSession, root: str) -> dt.datetime | None:
     return dt.datetime.fromisoformat(last.removeprefix(_REACHED)) if last else None
 
 
+def _unmerged(readings: DataFrame, root: str, cutoffs) -> tuple[dt.datetime | None, list[dt.datetime]]:
+    """Where the stored buckets stand, and the ends of the batches after that; the last is just after the newest arrival."""
+    reached = merged_until(readings.sparkSession, root)
+    newest = readings.agg(F.max(F.unix_micros("received_at"))).first()[0]
+    end = dt.datetime.fromtimestamp(0, dt.timezone.utc) + dt.timedelta(microseconds=(newest or 0) + 1)
+    inner = {c for c in (to_instant(c, "UTC") for c in cutoffs) if c < end}
+    return reached, sorted(c for c in inner | {end} if reached is None or c > reached)
+
+
+def _arrived(reached: dt.datetime | None, hi: dt.datetime):
+    """Condition for the readings of the batch from ``reached`` to ``hi``; the first also has those without an arrival time."""
+    before = F.col("received_at") < F.lit(hi)
+    return before | F.col("received_at").isNull() if reached is None else before & (F.col("received_at") >= F.lit(reached))
+
+
+def _run_id(hi: dt.datetime) -> str:
+    return _REACHED + hi.astimezone(dt.timezone.utc).isoformat(timespec="microseconds")
+
+
 def incremental_bucket_merge(readings: DataFrame, detectors: DataFrame, root: str, cutoffs) -> DataFrame:
     """Bring the stored bucket table up to date with the readings that arrived since the last run.
 
@@ -165,15 +185,10 @@ def incremental_bucket_merge(readings: DataFrame, detectors: DataFrame, root: st
     all readings. Readings without an arrival time belong to the first batch.
     """
     spark = readings.sparkSession
-    reached = merged_until(spark, root)
-    newest = readings.agg(F.max(F.unix_micros("received_at"))).first()[0]
-    end = dt.datetime.fromtimestamp(0, dt.timezone.utc) + dt.timedelta(microseconds=(newest or 0) + 1)
-    inner = {c for c in (to_instant(c, "UTC") for c in cutoffs) if c < end}
-    for hi in sorted(c for c in inner | {end} if reached is None or c > reached):
-        new = F.col("received_at") < F.lit(hi)
-        new = new | F.col("received_at").isNull() if reached is None else new & (F.col("received_at") >= F.lit(reached))
-        run_id = _REACHED + hi.astimezone(dt.timezone.utc).isoformat(timespec="microseconds")
-        delta = with_bucket_date(aggregate_buckets(station_readings(readings.where(new), detectors)))
+    reached, ends = _unmerged(readings, root, cutoffs)
+    for hi in ends:
+        run_id = _run_id(hi)
+        delta = with_bucket_date(aggregate_buckets(station_readings(readings.where(_arrived(reached, hi)), detectors)))
         path = partitions.write_dates(delta, f"{root.rstrip('/')}/_delta/{run_id.replace(':', '')}", "bucket_date")
         delta = spark.read.schema(STORED_BUCKETS).parquet(path)
         dates = [x[0] for x in delta.select("bucket_date").distinct().collect()]
@@ -184,3 +199,29 @@ def incremental_bucket_merge(readings: DataFrame, detectors: DataFrame, root: st
         partitions.write_dates(with_bucket_date(merge_buckets(current, delta)), root, "bucket_date", run_id=run_id)
         reached = hi
     return read_buckets(spark, root)
+
+
+def corrected_bucket_merge(readings: DataFrame, detectors: DataFrame, root: str, cutoffs) -> DataFrame:
+    """Bring a stored bucket table up to date in which each reading counts once, in its latest valid version.
+
+    Batches, reruns and stops work as in ``incremental_bucket_merge``. A
+    corrected reading must take back what its earlier version added, and sums
+    of floating-point speeds cannot be undone exactly. So the dates that a
+    batch's valid readings fall on are summed anew, from all readings of those
+    dates that arrived until then, and replaced. Late corrections touch few
+    dates, and the dates bound what is read. ``readings`` must therefore still
+    hold the earlier arrivals of any date that can be corrected.
+    """
+    reached, ends = _unmerged(readings, root, cutoffs)
+    for hi in ends:
+        new = clean_readings(readings.where(_arrived(reached, hi)), detectors)
+        dates = [x[0] for x in new.select(utc_date("starttime")).distinct().collect()]
+        if not dates:  # nothing to commit: the next batch starts where this one did
+            continue
+        lo, past = (to_instant(d, "UTC") for d in (min(dates), max(dates) + dt.timedelta(days=1)))
+        so_far = readings.where(_arrived(None, hi) & (F.col("starttime") >= F.lit(lo)) & (F.col("starttime") < F.lit(past))
+                                & utc_date("starttime").isin(dates))
+        latest = latest_reading_dedup(clean_readings(so_far, detectors))
+        partitions.write_dates(with_bucket_date(bucket_rollup(latest, detectors)), root, "bucket_date", run_id=_run_id(hi))
+        reached = hi
+    return read_buckets(readings.sparkSession, root)

@@ -92,21 +92,23 @@ def write_dates(df: DataFrame, root: str, date_col: str, run_id: str | None = No
 
 
 def current_folders(spark: SparkSession, root: str, lo: dt.date | None = None,
-                    hi: dt.date | None = None) -> list[str]:
-    """Folders of the current version of each date in ``[lo, hi]``."""
+                    hi: dt.date | None = None, only: list[dt.date] | None = None) -> list[str]:
+    """Folders of the current version of each date in ``[lo, hi]``, and in ``only`` when given."""
     entries = log(spark, root)
     if lo is not None:
         entries = entries.where(F.col("part_date") >= F.lit(lo))
     if hi is not None:
         entries = entries.where(F.col("part_date") <= F.lit(hi))
+    if only is not None:
+        entries = entries.where(F.col("part_date").isin(only))
     current = entries.groupBy("part_date").agg(F.max_by("path", "version").alias("path"))
     return [r["path"] for r in current.collect() if r["path"] is not None]
 
 
 def read(spark: SparkSession, root: str, schema: T.StructType, lo: dt.date | None = None,
-         hi: dt.date | None = None) -> DataFrame:
-    """The current table, restricted to the dates in ``[lo, hi]`` when given."""
-    folders = current_folders(spark, root, lo, hi)
+         hi: dt.date | None = None, only: list[dt.date] | None = None) -> DataFrame:
+    """The current table, restricted to the dates in ``[lo, hi]`` and in ``only`` when given."""
+    folders = current_folders(spark, root, lo, hi, only)
     if not folders:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*folders)

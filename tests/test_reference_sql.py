@@ -6,7 +6,8 @@ import os
 
 import pytest
 
-from loopstat.operators import approx_sql, directory_sql, edits_sql, graph_sql, quality_sql, rollup_sql, series_sql, travel_sql, volume_sql
+from loopstat.operators import (approx_sql, directory_sql, edits_sql, graph_sql, periods_sql, quality_sql, rollup_sql, series_sql,
+                                travel_sql, volume_sql)
 from loopstat.plans import jobs
 from tests.compare import assert_same_rows, duckdb_result
 
@@ -69,6 +70,11 @@ CASES = {
     "bucket_gap_fill": (jobs.bucket_gap_fill, series_sql.BUCKET_GAP_FILL_SQL),
     "approx_speed_quantiles": (jobs.approx_speed_quantiles, approx_sql.APPROX_SPEED_QUANTILES_SQL),
     "free_flow_speed": (jobs.free_flow_speed, approx_sql.FREE_FLOW_SPEED_SQL),
+    "work_period_impact": (jobs.work_period_impact, periods_sql.WORK_PERIOD_IMPACT_SQL),
+    "congestion_events": (jobs.congestion_events, series_sql.CONGESTION_EVENTS_SQL),
+    "departure_trip_times": (jobs.departure_trip_times, graph_sql.DEPARTURE_TRIP_TIMES_SQL),
+    "corrected_bucket_merge": (jobs.corrected_bucket_merge, rollup_sql.CORRECTED_BUCKETS_SQL),
+    "named_road_peak_times": (jobs.named_road_peak_times, travel_sql.NAMED_ROAD_PEAK_TIMES_SQL),
 }
 
 ORDERED = {"station_travel_times"}
