@@ -7,8 +7,8 @@
 3. Smith-Waterman alignment of passage and item, word by word, gives the
    score: the share of the item that the passage reproduces, less its edits.
 
-The corpus is searched against a bit map of fixed size instead of the list of
-seeds; what passes by chance falls out in the exact join that follows.
+The corpus is searched against a bit map instead of the list of seeds; what
+passes by chance falls out in the exact join that follows.
 
 Odd input: null or empty texts hold nothing. Items of fewer than three words
 cannot be recognised and are left out. Repeated documents are all reported,
@@ -30,8 +30,9 @@ from loopstat.llm import words
 from loopstat.llm.tables import schema, written
 
 SEED_WORDS = 3
-#: Size of the bit map in bits, whatever the number of seeds: one megabyte.
-MAP_BITS = 1 << 23
+#: Size of the bit map: so many bits a seed, within these bounds (1 to 128 MB).
+BITS_PER_SEED = 64
+LEAST_BITS, MOST_BITS = 1 << 23, 1 << 30
 #: Words of context on either side of a seed; longer items are covered from several seeds.
 MAX_REACH = 400
 MATCH, MISMATCH, GAP = 2, -1, -1
@@ -57,32 +58,34 @@ def triples(text: pa.Array) -> pa.Array:
 
 def _bit_map(hashes: DataFrame) -> bytes:
     """A map with the bit of every hash set, put together from one partial map for each task."""
+    size = min(MOST_BITS, max(LEAST_BITS, 1 << (BITS_PER_SEED * hashes.count()).bit_length()))
+
     def part(batches):
-        bits = np.zeros(MAP_BITS, bool)
+        bits = np.zeros(size, bool)
         for batch in batches:
-            bits[batch.column(0).to_numpy().view(np.uint64) % MAP_BITS] = True
+            bits[batch.column(0).to_numpy().view(np.uint64) % np.uint64(size)] = True
         yield pa.RecordBatch.from_arrays([pa.array([np.packbits(bits).tobytes()])], names=["bits"])
 
-    whole = np.zeros(MAP_BITS // 8, np.uint8)
+    whole = np.zeros(size // 8, np.uint8)
     for row in hashes.coalesce(8).mapInArrow(part, "bits binary").toLocalIterator():
         whole |= np.frombuffer(row.bits, np.uint8)
     return whole.tobytes()
 
 
 def _maybe(grams: np.ndarray, bits: np.ndarray) -> np.ndarray:
-    at = grams.view(np.uint64) % MAP_BITS
+    at = grams.view(np.uint64) % np.uint64(8 * len(bits))
     return (bits[at >> np.uint64(3)] >> (7 - (at & np.uint64(7))).astype(np.uint8)) & 1 == 1
 
 
 def _cutter(bit_map, reach: int):
     def cut(text: str, at: np.ndarray, grams: np.ndarray) -> list[dict]:
         """Seeds within reach of each other share a passage; ``places`` are counted from the first one."""
-        own = text.split() if text.isascii() else [w.decode() for w in text.encode().split()]
+        own = text.encode().split()  # unlike text, bytes are only split at ASCII white space, as for the hashes
         breaks = np.flatnonzero(np.diff(at) > reach) + 1
         out = []
         for a, g in zip(np.split(at, breaks), np.split(grams, breaks)):
             seeds, first = np.unique(g, return_index=True)
-            out.append({"at": int(a[0]), "passage": " ".join(own[max(0, int(a[0]) - reach):int(a[-1]) + SEED_WORDS + reach]),
+            out.append({"at": int(a[0]), "passage": b" ".join(own[max(0, int(a[0]) - reach):int(a[-1]) + SEED_WORDS + reach]).decode(),
                         "seeds": seeds, "places": a[first] - a[0]})
         return out
 
@@ -142,8 +145,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_S
     """Each document and benchmark item it holds, with the best ``score`` and ``word``, the place of the first triple they share."""
     docs = docs.select((F.col(doc_id) if isinstance(doc_id, str) else doc_id).alias("doc_id"), F.col(text).alias("text"))
     items = benchmark.select(F.col(item_id).alias("item_id"), F.col(item_text).alias("item")).dropDuplicates()
-    seeds = written(items.select("item_id", "item", F.explode(F.array_distinct(triples("item"))).alias("gram")), "seeds")
-    longest = seeds.agg(F.max(F.size(F.split("item", r"\s+")))).first()[0]
+    items = written(items.withColumn("item_no", F.monotonically_increasing_id()), "items")
+    seeds = written(items.select("item_no", F.explode(F.array_distinct(triples("item"))).alias("gram")), "seeds")
+    longest = items.agg(F.max(F.size(F.split("item", r"\s+")))).first()[0]
     seed_map = docs.sparkSession.sparkContext.broadcast(_bit_map(seeds.select("gram")))
     cut = docs.select("doc_id", F.explode(_cutter(seed_map, min(longest or 1, MAX_REACH))("text")).alias("p"))
     passages = written(cut.select("doc_id", "p.*", F.sha2("p.passage", 256).alias("key")), "passages")
@@ -153,8 +157,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_S
     found = distinct.select("key", part, F.explode(F.arrays_zip("seeds", "places")).alias("s")).select(
         "key", "part", F.col("s.seeds").alias("gram"), F.col("s.places").alias("place"))
     dealt = seeds.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(PARTS - 1).cast("long"))))
-    pairs = found.join(dealt, ["gram", "part"]).groupBy("key", "item_id", "item").agg(F.min("place").alias("place"))
-    scored = (pairs.join(distinct.select("key", "passage"), "key")
+    pairs = found.join(dealt, ["gram", "part"]).groupBy("key", "item_no").agg(F.min("place").alias("place"))
+    scored = (pairs.join(items, "item_no").join(distinct.select("key", "passage"), "key")
               .withColumn("score", alignment_score("item", "passage")).where(F.col("score") >= min_score))
     scored = written(scored.select("key", "item_id", "place", "score"), "scored")
     return passages.select("doc_id", "at", "key").join(scored, "key").groupBy("doc_id", "item_id").agg(
