@@ -28,17 +28,22 @@ RAW = {tag: re.compile(rf"</{tag}(?=[\s/>]|\Z)[^>]*+(?:>|\Z)", re.I) for tag in
 FURNITURE = frozenset("nav header footer aside menu dialog button".split())
 ARTICLE = frozenset("article main".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-#: Words of class, id and role attributes for page furniture. A name made of nothing else marks it, others hint at it.
+#: Words of class, id and role attributes for page furniture. A name of these and ``PART_NAMES`` marks it, others hint at it.
 FURNITURE_NAMES = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies footer"
     " header masthead menu modal nav navbar navigation newsletter notice notices popup promo promoted recommended related"
     " replies share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+#: Words that say which part of the furniture it is, as in ``ad-slot`` or ``site-footer``.
+PART_NAMES = frozenset(
+    "area bar block body bottom box container entry form global group inner item items left link links list panel right"
+    " section signup site slot text thread top unit wrap wrapper".split())
 #: Other elements that start and end a block.
 BLOCKS = frozenset(
     "address blockquote body caption center dd details div dl dt fieldset figcaption figure form h1 h2 h3 h4 h5 h6 head hr html li"
     " ol option p pre section summary table tbody td tfoot th thead tr ul".split()) | FURNITURE | ARTICLE
-#: Elements that pages often leave open, so they hold no place for what follows.
+#: Elements that pages often leave open: they hold a place only if marked as furniture, until the next of their kind.
 LOOSE = frozenset("p li dt dd tr td th option hr thead tbody tfoot body html head".split())
+_WHOLE_PAGE = frozenset("body html head".split())
 
 
 class Place(NamedTuple):
@@ -59,12 +64,21 @@ def _place(tag: str, rest: str, outer: Place, forms: int) -> Place:
     form = outer.form or (forms if tag == "form" else 0)
     if tag == "main" or (tag == "article" and not hint):
         return Place(1, int(outer.hint or outer.kind < 0), -abs(form))
-    marked = tag not in HEADINGS and any(name and name <= FURNITURE_NAMES for name in names)
+    marked = tag not in HEADINGS and any(name & FURNITURE_NAMES and name <= FURNITURE_NAMES | PART_NAMES for name in names)
     if outer.kind < 0 or marked or (tag in FURNITURE and not (tag == "header" and outer.kind > 0)):
         return Place(-1, 0, form)
     return Place(1, outer.hint | hint, -abs(form)) if tag == "article" else Place(outer.kind, outer.hint | hint, form)
 
 
+def _end_loose(stack: list[tuple[str, Place]], tag: str) -> None:
+    """End the innermost open element of this kind, if nothing but elements of ``LOOSE`` was opened since."""
+    for k in range(len(stack) - 1, 0, -1):
+        if stack[k][0] == tag:
+            del stack[k:]
+        if k >= len(stack) or stack[k][0] not in LOOSE:
+            return
+
+
 def blocks(page: str) -> list[tuple[str, int, float, int, int]]:
     """(text, words, link density, place, hint) of each block.
 
@@ -119,7 +133,14 @@ def _placed(page: str) -> Iterator[tuple[str, int, float, Place]]:
             parts.append(" ")
         elif tag in BLOCKS:
             yield from flush()
-            if tag not in LOOSE:
+            if tag in LOOSE:
+                _end_loose(stack, tag)
+            if not m["close"]:
+                _end_loose(stack, "p")  # a paragraph ends where any other block begins
+            if tag in LOOSE:
+                if not m["close"] and tag not in _WHOLE_PAGE and (own := _place(tag, m["rest"], stack[-1][1], forms)).kind < 0:
+                    stack.append((tag, own))
+            else:
                 if not m["close"]:
                     forms += tag == "form"
                     stack.append((tag, _place(tag, m["rest"], stack[-1][1], forms)))

@@ -314,3 +314,25 @@ def test_empty_tables_give_empty_results(spark):
                    packing.pack(docs, path), token_files.store_and_read(docs, path), kd_shards.shard(docs), warc.archive(pages),
                    main_text.extract(pages), url_rules.judge(pages, [("allow", "org/")])):
         assert result.count() == 0
+
+
+def test_furniture_is_told_by_its_compound_names(spark):
+    # made-up page parts, each longer than many an article
+    words = {name: " ".join([name, *sentence(k, 40)]) for k, name in enumerate(
+        ["slot", "advert", "comment", "reply", "signup", "cookies", "footer", "first", "second", "item"])}
+    parts = f"""<p>{words['first']}</p><div class="ad-slot">{words['slot']}</div><p class="advertisement">{words['advert']}
+        <ol class="comment-list"><li class="comment">{words['comment']}<li class="comment"><p>{words['reply']}</p></li></ol>
+        <section class="newsletter-signup">{words['signup']}</section><div class="cookie-bar">{words['cookies']}</div>
+        <ul><li class="comment">{words['reply']}<ul><li>{words['reply']}</li></ul>{words['reply']}</li><li>{words['item']}</li></ul>
+        <p>{words['second']}</p><div class="site-footer">{words['footer']}</div>"""
+    pages = [f"<article>{parts}</article>", f"<body class='has-cookie-bar'><div class='content with-sidebar'>{parts}</div>"]
+    found = main_text.extract(spark.createDataFrame([(i, "u", p) for i, p in enumerate(pages)], "page_id long, url string, html string"))
+    assert [r.text.split("\n\n") for r in found.orderBy("page_id").collect()] == [[words[x] for x in ("first", "item", "second")]] * 2
+
+
+def test_long_items_and_separators_inside_words_do_not_hide_copies(spark):
+    long, short = sentence(20, 5000), sentence(21, 40)
+    texts = [" ".join(long), "a\x1cb " * 300 + " ".join(short), " ".join(sentence(22, 400))]
+    items = spark.createDataFrame([(1, " ".join(long)), (2, " ".join(short))], "item_id long, text string")
+    found = decontaminate.contaminated(documents(spark, texts), items).collect()
+    assert {(r.doc_id, r.item_id): (r.score, r.word) for r in found} == {(0, 1): (1.0, 0), (1, 2): (1.0, 300)}
