@@ -24,7 +24,7 @@ from tokenizers import Tokenizer
 
 from loopstat.llm.words import bites, mix, text_bytes
 
-#: Distinct words one worker process remembers; beyond that it drops those learned first.
+#: Distinct words one worker process remembers; beyond that it drops those not used since it last did so.
 MAX_WORDS = 700_000
 #: New words join the others once there are a quarter as many, and at least a quarter of this.
 LEAST_MERGED = 400_000
@@ -57,6 +57,14 @@ class _Memory:
     def __init__(self) -> None:
         self.keys = self.checks = np.zeros(0, np.uint64)
         self.starts, self.ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)
+        self.used = np.zeros(0, bool)
+
+    def only(self, which: np.ndarray) -> _Memory:
+        """Those words alone, as not used yet."""
+        out, counts = _Memory(), np.diff(self.starts)[which]
+        out.keys, out.checks, out.used = self.keys[which], self.checks[which], np.zeros(len(counts), bool)
+        out.starts, out.ids = np.append(0, np.cumsum(counts)), self.ids[stretches(self.starts[:-1][which], counts)]
+        return out
 
     def find(self, keys: np.ndarray) -> np.ndarray:
         """The place of each key, or -1."""
@@ -73,6 +81,7 @@ class _Memory:
         self.keys, self.checks = keys[order], checks[order]
         self.ids = np.append(self.ids, ids)[stretches(starts[order], counts[order])]
         self.starts = np.append(0, np.cumsum(counts[order]))
+        self.used = np.append(self.used, np.zeros(len(order) - len(self.used), bool))[order]
 
 
 def stretches(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -125,13 +134,13 @@ class WordEncoder:
         others, counts = self._encode([raw[a:a + n].decode() for a, n in zip(starts[inner:].tolist(), lengths[inner:].tolist())])
         ids, counts = np.append(ids, others), np.append(np.diff(ends, prepend=0), counts)
         old, new = self.memories
-        if len(old.keys) > MAX_WORDS:
-            self.memories = old, new = [new, _Memory()]
         new.add(keys[order], checks[order], counts, ids)
         if 4 * len(new.keys) > len(old.keys) + LEAST_MERGED:
-            fresh = old.find(new.keys) < 0
-            counts = np.diff(new.starts)[fresh]
-            old.add(new.keys[fresh], new.checks[fresh], counts, new.ids[stretches(new.starts[:-1][fresh], counts)])
+            if len(old.keys) + len(new.keys) > MAX_WORDS:
+                old = old.only(old.used)
+            if len(old.keys) + len(new.keys) > MAX_WORDS:
+                old = _Memory()
+            old.add(new.keys, new.checks, np.diff(new.starts), new.ids)
             self.memories = [old, _Memory()]
 
     def encode_column(self, text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -160,6 +169,7 @@ class WordEncoder:
         ids = np.zeros(counts.sum(), np.uint32)
         for memory, at in zip(self.memories, found):
             own = at >= 0
+            memory.used[at[own]] = True
             ids[stretches(places[own], counts[own])] = memory.ids[stretches(memory.starts[at[own]], counts[own])]
         ends = np.append(0, np.cumsum(counts[which]))
         return ids[stretches(places[which], counts[which])], ends[np.searchsorted(starts, offsets)]
@@ -186,6 +196,6 @@ def encoded(texts: pa.Array, encoder: WordEncoder) -> Iterator[tuple[int, list[b
     """The ids of a column's texts, some at a time, with the row of the first; a null text is empty."""
     pa.default_memory_pool().release_unused()  # left over from other tasks of this worker
     row = 0
-    for bite in bites(texts, 1 << 20):
+    for bite in bites(texts, 1 << 19):
         yield row, encoder.encode(bite)
         row += len(bite)
