@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loopstat.operators import (approx, congestion, directory, edits, forecast, graph, names, periods, quality, roads,
-                                rollup, series, travel, trips, volume)
+from loopstat.operators import (approx, congestion, directory, edits, forecast, graph, missing_volume, names, periods,
+                                quality, roads, rollup, series, travel, trips, volume)
 from loopstat import schemas
 from loopstat.functions.timecols import LOCAL_TZ, day_bounds, to_instant
 from loopstat.plans import menu, refresh
@@ -404,3 +404,9 @@ def named_road_peak_times(spark: SparkSession, base_dir: str) -> DataFrame:
 def station_name_suggestions(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Inputs(spark, base_dir)
     return names.station_name_suggestions(t.edits, t.requests, t.stations)
+
+
+def missing_volume_estimates(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Inputs(spark, base_dir)
+    totals = f"{scratch_path(spark, 'missing-volume')}/daily_totals"
+    return missing_volume.missing_volume_estimates(t.readings, t.detectors, t.stations, totals)
