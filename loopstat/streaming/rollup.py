@@ -2,10 +2,11 @@
 
 Lateness is decided per reading: it is late when ``received_at`` is more
 than ``lateness`` after the end of its five-minute bucket. That test is a
-stateless filter. The aggregates use a watermark on ``starttime`` with the
-same delay to close buckets and drop their state. Readings are stamped
-before they arrive, so with batches in arrival order the watermark only
-ever drops readings the filter already calls late.
+stateless filter. The aggregates use a watermark with the same delay to close
+buckets and drop their state. It follows ``starttime``, but never runs ahead
+of ``received_at``: a detector whose clock is fast cannot close the buckets of
+others. So with batches in arrival order the watermark only ever drops
+readings the filter already calls late.
 
 In append mode a bucket is written once, when the watermark passes its end.
 Buckets still open when a feed pauses are in the query's state and can be
@@ -44,12 +45,25 @@ def _station_rows(on_time: DataFrame, detectors: DataFrame) -> DataFrame:
         F.coalesce("speed", F.lit(0.0)).alias("speed"))
 
 
+def _closing(rows: DataFrame, stream: DataFrame, lateness_seconds: int) -> DataFrame:
+    """``rows`` with a watermark that waits for both ``starttime`` and the time of arrival.
+
+    Spark closes windows by the slowest of a query's watermarks (the ``min``
+    policy, its default). The second one is set on the arrival times, which
+    add no rows.
+    """
+    arrivals = stream.select(*[(F.col("received_at") if f.name == "starttime" else F.lit(None).cast(f.dataType)).alias(f.name)
+                               for f in rows.schema.fields])
+    arrivals = arrivals.withWatermark("starttime", f"{lateness_seconds + 1} seconds").where(F.col("starttime").isNull())
+    return rows.withWatermark("starttime", f"{lateness_seconds} seconds").unionByName(arrivals)
+
+
 def closed_buckets(stream: DataFrame, detectors: DataFrame, lateness_seconds: int = LATENESS_SECONDS,
                    low: float = 5.0, high: float = 80.0) -> DataFrame:
     """Streaming five-minute buckets of on-time readings, emitted when they close."""
     rows = _station_rows(with_lateness(stream, lateness_seconds).where(~F.col("_late")), detectors)
     v, s = F.col("volume"), F.col("speed")
-    agg = rows.withWatermark("starttime", f"{lateness_seconds} seconds").groupBy(
+    agg = _closing(rows, stream, lateness_seconds).groupBy(
         "stationid", F.window("starttime", f"{BUCKET_SECONDS} seconds")).agg(
         F.sum(v).alias("total_volume"),
         F.sum(s * v).alias("total_speed"),
@@ -78,7 +92,7 @@ def sliding_volume(stream: DataFrame, detectors: DataFrame, length_seconds: int
                    lateness_seconds: int = LATENESS_SECONDS) -> DataFrame:
     """Vehicles per station in windows of ``length_seconds`` advancing every ``slide_seconds``."""
     rows = _station_rows(with_lateness(stream, lateness_seconds).where(~F.col("_late")), detectors)
-    agg = rows.withWatermark("starttime", f"{lateness_seconds} seconds").groupBy(
+    agg = _closing(rows, stream, lateness_seconds).groupBy(
         "stationid", F.window("starttime", f"{length_seconds} seconds", f"{slide_seconds} seconds")).agg(
         F.sum("volume").alias("volume"))
     return agg.select("stationid", F.col("window.start").alias("window_start"),
