@@ -75,3 +75,27 @@ CORRECTED_BUCKETS_SQL = utc_wall(BUCKETS_WITH.replace("WITH", """WITH valid AS (
     SELECT * FROM valid QUALIFY row_number() OVER (
         PARTITION BY detectorid, starttime ORDER BY received_at DESC, volume DESC NULLS LAST, speed DESC NULLS LAST) = 1
 ),""", 1).replace("FROM loop_readings r", "FROM latest r") + "\nSELECT * FROM buckets", ["startdate", "enddate"])
+
+# The states of the bucket table after each of the last seven arrival dates.
+BUCKET_VERSIONS_SQL = """
+WITH arrived AS (
+    SELECT coalesce(d.stationid, 0) AS stationid, floor(epoch_us(r.starttime) / 300000000) AS bucket,
+           CAST(timezone('UTC', r.received_at) AS DATE) AS batch_date, coalesce(r.volume, 0) AS volume
+    FROM loop_readings r LEFT JOIN loop_detectors d ON r.detectorid = d.detectorid
+    WHERE r.starttime IS NOT NULL
+), parts AS (
+    SELECT stationid, bucket, batch_date, sum(volume) AS volume,
+           min(batch_date) OVER (PARTITION BY stationid, bucket) AS first_date
+    FROM arrived GROUP BY stationid, bucket, batch_date
+), versions AS (
+    SELECT DISTINCT CAST(timezone('UTC', received_at) AS DATE) AS batch_date FROM loop_readings
+    WHERE received_at IS NOT NULL ORDER BY batch_date DESC LIMIT 7
+)
+SELECT v.batch_date,
+       count(*) FILTER (p.batch_date = p.first_date) AS buckets,
+       CAST(coalesce(sum(p.volume), 0) AS BIGINT) AS volume,
+       count(*) FILTER (p.batch_date = v.batch_date AND p.first_date = v.batch_date) AS added,
+       count(*) FILTER (p.batch_date = v.batch_date AND p.first_date < v.batch_date) AS changed
+FROM versions v LEFT JOIN parts p ON p.batch_date <= v.batch_date
+GROUP BY v.batch_date
+"""

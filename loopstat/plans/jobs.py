@@ -16,7 +16,7 @@ from loopstat import schemas
 from loopstat.functions.timecols import LOCAL_TZ, day_bounds, to_instant
 from loopstat.plans import menu, refresh
 from loopstat.session import scratch_path
-from loopstat.sources import files
+from loopstat.sources import bucket_versions, files
 from loopstat.sources.tables import Inputs
 
 # Instant up to which milepost edits count in the as-of station table.
@@ -410,3 +410,10 @@ def missing_volume_estimates(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Inputs(spark, base_dir)
     totals = f"{scratch_path(spark, 'missing-volume')}/daily_totals"
     return missing_volume.missing_volume_estimates(t.readings, t.detectors, t.stations, totals)
+
+
+def versioned_bucket_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Inputs(spark, base_dir)
+    root = scratch_path(spark, "bucket-versions")
+    bucket_versions.apply_arrivals(t.readings, t.detectors, root)
+    return bucket_versions.version_report(spark, root)

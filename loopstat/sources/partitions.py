@@ -8,17 +8,27 @@ version may also empty a date).
 Appending the log rows is the commit: a version that stops half-way is never
 seen. An upsert therefore rewrites only the dates it touches, and a range read
 opens only the folders of the dates it can hold.
+
+Upkeep keeps both short. After ``SEGMENT_COMMITS`` commits the log is summed up
+in a new segment, ``<root>/_segments/<id>``, where it goes on; so reading the
+log costs the same however many commits came before. The latest versions stay
+readable through it. A writer that passes ``keep`` also removes the folders
+that no kept version uses, as far as the same run wrote them; those of earlier
+runs are left to the retention rules of the storage.
+One writer at a time may commit to a table.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loopstat.sources import folders
 from loopstat.sources.store import new_version_id
 
 LOG_SCHEMA = T.StructType([
@@ -31,15 +41,28 @@ LOG_SCHEMA = T.StructType([
 
 DIR_COLUMN = "_date_dir"
 
+#: Commits after which the log is summed up, and the versions that stay readable when it is.
+SEGMENT_COMMITS = 16
+KEPT_VERSIONS = 7
+
+#: Folders of dates and of log segments that this run wrote, by table; the only ones it may remove.
+_written_dates: dict[str, dict[str, set[str]]] = {}
+_written_segments: dict[str, list[str]] = {}
+
 
-def _log_path(root: str) -> str:
+def _log_path(spark: SparkSession, root: str) -> str:
+    """The newest finished segment of the log."""
+    base = f"{root.rstrip('/')}/_segments"
+    for name in reversed(folders.names(spark, base)):
+        if folders.exists(spark, f"{base}/{name}/_SUCCESS"):
+            return f"{base}/{name}"
     return f"{root.rstrip('/')}/_partitions"
 
 
 def log(spark: SparkSession, root: str) -> DataFrame:
     """The partition log (empty when nothing was written)."""
     try:
-        return spark.read.schema(LOG_SCHEMA).parquet(_log_path(root))
+        return spark.read.schema(LOG_SCHEMA).parquet(_log_path(spark, root))
     except Exception as exc:  # a table that was never written has no log yet
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return spark.createDataFrame([], LOG_SCHEMA)
@@ -65,15 +88,75 @@ def is_applied(spark: SparkSession, root: str, run_id: str) -> bool:
     return not log(spark, root).where(F.col("run_id") == F.lit(run_id)).limit(1).isEmpty()
 
 
+def versions(spark: SparkSession, root: str, keep: int = KEPT_VERSIONS) -> dict[str, dict[dt.date, str]]:
+    """The latest ``keep`` versions, oldest first, each with the folder of every date it holds."""
+    entries = log(spark, root).select("version", "part_date", "path").collect()
+    folder_of: dict[dt.date, str] = {}
+    states = {}
+    for version, rows in groupby(sorted(entries, key=lambda r: r["version"]), key=lambda r: r["version"]):
+        folder_of = folder_of | {r["part_date"]: r["path"] for r in rows if r["part_date"] is not None}
+        states[version] = folder_of
+    latest = list(states.items())[-keep:]
+    return {version: {d: path for d, path in state.items() if path is not None} for version, state in latest}
+
+
+def _summed_up(entries: DataFrame, keep: int) -> DataFrame:
+    """The log entries that the latest ``keep`` versions need, and all run ids.
+
+    Everything older becomes part of the oldest kept version.
+    """
+    kept = entries.select("version").distinct().orderBy(F.col("version").desc()).limit(keep)
+    oldest = F.lit(kept.agg(F.min("version")).first()[0])
+    dated = entries.where(F.col("part_date").isNotNull())
+    base = dated.where(F.col("version") <= oldest).groupBy("part_date").agg(
+        F.max_by(F.struct("path", "committed_at"), "version").alias("last")).select(
+        oldest.alias("version"), "part_date", "last.path", F.lit(None).cast("string").alias("run_id"), "last.committed_at")
+    runs = entries.groupBy("run_id").agg(F.max("version").alias("version"), F.max("committed_at").alias("committed_at")).select(
+        F.greatest("version", oldest).alias("version"), F.lit(None).cast("date").alias("part_date"),
+        F.lit(None).cast("string").alias("path"), "run_id", "committed_at")
+    return base.where(F.col("path").isNotNull()).unionByName(dated.where(F.col("version") > oldest)).unionByName(runs)
+
+
+def _commit(spark: SparkSession, root: str, rows: list[tuple], keep: int) -> None:
+    """Append the rows of one version to the log, in a new segment when the current one is full."""
+    new = spark.createDataFrame(rows, LOG_SCHEMA)
+    path = _log_path(spark, root)
+    if sum(name.endswith(".parquet") for name in folders.names(spark, path)) < SEGMENT_COMMITS:
+        new.coalesce(1).write.mode("append").parquet(path)
+        return
+    segment = f"{root.rstrip('/')}/_segments/{new_version_id()}"
+    _summed_up(log(spark, root).unionByName(new), keep).coalesce(1).write.mode("errorifexists").parquet(segment)
+    mine = _written_segments.setdefault(root, [])
+    mine.append(segment)
+    while len(mine) > 2:  # someone may still be reading the one before
+        folders.remove(spark, mine.pop(0))
+
+
+def _remove_unused(spark: SparkSession, root: str, keep: int) -> None:
+    """Remove the folders written by this run that none of the latest ``keep`` versions uses."""
+    used = {path for state in versions(spark, root, keep).values() for path in state.values()}
+    mine = _written_dates.get(root, {})
+    for version_path, date_folders in list(mine.items()):
+        for folder in date_folders - used:
+            folders.remove(spark, folder)
+        date_folders &= used
+        if not date_folders:
+            folders.remove(spark, version_path)
+            del mine[version_path]
+
+
 def write_dates(df: DataFrame, root: str, date_col: str, run_id: str | None = None,
-                clear: list[dt.date] | None = None, check: Callable[[DataFrame], None] | None = None) -> str:
+                clear: list[dt.date] | None = None, check: Callable[[DataFrame], None] | None = None,
+                keep: int | None = None) -> str:
     """Write the dates present in ``df`` as a new version; those dates replace their earlier folders.
 
     Dates in ``clear`` that ``df`` has no rows for become empty in the new version.
     ``check`` gets the written rows before they are committed; if it raises,
     the table stays as it was. Rows are brought together by date first, so a
     date has few files however many tasks ``df`` has; a very large date is
-    still written by several tasks.
+    still written by several tasks. A version under a ``run_id`` is recorded even
+    when it has no dates. With ``keep``, folders that the latest ``keep`` versions
+    do not use are removed, as described above.
     """
     spark = df.sparkSession
     version = new_version_id()
@@ -83,11 +166,14 @@ def write_dates(df: DataFrame, root: str, date_col: str, run_id: str | None = No
     new = spark.read.schema(df.schema).parquet(path)
     if check is not None:
         check(new)
-    dates = [r[0] for r in new.select(date_col).distinct().collect()]
+    dates = [dt.date.fromisoformat(name.split("=")[1]) for name in folders.names(spark, path) if name.startswith(DIR_COLUMN)]
     now = dt.datetime.now(dt.timezone.utc)
     rows = [(version, d, f"{path}/{DIR_COLUMN}={d.isoformat()}", run_id, now) for d in dates]
     rows += [(version, d, None, run_id, now) for d in (clear or []) if d not in set(dates)]
-    spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(_log_path(root))
+    _commit(spark, root, rows or [(version, None, None, run_id, now)], keep or KEPT_VERSIONS)
+    if keep:
+        _written_dates.setdefault(root, {})[path] = {row[2] for row in rows if row[2]}
+        _remove_unused(spark, root, keep)
     return path
 
 
@@ -101,8 +187,8 @@ def current_folders(spark: SparkSession, root: str, lo: dt.date | None = None,
         entries = entries.where(F.col("part_date") <= F.lit(hi))
     if only is not None:
         entries = entries.where(F.col("part_date").isin(only))
-    current = entries.groupBy("part_date").agg(F.max_by("path", "version").alias("path"))
-    return [r["path"] for r in current.collect() if r["path"] is not None]
+    newest = {r["part_date"]: r["path"] for r in sorted(entries.collect(), key=lambda r: r["version"])}
+    return [path for path in newest.values() if path is not None]
 
 
 def read(spark: SparkSession, root: str, schema: T.StructType, lo: dt.date | None = None,

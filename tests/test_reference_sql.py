@@ -74,6 +74,7 @@ CASES = {
     "congestion_events": (jobs.congestion_events, series_sql.CONGESTION_EVENTS_SQL),
     "departure_trip_times": (jobs.departure_trip_times, graph_sql.DEPARTURE_TRIP_TIMES_SQL),
     "corrected_bucket_merge": (jobs.corrected_bucket_merge, rollup_sql.CORRECTED_BUCKETS_SQL),
+    "versioned_bucket_table": (jobs.versioned_bucket_table, rollup_sql.BUCKET_VERSIONS_SQL),
     "named_road_peak_times": (jobs.named_road_peak_times, travel_sql.NAMED_ROAD_PEAK_TIMES_SQL),
 }
 
