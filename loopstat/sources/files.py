@@ -33,6 +33,14 @@ def _typed(col: str, dtype: T.DataType, timestamp_format: str | None):
     return raw.try_cast(dtype)
 
 
+def read_csv_text(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """Header CSV files with every column as text; ``_line`` holds lines with a wrong number of fields."""
+    header = spark.read.option("header", True).option("inferSchema", False).option("multiLine", multi_line).csv(path).columns
+    text = T.StructType([T.StructField(c, T.StringType()) for c in [*header, "_line"]])
+    return (spark.read.schema(text).option("header", True).option("enforceSchema", False).option("mode", "PERMISSIVE")
+            .option("columnNameOfCorruptRecord", "_line").option("multiLine", multi_line).csv(path))
+
+
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType, timestamp_format: str | None = None,
                    quarantine_path: str | None = None, multi_line: bool = False) -> DataFrame:
     """Read header CSV files into ``schema``, binding columns by header name.
@@ -44,13 +52,11 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType, timesta
     line itself in ``raw_line``). All files of a folder must have the same
     header; the read fails when one differs, so no value lands in another column.
     """
-    header = spark.read.option("header", True).option("inferSchema", False).csv(path).columns
+    raw = read_csv_text(spark, path, multi_line)
+    header = [c for c in raw.columns if c != "_line"]
     missing = [f.name for f in schema.fields if f.name not in header]
     if missing:
         raise ValueError(f"CSV header lacks columns {missing}")
-    text = T.StructType([T.StructField(c, T.StringType()) for c in [*header, "_line"]])
-    raw = (spark.read.schema(text).option("header", True).option("enforceSchema", False).option("mode", "PERMISSIVE")
-           .option("columnNameOfCorruptRecord", "_line").option("multiLine", multi_line).csv(path))
     typed = {f.name: _typed(f.name, f.dataType, timestamp_format) for f in schema.fields}
     failed = [F.when(F.col(f"`{n}`").isNotNull() & (F.trim(F.col(f"`{n}`")) != "") & expr.isNull(), F.lit(n))
               for n, expr in typed.items()]
