@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the bucket time-series jobs, used to test them."""
 
-from loopstat.operators.rollup_sql import BUCKETS_WITH, utc_wall
+from loopstat.operators.rollup_sql import BUCKETS_WITH, local_date_sql, utc_wall
 
 _KNOWN = ", kb AS (SELECT * FROM buckets WHERE stationid IN (SELECT stationid FROM road_stations))"
 _SPEED = "CASE WHEN total_volume <> 0 AND total_speed <> 0 THEN total_speed / total_volume END"
@@ -63,3 +63,28 @@ SELECT f.startdate AS event_start, f.stationid AS first_station, max(c.startdate
        (SELECT max(miles) FROM m WHERE m.root = roots.root) AS max_miles
 FROM c JOIN roots USING (id) JOIN c f ON f.id = roots.root GROUP BY roots.root, f.startdate, f.stationid
 """, ['event_start', 'event_end'])
+
+RECURRING_BOTTLENECKS_SQL = BUCKETS_WITH.replace("WITH", "WITH RECURSIVE", 1) + _KNOWN + f""",
+c AS (
+    SELECT b.stationid, startdate, total_volume, {_SPEED} AS speed, coalesce(length, 0) AS miles, downstream
+    FROM kb b JOIN road_stations s ON s.stationid = b.stationid WHERE {_SPEED} > 0
+),
+slow AS (SELECT * FROM c WHERE speed < 30),
+walk(stationid, startdate, reached) AS (
+    SELECT stationid, startdate, stationid FROM slow
+    UNION SELECT w.stationid, w.startdate, n.stationid
+    FROM walk w JOIN slow a ON a.stationid = w.reached AND a.startdate = w.startdate
+    JOIN slow n ON n.stationid = a.downstream AND n.startdate = a.startdate
+),
+fronts AS (
+    SELECT a.stationid, a.startdate FROM slow a JOIN c n ON n.stationid = a.downstream AND n.startdate = a.startdate AND n.speed >= 30
+),
+m AS (
+    SELECT f.stationid, f.startdate, sum(s.miles) AS miles, sum(s.total_volume * (s.miles / s.speed - s.miles / 60)) AS delay
+    FROM fronts f JOIN walk w ON w.reached = f.stationid AND w.startdate = f.startdate
+    JOIN slow s ON s.stationid = w.stationid AND s.startdate = w.startdate GROUP BY f.stationid, f.startdate
+)
+SELECT stationid, count(DISTINCT {local_date_sql('startdate')}) AS days, count(*) AS buckets, sum(delay) AS delay_hours,
+       max(miles) AS queue_miles
+FROM m GROUP BY stationid
+"""

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loopstat.operators import (approx, congestion, directory, edits, forecast, graph, missing_volume, names, periods,
-                                quality, roads, rollup, series, travel, trips, volume)
+from loopstat.operators import (approx, bottlenecks, congestion, directory, edits, forecast, graph, missing_volume, names,
+                                periods, quality, roads, rollup, series, travel, trips, volume)
 from loopstat import schemas
 from loopstat.functions.timecols import LOCAL_TZ, day_bounds, to_instant
 from loopstat.plans import menu, refresh
@@ -417,3 +417,8 @@ def versioned_bucket_table(spark: SparkSession, base_dir: str) -> DataFrame:
     root = scratch_path(spark, "bucket-versions")
     bucket_versions.apply_arrivals(t.readings, t.detectors, root)
     return bucket_versions.version_report(spark, root)
+
+
+def recurring_bottlenecks(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Inputs(spark, base_dir)
+    return bottlenecks.recurring_bottlenecks(_buckets(t), t.stations)
