@@ -88,3 +88,19 @@ SELECT stationid, count(DISTINCT {local_date_sql('startdate')}) AS days, count(*
        max(miles) AS queue_miles
 FROM m GROUP BY stationid
 """
+
+SPEED_CONTOUR_MAP_SQL = utc_wall(BUCKETS_WITH + """,
+b AS (
+    SELECT s.highwayid, s.milepost AS place, startdate AS t, total_volume, total_speed / total_volume AS speed
+    FROM buckets b JOIN road_stations s ON s.stationid = b.stationid
+    WHERE total_volume > 0 AND total_speed > 0 AND s.milepost IS NOT NULL
+),
+near AS (
+    SELECT highwayid, k.k * 0.5::DOUBLE AS milepost, t + to_minutes(5 * m.m) AS startdate, speed,
+           total_volume * exp(-(abs(k.k * 0.5::DOUBLE - place) / 0.5 + abs(m.m))) AS weight
+    FROM b, LATERAL (SELECT floor(place * 2) + unnest(range(-4, 6)) AS k) k, (SELECT unnest(range(-3, 4)) AS m) m
+    WHERE abs(k.k * 0.5::DOUBLE - place) <= 1.5
+)
+SELECT highwayid, milepost, startdate, count(*) AS buckets, sum(weight * speed) / sum(weight) AS speed
+FROM near GROUP BY highwayid, milepost, startdate
+""", ["startdate"])

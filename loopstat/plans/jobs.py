@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loopstat.operators import (approx, bottlenecks, congestion, directory, edits, forecast, graph, missing_volume, names,
+from loopstat.operators import (approx, bottlenecks, congestion, contour, directory, edits, forecast, graph, missing_volume, names,
                                 periods, quality, roads, rollup, series, travel, trips, volume)
 from loopstat import schemas
 from loopstat.functions.timecols import LOCAL_TZ, day_bounds, to_instant
@@ -422,3 +422,9 @@ def versioned_bucket_table(spark: SparkSession, base_dir: str) -> DataFrame:
 def recurring_bottlenecks(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Inputs(spark, base_dir)
     return bottlenecks.recurring_bottlenecks(_buckets(t), t.stations)
+
+
+def speed_contour_map(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Inputs(spark, base_dir)
+    written = contour.publish_contour(contour.speed_contour_map(_buckets(t), t.stations), scratch_path(spark, "speed-contour"))
+    return written.select(*contour.CONTOUR.fieldNames())

@@ -73,6 +73,7 @@ CASES = {
     "work_period_impact": (jobs.work_period_impact, periods_sql.WORK_PERIOD_IMPACT_SQL),
     "congestion_events": (jobs.congestion_events, series_sql.CONGESTION_EVENTS_SQL),
     "recurring_bottlenecks": (jobs.recurring_bottlenecks, series_sql.RECURRING_BOTTLENECKS_SQL),
+    "speed_contour_map": (jobs.speed_contour_map, series_sql.SPEED_CONTOUR_MAP_SQL),
     "departure_trip_times": (jobs.departure_trip_times, graph_sql.DEPARTURE_TRIP_TIMES_SQL),
     "corrected_bucket_merge": (jobs.corrected_bucket_merge, rollup_sql.CORRECTED_BUCKETS_SQL),
     "versioned_bucket_table": (jobs.versioned_bucket_table, rollup_sql.BUCKET_VERSIONS_SQL),
