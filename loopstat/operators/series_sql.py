@@ -64,12 +64,15 @@ SELECT f.startdate AS event_start, f.stationid AS first_station, max(c.startdate
 FROM c JOIN roots USING (id) JOIN c f ON f.id = roots.root GROUP BY roots.root, f.startdate, f.stationid
 """, ['event_start', 'event_end'])
 
-RECURRING_BOTTLENECKS_SQL = BUCKETS_WITH.replace("WITH", "WITH RECURSIVE", 1) + _KNOWN + f""",
+
+def recurring_bottlenecks_sql(threshold: float) -> str:
+    """The bottlenecks of queues slower than ``threshold`` mph."""
+    return BUCKETS_WITH.replace("WITH", "WITH RECURSIVE", 1) + _KNOWN + f""",
 c AS (
     SELECT b.stationid, startdate, total_volume, {_SPEED} AS speed, coalesce(length, 0) AS miles, downstream
     FROM kb b JOIN road_stations s ON s.stationid = b.stationid WHERE {_SPEED} > 0
 ),
-slow AS (SELECT * FROM c WHERE speed < 30),
+slow AS (SELECT * FROM c WHERE speed < {threshold}),
 walk(stationid, startdate, reached) AS (
     SELECT stationid, startdate, stationid FROM slow
     UNION SELECT w.stationid, w.startdate, n.stationid
@@ -77,7 +80,7 @@ walk(stationid, startdate, reached) AS (
     JOIN slow n ON n.stationid = a.downstream AND n.startdate = a.startdate
 ),
 fronts AS (
-    SELECT a.stationid, a.startdate FROM slow a JOIN c n ON n.stationid = a.downstream AND n.startdate = a.startdate AND n.speed >= 30
+    SELECT a.stationid, a.startdate FROM slow a JOIN c n ON n.stationid = a.downstream AND n.startdate = a.startdate AND n.speed >= {threshold}
 ),
 m AS (
     SELECT f.stationid, f.startdate, sum(s.miles) AS miles, sum(s.total_volume * (s.miles / s.speed - s.miles / 60)) AS delay
@@ -89,6 +92,9 @@ SELECT stationid, count(DISTINCT {local_date_sql('startdate')}) AS days, count(*
 FROM m GROUP BY stationid
 """
 
+
+RECURRING_BOTTLENECKS_SQL = recurring_bottlenecks_sql(30)
+
 SPEED_CONTOUR_MAP_SQL = utc_wall(BUCKETS_WITH + """,
 b AS (
     SELECT s.highwayid, s.milepost AS place, startdate AS t, total_volume, total_speed / total_volume AS speed

@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 
 from loopstat.operators.bottlenecks import recurring_bottlenecks
+from loopstat.operators.rollup import bucket_rollup
+from loopstat.operators.series_sql import recurring_bottlenecks_sql
+from loopstat.sources.tables import Inputs
+from tests.compare import assert_same_rows, duckdb_result
 
 T0 = dt.datetime(2026, 10, 1, 15, tzinfo=dt.timezone.utc)
 
@@ -34,3 +39,12 @@ def test_queues_without_a_known_end_and_circles_are_left_out(spark):
     unknown = [(2, 0, 20.0), (3, 0, 20.0), (9, 0, 10.0), (5, 0, 20.0), (6, 0, -5.0)]
     circle = [(s, 0, 20.0) for s in (30, 31, 32, 40)]
     assert _run(spark, unknown + circle) == {}
+
+
+def test_matches_reference_sql_where_queues_exist(spark):
+    # the smaller tables hold no queue with free traffic after it
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    t = Inputs(spark, base)
+    expected = duckdb_result(base, recurring_bottlenecks_sql(58))
+    assert len(expected) > 0
+    assert_same_rows(recurring_bottlenecks(bucket_rollup(t.readings, t.detectors), t.stations, 58.0), expected)
