@@ -103,10 +103,9 @@ def first_received(readings: DataFrame) -> DataFrame:
     """One reading per detector and instant: the first received (ties to larger values)."""
     order = F.struct((-F.unix_micros("received_at")).alias("first"), "volume", "speed", "occupancy", "status",
                      "dqflags")
-    payload = F.struct("volume", "speed", "occupancy", "status", "dqflags", "received_at")
-    agg = readings.where(F.col("starttime").isNotNull()).groupBy("detectorid", "starttime").agg(
-        F.max_by(payload, order).alias("r"))
-    return agg.select("detectorid", "starttime", *[F.col(f"r.{c}").alias(c) for c in schemas.READINGS.fieldNames()[2:]])
+    agg = readings.where(F.col("starttime").isNotNull()).groupBy("detectorid", "starttime").agg(F.max(order).alias("r"))
+    return agg.select("detectorid", "starttime", "r.volume", "r.speed", "r.occupancy", "r.status", "r.dqflags",
+                      F.timestamp_micros(-F.col("r.first")).alias("received_at"))
 
 
 CLEAN_READINGS = T.StructType([*schemas.READINGS.fields, T.StructField("reading_date", T.DateType())])
