@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,7 +26,8 @@ OFFSET_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ssx"
 EXPORT_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
-def _typed(col: str, dtype: T.DataType, timestamp_format: str | None):
+def typed_column(col: str, dtype: T.DataType, timestamp_format: str | None) -> Column:
+    """A text column as ``dtype``; null where it does not parse."""
     raw = F.col(f"`{col}`")
     if isinstance(dtype, T.TimestampType):
         return F.try_to_timestamp(raw, F.lit(timestamp_format)) if timestamp_format else raw.try_cast("timestamp")
@@ -57,7 +58,7 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType, timesta
     missing = [f.name for f in schema.fields if f.name not in header]
     if missing:
         raise ValueError(f"CSV header lacks columns {missing}")
-    typed = {f.name: _typed(f.name, f.dataType, timestamp_format) for f in schema.fields}
+    typed = {f.name: typed_column(f.name, f.dataType, timestamp_format) for f in schema.fields}
     failed = [F.when(F.col(f"`{n}`").isNotNull() & (F.trim(F.col(f"`{n}`")) != "") & expr.isNull(), F.lit(n))
               for n, expr in typed.items()]
     checked = raw.withColumn("_failed", F.when(F.col("_line").isNotNull(), "line").otherwise(F.concat_ws(",", *failed)))

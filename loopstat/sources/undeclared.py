@@ -12,17 +12,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loopstat.sources.files import OFFSET_TIMESTAMP_FORMAT, read_csv_table, read_csv_text
+from loopstat.sources.files import read_csv_text, typed_column
 
 INTEGER = r"^-?[0-9]+\z"
 DOUBLE = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
-TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}[+-][0-9]{2}([0-9]{2})?\z"
+TIMESTAMP = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}[+-][0-9]{2}([0-9]{2})?\z"
 
 PROFILE = "table_name string, column_name string, value_type string, row_count long, filled long, distinct_values long"
 
 
 def _instant(value: str) -> Column:
-    return F.when(F.col(value).rlike(TIMESTAMP), F.try_to_timestamp(value, F.lit(OFFSET_TIMESTAMP_FORMAT)))
+    """The instant that a text of exactly that form names. A plain cast reads it, many times faster than a format pattern."""
+    return F.when(F.col(value).rlike(TIMESTAMP), F.col(value).try_cast("timestamp"))
 
 
 def column_profiles(fields: DataFrame) -> DataFrame:
@@ -34,21 +35,23 @@ def column_profiles(fields: DataFrame) -> DataFrame:
     text exactly and times as instants. ``fits_long`` tells whether every filled
     field is a whole number that a long can hold.
     """
-    names = F.array(*[F.struct(F.lit(i).alias("position"), F.lit(c).alias("column_name"),
-                               F.when(F.col(f"`{c}`") != "", F.col(f"`{c}`")).alias("value")) for i, c in enumerate(fields.columns)])
-    values = fields.select(F.inline(names)).groupBy("position", "column_name", "value").agg(F.count("*").alias("n"))
-    typed = values.select("position", "column_name", "value", "n", _instant("value").alias("instant"))
-    instants = typed.groupBy("position", "column_name", "instant", F.when(F.col("instant").isNull(), F.col("value")).alias("text")).agg(
-        F.sum("n").alias("n"), F.count("value").alias("values"), F.min(F.col("value").rlike(INTEGER)).alias("integer"),
-        F.min(F.col("value").rlike(DOUBLE)).alias("double"), F.min(F.col("value").try_cast("long").isNotNull()).alias("fits_long"))
+    cells = F.array(*[F.struct(F.lit(i).alias("position"), F.when(F.col(f"`{c}`") != "", F.col(f"`{c}`")).alias("value"))
+                      for i, c in enumerate(fields.columns)])
+    values = fields.select(F.inline(cells)).groupBy("position", "value").agg(F.count("*").alias("n"))
+    typed = values.select("position", "value", "n", _instant("value").alias("instant"))
+    no_instant = F.col("instant").isNull()
+    instants = typed.groupBy("position", "instant", F.when(no_instant, F.col("value")).alias("text")).agg(
+        F.sum("n").alias("n"), F.count("value").alias("values"), F.min(no_instant & F.col("value").rlike(INTEGER)).alias("integer"),
+        F.min(no_instant & F.col("value").rlike(DOUBLE)).alias("double"), F.min(F.col("value").try_cast("long").isNotNull()).alias("fits_long"))
     is_filled = F.col("values") > 0
-    columns = instants.groupBy("position", "column_name").agg(
+    columns = instants.groupBy("position").agg(
         F.sum("n").alias("row_count"), F.coalesce(F.sum(F.when(is_filled, F.col("n"))), F.lit(0)).alias("filled"),
         F.sum("values").alias("texts"), F.count_if(is_filled).alias("instants"), F.min("integer").alias("integer"),
         F.min("double").alias("double"), F.min(F.when(is_filled, F.col("instant").isNotNull())).alias("timestamp"),
         F.min(F.when(is_filled, F.col("fits_long"))).alias("fits_long"))
     kind = F.when(F.col("integer"), "integer").when(F.col("double"), "double").when(F.col("timestamp"), "timestamp").otherwise("string")
-    return columns.select("position", "column_name", kind.alias("value_type"), "row_count", "filled", F.when(
+    name = F.element_at(F.array(*[F.lit(c) for c in fields.columns]), F.col("position") + 1)
+    return columns.select("position", name.alias("column_name"), kind.alias("value_type"), "row_count", "filled", F.when(
         F.col("timestamp"), F.col("instants")).otherwise(F.col("texts")).alias("distinct_values"), "fits_long")
 
 
@@ -76,7 +79,11 @@ def load_tables(spark: SparkSession, csv_paths: dict[str, str], out_root: str) -
         empty = {"value_type": "string", "row_count": 0, "filled": 0, "distinct_values": 0}
         profiles = [seen.get(c, empty) for c in columns]
         schema = T.StructType([T.StructField(c, _stored_type(p)) for c, p in zip(columns, profiles)])
-        typed = read_csv_table(spark, path, schema, OFFSET_TIMESTAMP_FORMAT, f"{out_root}/_quarantine/{name}", multi_line=True)
-        typed.write.mode("errorifexists").parquet(f"{out_root}/{name}")
+        text.where(F.col("_line").isNotNull()).select(
+            *[F.col(f"`{c}`") for c in columns], F.lit("line").alias("failed_columns"), F.col("_line").alias("raw_line")).write.mode(
+            "errorifexists").option("header", True).csv(f"{out_root}/_quarantine/{name}")
+        # every field was found to fit its column's type, so no line can fail here
+        rows.select(*[typed_column(f.name, f.dataType, None).alias(f.name) for f in schema.fields]).write.mode(
+            "errorifexists").parquet(f"{out_root}/{name}")
         found += [(name, c, p["value_type"], p["row_count"], p["filled"], p["distinct_values"]) for c, p in zip(columns, profiles)]
     return spark.createDataFrame(found, PROFILE)

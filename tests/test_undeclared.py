@@ -46,3 +46,17 @@ def test_order_of_lines_does_not_matter_and_short_lines_are_set_aside(spark, tmp
     assert _profiles(found.where("table_name = 't'")) == EXPECTED
     assert _profiles(found.where("table_name = 'e'")) == {c: ("string", 0, 0, 0) for c in "ab"}
     assert spark.read.option("header", True).csv(f"{out}/_quarantine/t").count() == 1
+
+
+def test_only_real_times_of_the_exact_form_are_timestamps(spark):
+    forms = {"2026-11-01 01:00:00-08": "timestamp", "2026-11-01 01:00:00+0530": "timestamp", "2026-02-30 01:00:00-08": "string",
+             "0000-01-01 01:00:00-08": "string", "2026-11-01 24:00:00-08": "string", "2026-11-01 01:00:00": "string",
+             "2026-11-01T01:00:00-08": "string", "2026-11-01 01:00:00-19": "string", " 2026-11-01 01:00:00-08": "string"}
+    table = spark.createDataFrame([tuple(forms)], [f"c{i}" for i in range(len(forms))])
+    found = {r["position"]: r["value_type"] for r in undeclared.column_profiles(table).collect()}
+    assert [found[i] for i in range(len(forms))] == list(forms.values())
+
+
+def test_times_are_read_without_a_format_pattern(spark):
+    plan = undeclared.column_profiles(spark.createDataFrame([("1",)], ["a"]))._jdf.queryExecution().toString()
+    assert "gettimestamp" not in plan.lower() and "try_to_timestamp" not in plan.lower()
