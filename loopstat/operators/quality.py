@@ -2,9 +2,9 @@
 
 Most are single aggregates. Reporting gaps and sessions first sum up readings
 in time slots as wide as the gap and order only those. Stuck runs order the
-readings themselves, per detector and UTC hour, so one busy detector is spread
-over as many tasks as it has hours. Runs that touch the boundary of an hour are
-then joined across hours in a second, small window.
+readings themselves, per detector and UTC day, so one busy detector is spread
+over as many tasks as it has days. Runs that touch the boundary of a day are
+then joined across days in a second, small window.
 """
 
 from __future__ import annotations
@@ -13,18 +13,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loopstat.functions.timecols import (
-    LOCAL_TZ, MICROS_PER_HOUR, MICROS_PER_SECOND, local_date, local_instant, seconds_between,
+    LOCAL_TZ, MICROS_PER_HOUR, MICROS_PER_SECOND, local_date, local_instant, seconds_between, utc_date,
 )
 
 READING_COLUMNS = ["detectorid", "starttime", "volume", "speed", "occupancy", "status", "dqflags", "received_at"]
 MAX_VALID_SPEED = 200.0
 
 
-def hour_chunk(ts: str) -> Column:
-    """UTC hour number of an instant; the unit of work when readings are ordered."""
-    return F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_HOUR))
-
-
 def validation_reason(known: Column) -> Column:
     """First failing check of a reading, or null for a clean one."""
     speed, volume = F.col("speed"), F.col("volume")
@@ -75,12 +70,11 @@ def latest_reading_dedup(readings: DataFrame) -> DataFrame:
     """One reading per detector and instant: the latest received version.
 
     Ties on ``received_at`` go to larger volume, then speed, then occupancy,
-    nulls lowest. A ``max_by`` aggregate, so repeats are merged map-side.
+    nulls lowest. The order names every column, so its greatest value is the
+    reading itself. Repeats are merged map-side.
     """
     order = F.struct("received_at", "volume", "speed", "occupancy", "status", "dqflags")
-    payload = F.struct(*[c for c in READING_COLUMNS if c not in ("detectorid", "starttime")])
-    g = readings.where(F.col("starttime").isNotNull()).groupBy("detectorid", "starttime").agg(
-        F.max_by(payload, order).alias("r"))
+    g = readings.where(F.col("starttime").isNotNull()).groupBy("detectorid", "starttime").agg(F.max(order).alias("r"))
     return g.select("detectorid", "starttime", *[F.col(f"r.{c}").alias(c) for c in READING_COLUMNS[2:]])
 
 
@@ -170,61 +164,40 @@ def reporting_gaps(readings: DataFrame, detectors: DataFrame, gap_seconds: float
         "detectorid", "gap_start", "gap_end", F.floor(secs).cast("long").alias("gap_seconds"))
 
 
-def _stitch_pieces(pieces: DataFrame, key: str, measures: dict[str, str]) -> DataFrame:
-    """Join pieces that continue across UTC hours into whole pieces.
-
-    ``pieces`` has ``key, piece_start, piece_end, _boundary, _continues`` and
-    the measure columns. ``_boundary`` marks the first or last piece of an hour;
-    ``_continues`` marks an hour's first piece that extends the previous hour's
-    last piece. Interior pieces are already whole; boundary pieces are merged
-    with a running sum of piece starts, ordered in time per key.
-    """
-    interior = pieces.where(~F.col("_boundary"))
-    edge = pieces.where(F.col("_boundary"))
-    w = Window.partitionBy(key).orderBy("piece_start").rowsBetween(Window.unboundedPreceding, 0)
-    edge = edge.withColumn("_grp", F.sum(F.when(F.col("_continues"), 0).otherwise(1)).over(w))
-    aggs = [F.min("piece_start").alias("piece_start"), F.max("piece_end").alias("piece_end")]
-    aggs += [getattr(F, how)(col).alias(col) for col, how in measures.items()]
-    merged = edge.groupBy(key, "_grp").agg(*aggs).drop("_grp")
-    cols = [key, "piece_start", "piece_end", *measures]
-    return interior.select(*cols).unionByName(merged.select(*cols))
-
-
-def stuck_detectors(deduped: DataFrame, min_len: int = 30) -> DataFrame:
+def stuck_detectors(deduped: DataFrame, min_len: int = 30, tasks: int | None = None) -> DataFrame:
     """Runs of at least ``min_len`` consecutive readings with the same nonzero volume and speed.
 
     ``deduped`` holds one reading per detector and instant (``latest_reading_dedup``).
-    Nulls and zeros break a run; time gaps do not.
+    Nulls and zeros break a run; time gaps do not. Each day of a detector is cut
+    into pieces of equal readings. Its first and last piece may go on in other
+    days; of the others only long ones are kept. ``tasks`` is the number of
+    tasks that share the ordering, by default the session's.
     """
-    r = deduped.select("detectorid", "starttime", "volume", "speed", hour_chunk("starttime").alias("_hour"))
-    valid = F.coalesce((F.col("volume") > 0) & (F.col("speed") > 0), F.lit(False))
-    r = r.withColumn("_valid", valid)
-    w = Window.partitionBy("detectorid", "_hour").orderBy("starttime")
-    same = (F.lag("_valid").over(w) & (F.lag("volume").over(w) == F.col("volume"))
-            & (F.lag("speed").over(w) == F.col("speed")))
-    new_run = ~F.col("_valid") | ~F.coalesce(same, F.lit(False))
-    r = r.withColumn("_run", F.sum(new_run.cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    runs = r.where("_valid").groupBy("detectorid", "_hour", "_run").agg(
-        F.min("starttime").alias("piece_start"), F.max("starttime").alias("piece_end"),
-        F.count(F.lit(1)).alias("readings"), F.first("volume").alias("_v"), F.first("speed").alias("_s"))
-    first_row = F.struct("_valid", "volume", "speed")
-    hours = r.groupBy("detectorid", "_hour").agg(
-        F.min("starttime").alias("_hour_first"), F.max("starttime").alias("_hour_last"),
-        F.min_by(first_row, "starttime").alias("_head"), F.max_by(first_row, "starttime").alias("_tail"))
-    dw = Window.partitionBy("detectorid").orderBy("_hour")
-    prev_tail = F.lag("_tail").over(dw)
-    hours = hours.withColumn("_hour_continues", F.coalesce(
-        F.col("_head._valid") & prev_tail["_valid"] & (prev_tail["volume"] == F.col("_head.volume"))
-        & (prev_tail["speed"] == F.col("_head.speed")), F.lit(False)))
-    p = runs.join(hours.select("detectorid", "_hour", "_hour_first", "_hour_last", "_hour_continues"),
-                  ["detectorid", "_hour"])
-    is_first = F.col("piece_start") == F.col("_hour_first")
-    is_last = F.col("piece_end") == F.col("_hour_last")
-    p = p.withColumn("_boundary", is_first | is_last).withColumn("_continues", is_first & F.col("_hour_continues"))
-    whole = _stitch_pieces(p, "detectorid", {"readings": "sum"})
-    return whole.where(F.col("readings") >= min_len).select(
-        "detectorid", F.col("piece_start").alias("run_start"), F.col("piece_end").alias("run_end"),
-        F.col("readings").cast("long").alias("readings"))
+    def dealt(df: DataFrame, *keys: str) -> DataFrame:
+        return df.repartition(tasks, *keys) if tasks else df
+
+    valid = (F.col("volume") > 0) & (F.col("speed") > 0)
+    r = dealt(deduped.select("detectorid", "starttime", F.when(valid, F.col("volume")).alias("_v"),
+                             F.when(valid, F.col("speed")).alias("_s"), utc_date("starttime").alias("_day")), "detectorid", "_day")
+
+    def same(w) -> Column:
+        return F.lag("_v").over(w).eqNullSafe(F.col("_v")) & F.lag("_s").over(w).eqNullSafe(F.col("_s"))
+
+    w = Window.partitionBy("detectorid", "_day").orderBy("starttime")
+    r = r.select("*", F.lag("starttime").over(w).isNull().alias("_first"), F.lead("starttime").over(w).isNull().alias("_last"),
+                 (~same(w)).cast("int").alias("_new"))
+    r = r.withColumn("_piece", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    pieces = r.groupBy("detectorid", "_day", "_piece").agg(
+        F.min("starttime").alias("run_start"), F.max("starttime").alias("run_end"), F.count(F.lit(1)).alias("readings"),
+        F.first("_v").alias("_v"), F.first("_s").alias("_s"), F.max("_first").alias("_first"), F.max("_last").alias("_last"))
+    pieces = pieces.where(F.col("_first") | F.col("_last") | (F.col("_v").isNotNull() & (F.col("readings") >= min_len)))
+
+    w = Window.partitionBy("detectorid").orderBy("run_start")
+    pieces = dealt(pieces.drop("_day", "_piece"), "detectorid").withColumn("_new", (~(F.col("_first") & same(w))).cast("int"))
+    runs = pieces.withColumn("_run", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0))).groupBy("detectorid", "_run").agg(
+        F.min("run_start").alias("run_start"), F.max("run_end").alias("run_end"),
+        F.sum("readings").cast("long").alias("readings"), F.first("_v").alias("_v"))
+    return runs.where(F.col("_v").isNotNull() & (F.col("readings") >= min_len)).select("detectorid", "run_start", "run_end", "readings")
 
 
 def detector_sessions(readings: DataFrame, gap_seconds: float = 600.0) -> DataFrame:

@@ -69,3 +69,9 @@ def test_corridor_peaks_scan_readings_once(spark, sf001):
     plan = _plan(jobs.corridor_peak_travel_time(spark, sf001))
     scans = [line for line in plan.splitlines() if "FileScan" in line and "loop_readings" in line]
     assert len(scans) == 1
+
+
+def test_more_readings_make_more_tasks_for_stuck_runs(spark, sf001, monkeypatch):
+    monkeypatch.setattr(jobs, "READINGS_PER_TASK", 1000)
+    readings = jobs.Inputs(spark, sf001).readings.count()
+    assert jobs.stuck_detectors(spark, sf001).rdd.getNumPartitions() == 1 + readings // 1000

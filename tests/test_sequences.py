@@ -64,6 +64,12 @@ def test_stuck_run_spans_days_and_breaks_on_change(spark):
     assert got == [(7, 48), (8, 19), (8, 20)]
 
 
+def test_equal_runs_of_one_day_stay_apart(spark):
+    rows = [(7, 20 * i, 4, 55.0 + (i == 12)) for i in range(25)]   # 12 equal readings, another one, 12 equal readings
+    got = [r["readings"] for r in quality.stuck_detectors(quality.latest_reading_dedup(_readings(spark, rows)), 10).collect()]
+    assert got == [12, 12]
+
+
 def test_reporting_gap_across_days(spark):
     det = spark.createDataFrame([(9, 1, 1.0, "X", 1, 1, 100)], schemas.DETECTORS)
     rows = [(9, 0, 1, 50.0), (9, 600, 1, 50.0), (9, 600 + 2 * 86400, 1, 50.0), (9, 600 + 2 * 86400 + 7200, 1, 50.0)]
