@@ -140,6 +140,10 @@ def alignment_score(item: pa.Array, passage: pa.Array) -> pa.Array:
     return pa.array(scores)
 
 
+# Spark repeats a deterministic function for a filter on its result, in a second Python worker of the same task.
+alignment_score = alignment_score.asNondeterministic()
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCORE, doc_id: Column | str = "doc_id",
                  text: str = "text", item_id: str = "item_id", item_text: str = "text") -> DataFrame:
     """Each document and benchmark item it holds, with the best ``score`` and ``word``, the place of the first triple they share."""

@@ -78,10 +78,14 @@ def _measure(text: pa.Array) -> pa.Array:
 @F.arrow_udf(MEASURES)
 def measure(text: pa.Array) -> pa.Array:
     """Word, symbol and repetition counts of each text."""
-    parts = [_measure(x) for x in words.bites(text)]
+    parts = [_measure(x) for x in words.bites(text, 1 << 19)]
     return pa.concat_arrays(parts) if parts else _measure(text)
 
 
+# Spark repeats a deterministic function for a filter on its result, in a second Python worker of the same task.
+measure = measure.asNondeterministic()
+
+
 def _failures(m: Column) -> dict[str, Column]:
     return {
         "base": (m.n_words < MIN_WORDS) | (100 * m.n_repeat_words > MAX_REPEAT_PERCENT * m.n_words),

@@ -49,6 +49,13 @@ def test_measures_match_a_plain_count(spark):
         assert not (r.base_failed and r.kept)
 
 
+def test_a_filter_on_a_python_result_does_not_compute_it_again(spark):
+    docs = documents(spark, [*ODD, " ".join(sentence(1, 80))])
+    scored = docs.withColumn("score", decontaminate.alignment_score("key", "text")).where("score >= 0.4")
+    for df in (host_quality.keep_good(docs), scored):
+        assert df._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_a_bad_host_takes_its_documents_along_but_a_tiny_one_does_not(spark):
     good, bad = " ".join(sentence(3, 90)), "too short"
     rows = [(0, good, "spam")] + [(i, bad, "spam") for i in range(1, 300)] + [(i, good, "fine") for i in range(300, 900)]
