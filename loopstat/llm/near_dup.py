@@ -7,8 +7,9 @@ threshold, and documents that links connect form a group.
 1. Each text gets a set size, a fingerprint of its set and many minima of
    universal hashes. Documents with the same set are one class from here on.
 2. Classes that agree on all minima of a band share a bucket. A bucket's
-   members are compared with its first and its last member only, which links a
-   large group of copies in linear time.
+   members are compared with its centre only, the member that meets most others
+   in all its buckets. Copies are closer to their original than to each other,
+   so this links a large group of them in linear time.
 3. Members that this left outside their bucket's main group are compared with
    all others that share enough of their rarest shingles, so no link is lost.
 4. A pair is first tested on its signatures and then confirmed on the full sets.
@@ -177,23 +178,26 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         F.first("minima").alias("minima")), "classes")
 
     buckets = classes.select("id", "n_shingles", F.explode(band_keys("minima")).alias("bucket"))
-    first = buckets.groupBy("bucket").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    members = written(buckets.join(first, "bucket"), "bucket-members")
+    shared = buckets.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    met = written(buckets.join(shared, "bucket"), "bucket-members")
+    ranked = met.join(met.groupBy("id").agg(F.sum("size").alias("meets")), "id")
+    centres = ranked.groupBy("bucket").agg(F.max(F.struct("meets", "id"))["id"].alias("centre"))
+    members = written(met.drop("size").join(centres, "bucket"), "centred-members")
     texts = (docs.select(F.col("row_key").alias("id"), "text")
              .join(members.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]))
     texts = written(texts, "candidate-texts")
 
-    to_ends = members.select(F.explode(F.array("first", "last")).alias("end"), "id").where("id != end").select(
-        F.least("end", "id").alias("a"), F.greatest("end", "id").alias("b")).distinct()
-    links = written(_confirmed(to_ends, classes, texts, shingle_words, percent), "confirmed")
+    to_centre = members.where("id != centre").select(
+        F.least("centre", "id").alias("a"), F.greatest("centre", "id").alias("b")).distinct()
+    links = written(_confirmed(to_centre, classes, texts, shingle_words, percent), "confirmed")
     groups = components(links)
 
     # what the first comparison left outside its bucket's main group meets the others of such buckets
     grouped = members.join(groups, F.col("id") == F.col("node"), "left").select(
-        "bucket", "id", "n_shingles", "first", F.coalesce("component", "id").alias("component"))
-    heads = groups.select(F.col("node").alias("first"), F.col("component").alias("main"))
-    grouped = grouped.join(heads, "first", "left").withColumn(
-        "outside", F.col("component") != F.coalesce("main", "first"))
+        "bucket", "id", "n_shingles", "centre", F.coalesce("component", "id").alias("component"))
+    heads = groups.select(F.col("node").alias("centre"), F.col("component").alias("main"))
+    grouped = grouped.join(heads, "centre", "left").withColumn(
+        "outside", F.col("component") != F.coalesce("main", "centre"))
     grouped = written(grouped.select("bucket", "id", "n_shingles", "component", "outside"), "grouped")
     mixed = grouped.where("outside").select("bucket").distinct()
     left = written(grouped.join(mixed, "bucket").groupBy("id", "n_shingles", "component").agg(

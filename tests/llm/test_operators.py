@@ -89,6 +89,20 @@ def test_groups_match_all_pairs(spark):
     assert near(spark, texts, 2) == {i: (len(sets[i]), group[i]) for i in range(len(texts))}
 
 
+def test_edited_copies_are_not_compared_with_all_other_copies(spark, monkeypatch):
+    texts, pairs, copies = [], [], 120
+    for group in range(4):
+        base = sentence(100 + group, 300)
+        texts.append(" ".join(base))
+        for k in range(copies):  # each is similar enough to the original, but not to other copies
+            at = k * 7 % 280
+            texts.append(" ".join(base[:at] + sentence(1000 * (group + 1) + k, 18) + base[at + 18:]))
+    confirmed = near_dup._confirmed
+    monkeypatch.setattr(near_dup, "_confirmed", lambda found, *rest: pairs.append(found.count()) or confirmed(found, *rest))
+    assert {i: c for i, (_, c) in near(spark, texts, 5).items()} == {i: i - i % (copies + 1) for i in range(len(texts))}
+    assert sum(pairs) < 10 * len(texts)
+
+
 def test_one_document_of_each_group_stays(spark):
     text = " ".join(sentence(5, 50))
     docs = documents(spark, [text, text, text.upper(), "other words here", None, None], [7, 7, 3, 9, 1, 2])
