@@ -1,9 +1,10 @@
 """Token ids of whole texts, through the ``tokenizers`` library with a memory for words.
 
 Byte-pair encoding is slow, and a corpus repeats its words. A byte-level
-tokenizer never merges across the white space between two words, so the ids
-of a text are the ids of its words in a row. Each distinct word is encoded
-once per worker process and looked up from then on; the result is the same as
+tokenizer never merges across the white space between two words, nor from a
+letter into the punctuation after it, so the ids of a text are the ids of
+these parts in a row. Each distinct part, here called a word, is encoded once
+per worker process and looked up from then on; the result is the same as
 encoding the whole text at once.
 
 Words are known by two 64-bit hashes and kept in numpy arrays, at about 40
@@ -34,6 +35,13 @@ LONGEST_WORD = 1 << 12
 _MULTIPLIERS = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 28, 29, 30, 31, 32]] = True
+_LETTER = np.zeros(256, bool)
+_LETTER[[*range(65, 91), *range(97, 123)]] = True
+#: ASCII characters other than letters.
+_MARK = ~_LETTER & (np.arange(256) < 128)
+#: First bytes of two-byte characters that are all letters (Latin and Cyrillic), but for two signs after 0xC3.
+_LETTER_PAIR = np.zeros(256, bool)
+_LETTER_PAIR[[*range(0xC3, 0xCA), 0xD0, 0xD1]] = True
 
 
 @functools.cache
@@ -42,13 +50,34 @@ def _powers(multiplier: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def _ends_word(data: np.ndarray) -> np.ndarray:
-    """Whether each byte ends a character that no definition of white space includes (false for a few others, such as dashes)."""
-    before = np.append(np.uint8(0), data[:-1])
-    lead = np.append(np.zeros(2, np.uint8), data[:-2])[:len(data)]
-    wide = ((before == 0xC2) & ((data == 0x85) | (data == 0xA0))) | (
+def _ends_word(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Whether the bytes at these places end a character that no definition of white space includes.
+
+    False for a few others, such as dashes.
+    """
+    last, before, lead = data[at], data[np.maximum(at - 1, 0)], data[np.maximum(at - 2, 0)]
+    wide = ((before == 0xC2) & ((last == 0x85) | (last == 0xA0))) | (
         (lead >= 0xE1) & (lead <= 0xE3) & ((before == 0x80) | (before == 0x81) | (before == 0x9A)))
-    return ~(_SPACE[data] | wide)
+    return ~(_SPACE[last] | wide)
+
+
+def _ends_letter(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Whether the bytes at these places end a letter (false for letters other than Latin and Cyrillic ones)."""
+    last, lead = data[at], data[np.maximum(at - 1, 0)]
+    pair = _LETTER_PAIR[lead] & (last >= 0x80) & ((lead != 0xC3) | ((last != 0x97) & (last != 0xB7)))
+    return _LETTER[last] | pair
+
+
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys in ascending order, a place where each occurs, and which of them each key is."""
+    coded = pa.array(keys).dictionary_encode()
+    distinct, codes = coded.dictionary.to_numpy(), coded.indices.to_numpy()
+    order = np.argsort(distinct)
+    rank, place = np.empty(len(order), np.int64), np.empty(len(order), np.int64)
+    rank[order] = np.arange(len(order))
+    which = rank[codes]
+    place[which] = np.arange(len(keys))
+    return distinct[order], place, which
 
 
 class _Memory:
@@ -77,7 +106,7 @@ class _Memory:
         """Add words whose keys are not there yet."""
         keys, checks = np.append(self.keys, keys), np.append(self.checks, checks)
         starts = np.append(self.starts[:-1], len(self.ids) + np.cumsum(counts) - counts)
-        counts, order = np.append(np.diff(self.starts), counts), np.argsort(keys)
+        counts, order = np.append(np.diff(self.starts), counts), np.argsort(keys, kind="stable")
         self.keys, self.checks = keys[order], checks[order]
         self.ids = np.append(self.ids, ids)[stretches(starts[order], counts[order])]
         self.starts = np.append(0, np.cumsum(counts[order]))
@@ -99,7 +128,8 @@ class WordEncoder:
         pre = spec.get("pre_tokenizer") or {}
         self.by_word = (pre.get("type") == "ByteLevel" and pre.get("use_regex", True)
                         and not pre.get("add_prefix_space") and not spec.get("normalizer")
-                        and not any(t["lstrip"] or t["rstrip"] or " " in t["content"] for t in spec["added_tokens"]))
+                        and not any(t["lstrip"] or t["rstrip"] or t["single_word"] or " " in t["content"] for t in spec["added_tokens"]))
+        self.added = [t["content"].encode() for t in spec["added_tokens"]]  # never cut
         #: Bytes that each id stands for; a byte-level vocabulary has one character for each.
         self.widths = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
         for token, i in self.tokenizer.get_vocab().items():
@@ -114,8 +144,16 @@ class WordEncoder:
         return np.fromiter(itertools.chain.from_iterable(ids), np.uint32), np.array([len(x) for x in ids], np.int64)
 
     def _cut(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Where words start: at each text, and at each space or line feed after a word."""
-        starts = np.append(False, _ends_word(data)[:-1]) & ((data == 32) | (data == 10))
+        """Where words start: at each text, at each space or line feed after a word, and at each other ASCII mark after a letter."""
+        marks = np.flatnonzero(_MARK[data[1:]]) + 1
+        gap = (data[marks] == 32) | (data[marks] == 10)
+        starts, raw = np.zeros(len(data), bool), data.tobytes()
+        starts[marks[_ends_letter(data, marks - 1) | (gap & _ends_word(data, marks - 1))]] = True
+        for token in self.added:
+            at = raw.find(token)
+            while at >= 0:
+                starts[at + 1:at + len(token)] = False
+                at = raw.find(token, at + 1)
         starts[offsets[:-1][np.diff(offsets) > 0]] = True
         return np.flatnonzero(starts)
 
@@ -125,7 +163,7 @@ class WordEncoder:
         Words between white space are encoded in one go, as a text, and told
         apart by the bytes that the ids stand for.
         """
-        inner = _SPACE[data[starts]] & _ends_word(data)[starts + lengths - 1]
+        inner = _SPACE[data[starts]] & _ends_word(data, starts + lengths - 1)
         order = np.argsort(~inner, kind="stable")
         starts, lengths, inner = starts[order], lengths[order], np.count_nonzero(inner)
         ids, _ = self._encode([data[stretches(starts[:inner], lengths[:inner])].tobytes().decode()])
@@ -153,7 +191,7 @@ class WordEncoder:
         inside = np.arange(len(data)) - np.repeat(starts, lengths)
         codes = data.astype(np.uint64) + np.uint64(1)
         keys, checks = (mix(np.add.reduceat(codes * _powers(m)[inside], starts)) for m in _MULTIPLIERS)
-        distinct, first, which = np.unique(keys, return_index=True, return_inverse=True)
+        distinct, first, which = _distinct(keys)
         found = [m.find(distinct) for m in self.memories]
         new = first[(found[0] < 0) & (found[1] < 0)]
         if len(new):

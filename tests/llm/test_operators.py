@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from loopstat.llm import (components, decontaminate, elias_fano, host_quality, html_blocks, jobs, kd_shards, main_text, near_dup,
                           packing, personal_data, token_files, url_rules, warc)
-from loopstat.llm.tokens import word_encoder
+from loopstat.llm.tokens import WordEncoder, word_encoder
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, key string"
@@ -211,6 +211,23 @@ def test_words_encode_like_whole_texts():
     assert word_encoder(path).encode(texts) == [np.array(e.ids, "<u4").tobytes() for e in whole]
 
 
+def test_a_word_is_learned_once_whatever_punctuation_follows():
+    path, words = jobs.tokenizer_path(), [*sentence(5, 50), "largeté", "мирож"]
+    encoder = WordEncoder(path)
+    texts = ["".join(f" {w}{mark}" for w in words) for mark in ("", ",", ".", "!?", "'s")]
+    whole = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
+    assert encoder.encode(texts) == [np.array(e.ids, "<u4").tobytes() for e in whole]
+    assert sum(len(m.keys) for m in encoder.memories) == len(words) + 4
+
+
+def test_words_are_cut_only_where_the_tokenizer_cuts():
+    path, draw = jobs.tokenizer_path(), np.random.default_rng(6)
+    parts = ["a", "re", "s", "'", "'s", ".", "-", "7", " ", "\n", "\t", "\x1c", "é", "×", "÷", "ж", "中", "\u0301", "\xa0", "<|endoftext|>", "<|"]
+    texts = ["".join(draw.choice(parts, 20)) for _ in range(3000)]
+    whole = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
+    assert WordEncoder(path).encode(texts) == [np.array(e.ids, "<u4").tobytes() for e in whole]
+
+
 def test_packing_is_complete_and_tight(spark):
     texts = [*ODD, *[" ".join(sentence(i, 10 + 37 * i % 600)) for i in range(60)]]
     pieces = packing.pack(documents(spark, texts), jobs.tokenizer_path(), capacity=256).toPandas()
