undeclared_csv_load: read a source again only if it has faulty lines

Symptom: Every CSV source was read three times: for its column types, for lines with a wrong number of fields, and for its table.
Evidence: With 7.4 million readings the job read 29,607,276 rows and took 1,717 task seconds a GB, though no line was faulty.
Fix: The reading that finds the types also counts the faulty lines. Without any, an empty quarantine file is written and the source is not read again for it.
Effect: at 1 GB of input CPU 1287 -> 1274 s, shuffle 0.62 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 15.40 -> 10.51 GB, longest task 26 -> 29 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 5490 -> 4950 s, shuffle 2.80 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 86.27 -> 58.89 GB, longest task 27 -> 30 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1294 -> 1202 s, shuffle 0.61 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 15.40 -> 10.51 GB, longest task 26 -> 28 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -8,7 +8,7 @@ costs no more than a rare one.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -69,21 +69,28 @@ def load_tables(spark: SparkSession, csv_paths: dict[str, str], out_root: str) -
     fields go to ``<out_root>/_quarantine/<name>`` and don't count. A source
     with a header alone gives a table without rows and no profile of it counts
     any; its columns are text. Fails if a table is already there.
+
+    A source is read once for its types and once for its table, and a third
+    time only if the first reading met lines to set aside.
     """
     found = []
     for name, path in csv_paths.items():
         text = read_csv_text(spark, path, multi_line=True)
         columns = [c for c in text.columns if c != "_line"]
-        rows = text.where(F.col("_line").isNull()).select(*[F.col(f"`{c}`") for c in columns])
+        fields = [F.col(f"`{c}`") for c in columns]
+        complete, faulty = F.col("_line").isNull(), text.where(F.col("_line").isNotNull())
+        counts = Observation()
+        rows = text.observe(counts, F.count("_line").alias("faulty")).where(complete).select(*fields)
         seen = {r["column_name"]: r.asDict() for r in column_profiles(rows).collect()}
+        if seen and counts.get["faulty"] == 0:  # without any complete line, Spark may leave out the count
+            faulty = faulty.limit(0)
         empty = {"value_type": "string", "row_count": 0, "filled": 0, "distinct_values": 0}
         profiles = [seen.get(c, empty) for c in columns]
         schema = T.StructType([T.StructField(c, _stored_type(p)) for c, p in zip(columns, profiles)])
-        text.where(F.col("_line").isNotNull()).select(
-            *[F.col(f"`{c}`") for c in columns], F.lit("line").alias("failed_columns"), F.col("_line").alias("raw_line")).write.mode(
+        faulty.select(*fields, F.lit("line").alias("failed_columns"), F.col("_line").alias("raw_line")).write.mode(
             "errorifexists").option("header", True).csv(f"{out_root}/_quarantine/{name}")
         # every field was found to fit its column's type, so no line can fail here
-        rows.select(*[typed_column(f.name, f.dataType, None).alias(f.name) for f in schema.fields]).write.mode(
+        text.where(complete).select(*[typed_column(f.name, f.dataType, None).alias(f.name) for f in schema.fields]).write.mode(
             "errorifexists").parquet(f"{out_root}/{name}")
         found += [(name, c, p["value_type"], p["row_count"], p["filled"], p["distinct_values"]) for c, p in zip(columns, profiles)]
     return spark.createDataFrame(found, PROFILE)

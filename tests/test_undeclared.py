@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import DataFrameWriter
+
 from loopstat.sources import undeclared
 
 # made-up table: 'late' turns into text in its last line, 'when' holds one instant in two spellings
@@ -60,3 +62,25 @@ def test_only_real_times_of_the_exact_form_are_timestamps(spark):
 def test_times_are_read_without_a_format_pattern(spark):
     plan = undeclared.column_profiles(spark.createDataFrame([("1",)], ["a"]))._jdf.queryExecution().toString()
     assert "gettimestamp" not in plan.lower() and "try_to_timestamp" not in plan.lower()
+
+
+def test_only_a_source_with_faulty_lines_is_read_again_for_them(spark, tmp_path, monkeypatch):
+    sources = {"whole": "a,b\n1,2\n,\n1,2\n", "some": "a,b\n1,2\n3\n", "none": "a,b\n1\n1,2,3\n", "header": "a,b\n"}  # made-up lines
+    for name, lines in sources.items():
+        (tmp_path / f"{name}.csv").write_text(lines)
+    write, scans = DataFrameWriter.csv, {}
+
+    def noted(self, path, *args, **kwargs):
+        scans[path.rsplit("/", 1)[1]] = "csv" in self._df._jdf.queryExecution().optimizedPlan().toString()
+        write(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "csv", noted)
+    out = str(tmp_path / "out")
+    found = undeclared.load_tables(spark, {name: str(tmp_path / f"{name}.csv") for name in sources}, out)
+    assert not scans["whole"] and scans["some"] and scans["none"]
+    aside = {name: spark.read.option("header", True).csv(f"{out}/_quarantine/{name}") for name in sources}
+    assert all(df.columns == ["a", "b", "failed_columns", "raw_line"] for df in aside.values())
+    assert {name: sorted(r["raw_line"] for r in df.collect()) for name, df in aside.items()} == {
+        "whole": [], "some": ["3"], "none": ["1", "1,2,3"], "header": []}
+    assert _profiles(found.where("table_name = 'whole'")) == {"a": ("integer", 3, 2, 1), "b": ("integer", 3, 2, 1)}
+    assert spark.read.parquet(f"{out}/whole").count() == 3 and spark.read.parquet(f"{out}/none").count() == 0
