@@ -76,9 +76,7 @@ def read_version(spark: SparkSession, root: str, batch_date: dt.date, keep: int
     kept = partitions.versions(spark, root, keep)
     if version not in kept:
         raise LookupError(f"no version of {batch_date} is kept under {root}")
-    if not kept[version]:
-        return spark.createDataFrame([], schemas.BUCKETS)
-    return spark.read.schema(VERSIONED_BUCKETS).parquet(*kept[version].values()).select(*schemas.BUCKET_COLUMNS)
+    return partitions.read_folders(spark, kept[version], VERSIONED_BUCKETS).select(*schemas.BUCKET_COLUMNS)
 
 
 def version_report(spark: SparkSession, root: str, keep: int = partitions.KEPT_VERSIONS) -> DataFrame:
@@ -88,11 +86,12 @@ def version_report(spark: SparkSession, root: str, keep: int = partitions.KEPT_V
     each folder is read once and its sums are given to all its versions.
     """
     kept = partitions.versions(spark, root, keep)
-    uses = spark.createDataFrame([(version, path.split("/")[-2], date) for version, state in kept.items() for date, path in state.items()],
+    uses = spark.createDataFrame([(version, path.split("/")[-2], date) for version, state in kept.items()
+                                  for date, paths in state.items() for path in paths],
                                  "version string, written_in string, bucket_date date")
     shown = _batch_dates(spark, root).where(F.col("version").isin(list(kept)))
     shown = shown.groupBy("version").agg(F.max("batch_date").alias("batch_date"))
-    paths = sorted({path for state in kept.values() for path in state.values()})
+    paths = sorted({path for state in kept.values() for of_date in state.values() for path in of_date})
     stored = (spark.read.schema(VERSIONED_BUCKETS).parquet(*paths) if paths else spark.createDataFrame([], VERSIONED_BUCKETS).withColumn(
         "_metadata", F.struct(F.lit("").alias("file_path"))))
     written_in = F.regexp_extract("_metadata.file_path", f"/data/([^/]+)/{partitions.DIR_COLUMN}=", 1)

@@ -2,8 +2,9 @@
 
 Data lives in ``<root>/data/<version>/_date_dir=<date>/`` folders whose files
 keep the partition date as an ordinary column. ``<root>/_partitions`` is an
-append-only Parquet log with one row per date a version wrote. The current
-table is, for every date, the folder of the newest version that wrote it (a
+append-only Parquet log with a row for each folder of a date that a version wrote. The
+current table is, for every date, the folders that the newest version to write it
+lists: its own alone, or also the earlier ones when it only added rows (a
 version may also empty a date).
 Appending the log rows is the commit: a version that stops half-way is never
 seen. An upsert therefore rewrites only the dates it touches, and a range read
@@ -45,6 +46,9 @@ DIR_COLUMN = "_date_dir"
 SEGMENT_COMMITS = 16
 KEPT_VERSIONS = 7
 
+#: Folders of a date at which the next rows added to it are written together with the stored ones.
+MOST_FOLDERS = 16
+
 #: Folders of dates and of log segments that this run wrote, by table; the only ones it may remove.
 _written_dates: dict[str, dict[str, set[str]]] = {}
 _written_segments: dict[str, list[str]] = {}
@@ -88,16 +92,24 @@ def is_applied(spark: SparkSession, root: str, run_id: str) -> bool:
     return not log(spark, root).where(F.col("run_id") == F.lit(run_id)).limit(1).isEmpty()
 
 
-def versions(spark: SparkSession, root: str, keep: int = KEPT_VERSIONS) -> dict[str, dict[dt.date, str]]:
-    """The latest ``keep`` versions, oldest first, each with the folder of every date it holds."""
-    entries = log(spark, root).select("version", "part_date", "path").collect()
-    folder_of: dict[dt.date, str] = {}
+def _states(entries: list) -> dict[str, dict[dt.date, list[str]]]:
+    """The folders of every date as of each version among the log ``entries``, oldest first."""
+    current: dict[dt.date, list[str]] = {}
     states = {}
     for version, rows in groupby(sorted(entries, key=lambda r: r["version"]), key=lambda r: r["version"]):
-        folder_of = folder_of | {r["part_date"]: r["path"] for r in rows if r["part_date"] is not None}
-        states[version] = folder_of
-    latest = list(states.items())[-keep:]
-    return {version: {d: path for d, path in state.items() if path is not None} for version, state in latest}
+        written: dict[dt.date, list[str]] = {}
+        for r in rows:
+            if r["part_date"] is not None:
+                written.setdefault(r["part_date"], []).extend([r["path"]] if r["path"] is not None else [])
+        current = current | written
+        states[version] = {d: paths for d, paths in current.items() if paths}
+    return states
+
+
+def versions(spark: SparkSession, root: str, keep: int = KEPT_VERSIONS) -> dict[str, dict[dt.date, list[str]]]:
+    """The latest ``keep`` versions, oldest first, each with the folders of every date it holds."""
+    states = _states(log(spark, root).select("version", "part_date", "path").collect())
+    return dict(list(states.items())[-keep:])
 
 
 def _summed_up(entries: DataFrame, keep: int) -> DataFrame:
@@ -108,9 +120,9 @@ def _summed_up(entries: DataFrame, keep: int) -> DataFrame:
     kept = entries.select("version").distinct().orderBy(F.col("version").desc()).limit(keep)
     oldest = F.lit(kept.agg(F.min("version")).first()[0])
     dated = entries.where(F.col("part_date").isNotNull())
-    base = dated.where(F.col("version") <= oldest).groupBy("part_date").agg(
-        F.max_by(F.struct("path", "committed_at"), "version").alias("last")).select(
-        oldest.alias("version"), "part_date", "last.path", F.lit(None).cast("string").alias("run_id"), "last.committed_at")
+    last = dated.where(F.col("version") <= oldest).groupBy("part_date").agg(F.max("version").alias("version"))
+    base = dated.join(last, ["part_date", "version"], "left_semi").select(
+        oldest.alias("version"), "part_date", "path", F.lit(None).cast("string").alias("run_id"), "committed_at")
     runs = entries.groupBy("run_id").agg(F.max("version").alias("version"), F.max("committed_at").alias("committed_at")).select(
         F.greatest("version", oldest).alias("version"), F.lit(None).cast("date").alias("part_date"),
         F.lit(None).cast("string").alias("path"), "run_id", "committed_at")
@@ -134,7 +146,7 @@ def _commit(spark: SparkSession, root: str, rows: list[tuple], keep: int) -> Non
 
 def _remove_unused(spark: SparkSession, root: str, keep: int) -> None:
     """Remove the folders written by this run that none of the latest ``keep`` versions uses."""
-    used = {path for state in versions(spark, root, keep).values() for path in state.values()}
+    used = {path for state in versions(spark, root, keep).values() for paths in state.values() for path in paths}
     mine = _written_dates.get(root, {})
     for version_path, date_folders in list(mine.items()):
         for folder in date_folders - used:
@@ -147,9 +159,10 @@ def _remove_unused(spark: SparkSession, root: str, keep: int) -> None:
 
 def write_dates(df: DataFrame, root: str, date_col: str, run_id: str | None = None,
                 clear: list[dt.date] | None = None, check: Callable[[DataFrame], None] | None = None,
-                keep: int | None = None) -> str:
+                keep: int | None = None, beside: dict[dt.date, list[str]] | None = None) -> str:
     """Write the dates present in ``df`` as a new version; those dates replace their earlier folders.
 
+    Earlier folders that ``beside`` lists for a date stay current next to the new one.
     Dates in ``clear`` that ``df`` has no rows for become empty in the new version.
     ``check`` gets the written rows before they are committed; if it raises,
     the table stays as it was. Rows are brought together by date first, so a
@@ -168,18 +181,31 @@ def write_dates(df: DataFrame, root: str, date_col: str, run_id: str | None = No
         check(new)
     dates = [dt.date.fromisoformat(name.split("=")[1]) for name in folders.names(spark, path) if name.startswith(DIR_COLUMN)]
     now = dt.datetime.now(dt.timezone.utc)
-    rows = [(version, d, f"{path}/{DIR_COLUMN}={d.isoformat()}", run_id, now) for d in dates]
+    written = {d: f"{path}/{DIR_COLUMN}={d.isoformat()}" for d in dates}
+    rows = [(version, d, folder, run_id, now) for d in dates for folder in [*(beside or {}).get(d, []), written[d]]]
     rows += [(version, d, None, run_id, now) for d in (clear or []) if d not in set(dates)]
     _commit(spark, root, rows or [(version, None, None, run_id, now)], keep or KEPT_VERSIONS)
     if keep:
-        _written_dates.setdefault(root, {})[path] = {row[2] for row in rows if row[2]}
+        _written_dates.setdefault(root, {})[path] = set(written.values())
         _remove_unused(spark, root, keep)
     return path
 
 
-def current_folders(spark: SparkSession, root: str, lo: dt.date | None = None,
-                    hi: dt.date | None = None, only: list[dt.date] | None = None) -> list[str]:
-    """Folders of the current version of each date in ``[lo, hi]``, and in ``only`` when given."""
+def add_rows(df: DataFrame, root: str, date_col: str, stored: dict[dt.date, list[str]], run_id: str | None = None) -> str:
+    """Write ``df`` as a new version that adds rows to its dates; ``stored`` holds the current folders of those dates.
+
+    Stored rows are not written again, except those of a date that has come to
+    ``MOST_FOLDERS`` folders: it gets a single new one, so its files stay few.
+    """
+    full = {d: paths for d, paths in stored.items() if len(paths) >= MOST_FOLDERS}
+    if full:
+        df = df.unionByName(read_folders(df.sparkSession, full, df.schema))
+    return write_dates(df, root, date_col, run_id, beside={d: paths for d, paths in stored.items() if d not in full})
+
+
+def folders_by_date(spark: SparkSession, root: str, lo: dt.date | None = None,
+                    hi: dt.date | None = None, only: list[dt.date] | None = None) -> dict[dt.date, list[str]]:
+    """Current folders of each date in ``[lo, hi]``, and in ``only`` when given."""
     entries = log(spark, root)
     if lo is not None:
         entries = entries.where(F.col("part_date") >= F.lit(lo))
@@ -187,14 +213,22 @@ def current_folders(spark: SparkSession, root: str, lo: dt.date | None = None,
         entries = entries.where(F.col("part_date") <= F.lit(hi))
     if only is not None:
         entries = entries.where(F.col("part_date").isin(only))
-    newest = {r["part_date"]: r["path"] for r in sorted(entries.collect(), key=lambda r: r["version"])}
-    return [path for path in newest.values() if path is not None]
+    return next(reversed(_states(entries.collect()).values()), {})
+
+
+def current_folders(spark: SparkSession, root: str, lo: dt.date | None = None,
+                    hi: dt.date | None = None, only: list[dt.date] | None = None) -> list[str]:
+    """All folders of ``folders_by_date``."""
+    return [path for paths in folders_by_date(spark, root, lo, hi, only).values() for path in paths]
+
+
+def read_folders(spark: SparkSession, stored: dict[dt.date, list[str]], schema: T.StructType) -> DataFrame:
+    """The rows in the folders of some dates."""
+    paths = [path for of_date in stored.values() for path in of_date]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
 def read(spark: SparkSession, root: str, schema: T.StructType, lo: dt.date | None = None,
          hi: dt.date | None = None, only: list[dt.date] | None = None) -> DataFrame:
     """The current table, restricted to the dates in ``[lo, hi]`` and in ``only`` when given."""
-    folders = current_folders(spark, root, lo, hi, only)
-    if not folders:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*folders)
+    return read_folders(spark, folders_by_date(spark, root, lo, hi, only), schema)

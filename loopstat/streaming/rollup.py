@@ -200,9 +200,10 @@ def upsert_batch(root: str, keys: list[str], date_col: str, keep_stored: bool =
     """A ``foreachBatch`` function that upserts each batch's rows by ``keys`` into a date-partitioned table.
 
     Only the dates a batch touches are rewritten, each as its stored rows
-    with the batch's keys replaced; with ``keep_stored`` the stored rows win
-    and only new keys are added. Each batch commits under the id of its stream
-    and its own; a batch already committed (a replay after a restart) is skipped.
+    with the batch's keys replaced. With ``keep_stored`` the stored rows win:
+    only their keys are read, and the rows with new keys are added beside them.
+    Each batch commits under the id of its stream and its own; a batch already
+    committed (a replay after a restart) is skipped.
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -215,13 +216,14 @@ def upsert_batch(root: str, keys: list[str], date_col: str, keep_stored: bool =
             touched = [r[0] for r in batch.select(date_col).distinct().collect()]
             if not touched:
                 return
-            current = partitions.read(spark, root, batch.schema, min(touched), max(touched)).where(
-                F.col(date_col).isin(touched))
+            stored = partitions.folders_by_date(spark, root, only=touched)
+            current = partitions.read_folders(spark, stored, batch.schema)
             if keep_stored:
-                new = current.unionByName(batch.join(current.select(*keys), keys, "left_anti"))
+                new = batch.join(current.select(*keys), keys, "left_anti")
+                partitions.add_rows(new, root, date_col, stored, run_id)
             else:
                 new = current.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
-            partitions.write_dates(new, root, date_col, run_id=run_id)
+                partitions.write_dates(new, root, date_col, run_id=run_id)
         finally:
             batch.unpersist()
     return apply

@@ -109,3 +109,31 @@ def test_a_new_reading_counts_however_late_and_a_repeat_never_does(spark, scratc
         query.stop()
     kept = sorted((r.detectorid, r.volume) for r in rollup.clean_readings(spark, f"{scratch}/clean").collect())
     assert kept == [(1, 5), (1, 6), (2, 8)]
+
+
+def test_first_versions_are_added_without_writing_stored_readings_again(spark, scratch, monkeypatch):
+    import datetime as dt
+
+    from loopstat import schemas
+    from loopstat.sources import partitions
+    from loopstat.streaming import rollup
+    monkeypatch.setattr(partitions, "MOST_FOLDERS", 3)
+    monkeypatch.setattr(partitions, "SEGMENT_COMMITS", 4)  # the log is summed up on the way
+    monkeypatch.setattr(partitions, "KEPT_VERSIONS", 2)
+    t0 = dt.datetime(2026, 10, 1, 12, tzinfo=dt.timezone.utc)
+    add = rollup.upsert_batch(f"{scratch}/clean", ["detectorid", "starttime"], "reading_date", keep_stored=True)
+    folders, written = [], []
+    for k in range(9):  # made-up readings: batch k brings detector k, and detector 0 of another day once more
+        rows = [(k, t0, k, None, 1, 0, 0, t0, t0.date()), (0, t0 - dt.timedelta(days=1), k, 50.0, 1, 0, 0, t0, t0.date() - dt.timedelta(days=1))]
+        add(spark.createDataFrame(rows, rollup.CLEAN_READINGS), k)
+        stored = partitions.folders_by_date(spark, f"{scratch}/clean")
+        folders.append([len(stored[d]) for d in sorted(stored)])
+        written.append(spark.read.parquet(stored[t0.date()][-1]).count())
+    assert folders == [[1, n] for n in (1, 2, 3, 1, 2, 3, 1, 2, 3)]
+    assert written == [1, 1, 1, 4, 1, 1, 7, 1, 1]
+    kept = sorted((r.starttime.day, r.detectorid, r.volume) for r in rollup.clean_readings(spark, f"{scratch}/clean").collect())
+    assert kept == [(1, k, k) for k in range(9)] + [(30, 0, 0)]
+    add(spark.createDataFrame(rows, rollup.CLEAN_READINGS), 8)  # a replay
+    assert rollup.clean_readings(spark, f"{scratch}/clean").count() == 10
+    latest = list(partitions.versions(spark, f"{scratch}/clean").values())[-1]
+    assert latest == partitions.folders_by_date(spark, f"{scratch}/clean")
